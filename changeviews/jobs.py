@@ -17,7 +17,7 @@ from changeviews import schemas
 from changeviews.functions.json_decode import OK, REJECTED, TOMBSTONE
 from changeviews.functions.json_encode import encode_json
 from changeviews.operators.changelog import distinct_records, latest_by_key, window_start
-from changeviews.plans import catalog
+from changeviews.plans import catalog, cdc, normalized
 from changeviews.sources.tables import read_table
 
 # Default point in time for the jobs that compare two states of the documents.
@@ -274,3 +274,151 @@ def coalesce_updates(spark: SparkSession, tables_dir: str, interval_ms: int = 50
         )
         parts.append(latest_by_key(slim, ["log", "key", "window_start"]))
     return reduce(DataFrame.unionByName, parts)
+
+
+# ------------------------------------------------------- database changes
+
+
+def _changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "db_changes")
+
+
+def cdc_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change event tagged with the table it belongs to."""
+    return cdc.route(_changes(spark, tables_dir))
+
+
+def cdc_unwrap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Variant change envelopes replaced by their new row images."""
+    return cdc.unwrap(_changes(spark, tables_dir), "variants")
+
+
+def cdc_delete_rewrite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flattened variant changes; a delete becomes its old row flagged as deleted."""
+    return cdc.flatten(_changes(spark, tables_dir), "variants").drop("partition")
+
+
+def cdc_operation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flattened variant changes with their operation code."""
+    return cdc.flatten(_changes(spark, tables_dir), "variants", op=True).drop("partition")
+
+
+def cdc_source_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flattened variant changes with log position, transaction id and commit time."""
+    return cdc.flatten(_changes(spark, tables_dir), "variants", source=True).drop("partition")
+
+
+def cdc_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Epoch numbers of flattened variant changes as UTC timestamps."""
+    flat = cdc.flatten(_changes(spark, tables_dir), "variants", source=True)
+    return cdc.epoch_columns_as_timestamps(flat, millis=("__ts_ms",)).select(
+        "offset", "variant_id", "created_at", "updated_at", "deleted_at", "__ts_ms"
+    )
+
+
+def cdc_tombstones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flattened variant changes plus the tombstone that follows each delete."""
+    return cdc.with_tombstones(_changes(spark, tables_dir), "variants")
+
+
+def typed_cdc_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flattened product changes with the attribute list typed."""
+    return cdc.typed_products(_changes(spark, tables_dir))
+
+
+def column_keyed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The options table keyed by its option_id column."""
+    return cdc.keyed_options(_changes(spark, tables_dir))
+
+
+def cdc_table_mirror(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Options mirrored by option id, with the operation of each row's last change."""
+    return cdc.keyed_options(_changes(spark, tables_dir), with_op=True)
+
+
+def cdc_bootstrap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product mirror started from the snapshot, then later changes in order."""
+    return cdc.bootstrap_products(_changes(spark, tables_dir))
+
+
+def cdc_current_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current rows of all seven catalog tables: table, key, lsn and op of the last change."""
+    return cdc.current_tables_summary(_changes(spark, tables_dir))
+
+
+def rekey(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Option value changes rekeyed by their product id."""
+    flat = cdc.flatten(_changes(spark, tables_dir), "product_option_values")
+    return cdc.rekey(flat, "product_id").select(
+        "offset", "new_key", "product_option_value_id", "option_id", "value", "__deleted"
+    )
+
+
+def product_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each current product's attribute list as (list place, name, value) rows."""
+    products = cdc.bootstrap_products(_changes(spark, tables_dir))
+    entries = products.select("product_id", F.posexplode("attributes_values").alias("attr_index", "_m"))
+    return entries.select("product_id", "attr_index", F.explode("_m").alias("name", "value"))
+
+
+def _tables(spark: SparkSession, tables_dir: str) -> normalized.CatalogTables:
+    return normalized.CatalogTables(_changes(spark, tables_dir))
+
+
+def key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Primary and unique keys held by more than one current catalog row."""
+    return _tables(spark, tables_dir).key_violations()
+
+
+def row_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current catalog rows missing required values or with an unknown option type."""
+    return _tables(spark, tables_dir).row_violations()
+
+
+def product_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each option value with its option definition."""
+    return _tables(spark, tables_dir).product_options()
+
+
+def products_with_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product with its option values."""
+    return _tables(spark, tables_dir).products_with_options()
+
+
+def variant_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each variant link resolved to its option value and option."""
+    return _tables(spark, tables_dir).variant_options()
+
+
+def variants_with_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each variant with its resolved options."""
+    return _tables(spark, tables_dir).variants_with_options()
+
+
+def variants_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Variant records, in the variant log shape, built from the normalized tables."""
+    return _tables(spark, tables_dir).variant_records()
+
+
+def packages_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Package records, in the package log shape, built from the normalized tables."""
+    return _tables(spark, tables_dir).package_records()
+
+
+def units_per_package(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each package's unit count as the sum of its member ratios."""
+    return _tables(spark, tables_dir).units_per_package()
+
+
+def package_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each package classified as loose, single or multi."""
+    return _tables(spark, tables_dir).package_type()
+
+
+def documents_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Variant documents built from the normalized tables and the quantity log."""
+    tables = _tables(spark, tables_dir)
+    variants = tables.variant_records().withColumn("key", F.col("id"))
+    packages = tables.package_records().withColumn("key", F.col("id"))
+    quantities = catalog_state(spark, tables_dir).quantities
+    return catalog.build_documents(variants, packages, quantities)

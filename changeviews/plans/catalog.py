@@ -111,14 +111,15 @@ def _package_struct(prefix: str = "") -> Column:
     return F.struct(*[F.col(prefix + f).alias(f) for f in schemas.PACKAGE_FIELDS])
 
 
-EMPTY_QUANTITIES = F.array().cast(schemas.QUANTITY_LIST)
+def empty_quantities() -> Column:
+    return F.array().cast(schemas.QUANTITY_LIST)
 
 
 def packages_with_quantities(packages: DataFrame, lists: DataFrame) -> DataFrame:
     """Each current package with its quantity list; ``[]`` when it has none."""
     joined = packages.join(lists.withColumnRenamed("package_key", "key"), "key", "left")
     return joined.select(
-        "key", *schemas.PACKAGE_FIELDS, F.coalesce("quantities", EMPTY_QUANTITIES).alias("quantities")
+        "key", *schemas.PACKAGE_FIELDS, F.coalesce("quantities", empty_quantities()).alias("quantities")
     )
 
 
@@ -227,10 +228,19 @@ class CatalogState:
         return packages_with_quantities(self.packages, quantity_lists(self.quantities))
 
     def documents(self, include_unpackaged: bool = False) -> DataFrame:
-        variants = self.variants
-        edges = variants_with_packages(membership_edges(self.packages), variants)
-        nested = document_packages(edges, self.packages_with_quantities())
-        return assemble_documents(variants.drop("partition", "offset"), nested, "left" if include_unpackaged else "inner")
+        return build_documents(self.variants, self.packages, self.quantities, include_unpackaged)
+
+
+def build_documents(
+    variants: DataFrame, packages: DataFrame, quantities: DataFrame, include_unpackaged: bool = False
+) -> DataFrame:
+    """Documents from current variants and packages (``key`` plus their fields) and the
+    latest quantities (``package_key, groupId, packageId, quantity``)."""
+    with_quantities = packages_with_quantities(packages.select("key", *schemas.PACKAGE_FIELDS), quantity_lists(quantities))
+    edges = variants_with_packages(membership_edges(packages), variants)
+    nested = document_packages(edges, with_quantities)
+    fields = variants.select("key", *schemas.VARIANT_FIELDS)
+    return assemble_documents(fields, nested, "left" if include_unpackaged else "inner")
 
 
 def document_rows(documents: DataFrame) -> DataFrame:
