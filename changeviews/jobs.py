@@ -18,6 +18,7 @@ from changeviews.functions.json_decode import OK, REJECTED, TOMBSTONE
 from changeviews.functions.json_encode import encode_json
 from changeviews.operators.changelog import distinct_records, latest_by_key, window_start
 from changeviews.plans import catalog, cdc, normalized
+from changeviews.sources import errors, lines
 from changeviews.sources.tables import read_table
 
 # Default point in time for the jobs that compare two states of the documents.
@@ -422,3 +423,95 @@ def documents_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     packages = tables.package_records().withColumn("key", F.col("id"))
     quantities = catalog_state(spark, tables_dir).quantities
     return catalog.build_documents(variants, packages, quantities)
+
+
+# ------------------------------------------------------------ text inputs
+
+
+def bulk_line_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bulk ``key:json`` lines as keyed records of the variant, package or quantity topic."""
+    return lines.keyed_records(read_table(spark, tables_dir, "load_lines"))
+
+
+def bulk_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bulk lines set aside because no colon separates key and value."""
+    return lines.quarantined_lines(read_table(spark, tables_dir, "load_lines"))
+
+
+def sink_error_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Index error messages that fit one delimited column."""
+    return errors.messages(read_table(spark, tables_dir, "sink_errors"))
+
+
+def sink_error_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Index error messages that hold several fields or are badly quoted."""
+    return errors.rejected_messages(read_table(spark, tables_dir, "sink_errors"))
+
+
+# -------------------------------------------------- incremental and stream
+
+
+def _log_sources(tables_dir: str) -> dict[str, str]:
+    from changeviews.sources.tables import stream_path
+
+    return {name: stream_path(tables_dir, name) for name in LOGS}
+
+
+def replay_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild every document from the first record of each log into a fresh location, then stop."""
+    from changeviews.session import fresh_dir
+    from changeviews.streaming.runner import run_document_stream
+
+    pipeline = run_document_stream(spark, _log_sources(tables_dir), fresh_dir(spark, "replay_backfill"))
+    return pipeline.documents()
+
+
+def variant_documents_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the three logs into the document store and return the store once caught up."""
+    from changeviews.session import fresh_dir
+    from changeviews.streaming.runner import run_document_stream
+
+    pipeline = run_document_stream(spark, _log_sources(tables_dir), fresh_dir(spark, "variant_documents_stream"))
+    return pipeline.documents()
+
+
+def document_upsert_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keyed document store after every streamed change is applied."""
+    from changeviews.session import fresh_dir
+    from changeviews.streaming.runner import run_document_stream
+
+    pipeline = run_document_stream(spark, _log_sources(tables_dir), fresh_dir(spark, "document_upsert_sink"))
+    return pipeline.documents()
+
+
+def changelog_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published change log reduced to its last record per key (null value = tombstone)."""
+    from changeviews.session import fresh_dir
+    from changeviews.streaming.runner import run_document_stream
+
+    pipeline = run_document_stream(spark, _log_sources(tables_dir), fresh_dir(spark, "changelog_sink"))
+    return latest_by_key(pipeline.changelog(), ["key"], order=["batch_id"]).select("key", "value")
+
+
+def incremental_refresh(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Documents stored as of ``cutoff``, refreshed with the records produced from then on.
+
+    Returns the upserts and deletes of the refresh; only affected variants
+    are rebuilt.
+    """
+    from changeviews.session import fresh_dir
+    from changeviews.streaming.documents import DocumentPipeline, as_records
+
+    def records(before: bool) -> DataFrame:
+        parts = []
+        for name in LOGS:
+            df = read_table(spark, tables_dir, name)
+            edge = F.to_timestamp(F.lit(cutoff + "Z"))
+            df = df.where(F.col("ts") < edge) if before else df.where(F.col("ts") >= edge)
+            parts.append(as_records(df, name))
+        return reduce(DataFrame.unionByName, parts)
+
+    pipeline = DocumentPipeline(spark, fresh_dir(spark, "incremental_refresh"))
+    pipeline.process(records(before=True), 0)
+    pipeline.process(records(before=False), 1)
+    return pipeline.changes(1)

@@ -19,3 +19,12 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The table ``name`` of the folder ``tables_dir``."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def stream_path(tables_dir: str, name: str) -> str:
+    """Path for streaming the table ``name``.
+
+    A file stream source needs a folder or a glob; the one-item glob
+    ``{name.parquet}`` matches the single file or the folder of that name.
+    """
+    return f"{tables_dir.rstrip('/')}/{{{name}.parquet}}"
