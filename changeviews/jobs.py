@@ -515,3 +515,14 @@ def incremental_refresh(spark: SparkSession, tables_dir: str, cutoff: str = DEFA
     pipeline.process(records(before=True), 0)
     pipeline.process(records(before=False), 1)
     return pipeline.changes(1)
+
+
+def quantity_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every accepted quantity record as its own typed fact, read as a stream."""
+    from changeviews.session import fresh_dir
+    from changeviews.sources.tables import stream_path
+    from changeviews.streaming import facts
+
+    raw = spark.readStream.schema(schemas.KEYED_LOG).parquet(stream_path(tables_dir, "quantity_records"))
+    path = facts.run_to_parquet(facts.quantity_facts(raw), fresh_dir(spark, "quantity_stream"))
+    return facts.read_sink(spark, path).select("partition", "offset", "ts", "key", "packageId", "groupId", "quantity")
