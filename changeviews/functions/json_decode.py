@@ -204,3 +204,44 @@ def decode_records(
         )
     fields = [F.col("_record").getField(f.name).alias((rename or {}).get(f.name, f.name)) for f in schema.fields]
     return typed.select(*keep, "status", "reason", *fields)
+
+
+def decode_list_records(
+    df: DataFrame,
+    element: StructType,
+    *,
+    zero_fields: set[str] | None = None,
+    keep: Sequence[str] = ("key",),
+) -> DataFrame:
+    """Decode a ``value`` column whose JSON is a list of records.
+
+    Returns the ``keep`` columns, ``status``, ``reason`` and ``records``
+    (the typed list, null unless ok).  The value must be exactly one JSON
+    list; each element is checked like a record of ``element``.
+    """
+    keep = list(keep)
+    value = F.col("value")
+    list_type = ArrayType(element)
+    parsed = df.select(
+        *keep,
+        is_tombstone_text(value).alias("_tombstone"),
+        F.try_parse_json(value).alias("_v"),
+        (F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1).alias("_single"),
+    )
+    reason = (
+        "CASE WHEN _tombstone THEN NULL"
+        " WHEN _v IS NULL OR NOT _single THEN 'value: not valid JSON'"
+        " WHEN try_variant_get(_v, '$', 'array<variant>') IS NULL THEN 'value: not a JSON list'"
+        f" ELSE {json_problem_sql('_v', list_type, 'value')} END"
+    )
+    checked = parsed.select(*keep, "_tombstone", "_v", F.expr(reason).alias("reason"))
+    status = (
+        F.when(F.col("_tombstone"), F.lit(TOMBSTONE))
+        .when(F.col("reason").isNotNull(), F.lit(REJECTED))
+        .otherwise(F.lit(OK))
+    )
+    typed = F.expr(f"try_variant_get(_v, '$', '{list_type.simpleString()}')")
+    out = checked.select(*keep, status.alias("status"), "reason", F.when(status == OK, typed).alias("records"))
+    if zero_fields:
+        out = out.select(*keep, "status", "reason", F.expr(zero_fill_sql("records", list_type, zero_fields)).alias("records"))
+    return out

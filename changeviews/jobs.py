@@ -526,3 +526,104 @@ def quantity_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = spark.readStream.schema(schemas.KEYED_LOG).parquet(stream_path(tables_dir, "quantity_records"))
     path = facts.run_to_parquet(facts.quantity_facts(raw), fresh_dir(spark, "quantity_stream"))
     return facts.read_sink(spark, path).select("partition", "offset", "ts", "key", "packageId", "groupId", "quantity")
+
+
+# ------------------------------------------------------------ original output
+
+
+def accumulated_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every package any version ever listed per variant, with the copy the variant last got."""
+    from changeviews.plans import legacy
+
+    state = catalog_state(spark, tables_dir)
+    return legacy.accumulated_membership(state.decoded_packages, catalog.quantity_facts(state.decoded_quantities))
+
+
+def legacy_variant_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents as the original job leaves them: frozen stale package copies, inturnVariantId = id."""
+    from changeviews.plans import legacy
+
+    return legacy.legacy_documents(catalog_state(spark, tables_dir))
+
+
+# ------------------------------------------------------------- list records
+
+
+def encode_record_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each variant's package list exported as one keyed JSON array (nulls written out)."""
+    docs = variant_documents(spark, tables_dir)
+    return docs.select("key", encode_json(F.col("packages")).alias("value"))
+
+
+def decode_record_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyed JSON arrays of package records decoded into typed lists (round trip of the export)."""
+    from changeviews.functions.json_decode import decode_list_records
+
+    exported = encode_record_lists(spark, tables_dir)
+    return decode_list_records(exported, schemas.PACKAGE, zero_fields={"unitsPerPackage", "ratio"})
+
+
+def key_column_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product change rows with the record key as ``id`` and attributes as a map."""
+    return cdc.products_keyed_by_record_key(_changes(spark, tables_dir))
+
+
+# ------------------------------------------------------------ table upkeep
+
+
+def _feed_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Option kinds named by the current variants: (inturn_type, name), the name of the newest variant."""
+    variants = catalog_state(spark, tables_dir).variants
+    named = variants.select("offset", "partition", F.explode("options").alias("o")).where(
+        F.col("o.inturnType").isNotNull()
+    )
+    return named.groupBy(F.col("o.inturnType").alias("inturn_type")).agg(
+        F.max_by(F.col("o.name"), F.struct("offset", "partition")).alias("name")
+    )
+
+
+def insert_with_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The options table with the option kinds the variant feed names but the table lacks.
+
+    Only names and kinds are given; ids, type and creation time take their defaults.
+    """
+    from changeviews.operators import maintenance
+
+    options = cdc.current_table(_changes(spark, tables_dir), "options")
+    missing = _feed_options(spark, tables_dir).join(options.select("inturn_type"), "inturn_type", "left_anti")
+    return maintenance.insert_with_defaults(options, missing, maintenance.catalog_defaults("options"))
+
+
+def update_with_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The options table renamed after the variant feed, every matched row stamped with the current time."""
+    from changeviews.operators import maintenance
+
+    options = cdc.current_table(_changes(spark, tables_dir), "options")
+    return maintenance.update_with_audit(options, _feed_options(spark, tables_dir), ["inturn_type"])
+
+
+def delete_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The variants table without the variants whose last accepted record in the variant log deletes them."""
+    from changeviews.operators import maintenance
+
+    variants = cdc.current_table(_changes(spark, tables_dir), "variants")
+    deleted = catalog.last_accepted(catalog_state(spark, tables_dir).decoded_variants).where(
+        F.col("status") == TOMBSTONE
+    )
+    return maintenance.delete_by_key(variants, deleted.select(F.col("key").alias("variant_id")), "variant_id")
+
+
+def truncate_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reload the seven catalog tables from their snapshot rows; returns each table's row count."""
+    from changeviews.operators import maintenance
+    from changeviews.session import fresh_dir
+
+    root = fresh_dir(spark, "truncate_reload")
+    changes = _changes(spark, tables_dir)
+    counts = []
+    for table, row in schemas.CATALOG_TABLES.items():
+        snapshot = cdc.parse_envelopes(cdc.table_events(changes, table), table).where(F.col("_e.op") == "r")
+        seed = snapshot.select(*[F.col("_e.after").getField(f.name).alias(f.name) for f in row.fields])
+        stored = maintenance.truncate_reload(spark, f"{root}/{table}", seed)
+        counts.append(stored.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table"), "rows"))
+    return reduce(DataFrame.unionByName, counts)

@@ -214,3 +214,32 @@ def keyed_options(changes: DataFrame, with_op: bool = False) -> DataFrame:
 def rekey(flat: DataFrame, column: str) -> DataFrame:
     """Make a value column the record key.  A stream keyed by a non-unique column stays a stream."""
     return flat.withColumn("new_key", F.col(column))
+
+
+def last_value_per_label(attribute_maps: Column) -> Column:
+    """A list of ``{label, value}`` maps as one ``label -> value`` map; a repeated label keeps its last value."""
+    entries = F.transform(
+        F.filter(attribute_maps, lambda m: m.getItem("label").isNotNull()),
+        lambda m: F.struct(m.getItem("label").alias("k"), m.getItem("value").alias("v")),
+    )
+    last = F.filter(
+        entries,
+        lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)), lambda x: x.getField("k") == e.getField("k")),
+    )
+    return F.map_from_entries(last)
+
+
+def products_keyed_by_record_key(changes: DataFrame) -> DataFrame:
+    """Product change rows with the record key as ``id`` beside a ``label -> value`` attribute map."""
+    events = parse_envelopes(table_events(changes, "products"), "products")
+    deleted = F.col("_e.op") == "d"
+    image = F.when(deleted, F.col("_e.before")).otherwise(F.col("_e.after"))
+    rows = events.select("offset", "key", image.alias("_row"), deleted.alias("__deleted"))
+    return rows.select(
+        "offset",
+        F.get_json_object("key", "$.product_id").alias("id"),
+        F.col("_row.title").alias("title"),
+        F.col("_row.sku").alias("sku"),
+        last_value_per_label(parse_attribute_maps(F.col("_row.attributes_values"))).alias("attributes"),
+        "__deleted",
+    )
