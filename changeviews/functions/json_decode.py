@@ -143,21 +143,53 @@ def zero_fill_sql(r: str, dtype: DataType, zero_fields: set[str], depth: int = 0
     return r
 
 
-def reason_sql(schema: StructType, required: Sequence[str] = (), root: str = "value") -> str:
-    """SQL expression over ``_tombstone``, ``_v`` and ``_single``: the rejection reason or NULL."""
+_TOMBSTONE_SQL = r"(value IS NULL OR value RLIKE '^\\s*(null)?\\s*$')"
+_SINGLE_SQL = "json_array_length(concat('[', value, ']')) = 1"
+
+
+def reason_sql(schema: DataType, required: Sequence[str] = (), root: str = "value") -> str:
+    """SQL expression over ``value`` and its parsed variant ``_v``: the rejection reason or NULL."""
     missing = "".join(
         f" WHEN {_absent(_field('_v', name))} THEN {_sql_text(f'{root}.{name}: required')}" for name in required
     )
     required_check = f"CASE{missing} ELSE NULL END" if required else "CAST(NULL AS STRING)"
+    if isinstance(schema, ArrayType):
+        container = f" WHEN try_variant_get(_v, '$', 'array<variant>') IS NULL THEN {_sql_text(root + ': not a JSON list')}"
+    else:
+        container = f" WHEN try_variant_get(_v, '$', 'map<string,variant>') IS NULL THEN {_sql_text(root + ': not a JSON object')}"
     return (
-        "CASE WHEN _tombstone THEN NULL"
-        f" WHEN _v IS NULL OR NOT _single THEN {_sql_text(root + ': not valid JSON')}"
-        f" WHEN try_variant_get(_v, '$', 'map<string,variant>') IS NULL"
-        f" THEN {_sql_text(root + ': not a JSON object')}"
+        f"CASE WHEN {_TOMBSTONE_SQL} THEN NULL"
+        f" WHEN _v IS NULL OR NOT ({_SINGLE_SQL}) THEN {_sql_text(root + ': not valid JSON')}"
+        f"{container}"
         f" ELSE coalesce({json_problem_sql('_v', schema, root)}, {required_check}) END"
     )
 
 
+def decoded_value_sql(schema: DataType, required: Sequence[str] = ()) -> str:
+    """SQL expression: ``struct<reason, record>`` of the ``value`` column.
+
+    The value is parsed once and bound to a lambda variable, so every check
+    reads the same parsed value -- even where the optimizer copies the
+    expression into a filter.
+    """
+    inner = f"named_struct('reason', {reason_sql(schema, required)}, 'record', try_variant_get(_v, '$', '{schema.simpleString()}'))"
+    return f"transform(array(try_parse_json(value)), _v -> {inner})[0]"
+
+
+def _decode(df: DataFrame, schema: DataType, required, zero_fields, keep, record_name: str) -> DataFrame:
+    keep = list(keep)
+    stage = df.select(*keep, is_tombstone_text(F.col("value")).alias("_tombstone"), F.expr(decoded_value_sql(schema, required)).alias("_d"))
+    status = (
+        F.when(F.col("_tombstone"), F.lit(TOMBSTONE))
+        .when(F.col("_d.reason").isNotNull(), F.lit(REJECTED))
+        .otherwise(F.lit(OK))
+    )
+    record = F.col("_d.record")
+    if zero_fields:
+        record = F.expr(zero_fill_sql("_d.record", schema, zero_fields))
+    return stage.select(*keep, status.alias("status"), F.col("_d.reason").alias("reason"), F.when(status == OK, record).alias(record_name))
+
+
 def decode_records(
     df: DataFrame,
     schema: StructType,
@@ -174,36 +206,10 @@ def decode_records(
     ``required`` names top-level fields that must be present and non-null;
     ``zero_fields`` names numeric fields, at any depth, that read as 0 when
     missing or null.
-
-    The work is split into projections -- parse once, check, cast -- so the
-    parsed value is shared by every check instead of being re-parsed.
     """
-    keep = list(keep)
-    value = F.col("value")
-    parsed = df.select(
-        *keep,
-        is_tombstone_text(value).alias("_tombstone"),
-        F.try_parse_json(value).alias("_v"),
-        (F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1).alias("_single"),
-    )
-    checked = parsed.select(*keep, "_tombstone", "_v", F.expr(reason_sql(schema, required)).alias("reason"))
-    status = (
-        F.when(F.col("_tombstone"), F.lit(TOMBSTONE))
-        .when(F.col("reason").isNotNull(), F.lit(REJECTED))
-        .otherwise(F.lit(OK))
-    )
-    typed = checked.select(
-        *keep,
-        status.alias("status"),
-        "reason",
-        F.when(status == OK, F.expr(f"try_variant_get(_v, '$', '{schema.simpleString()}')")).alias("_record"),
-    )
-    if zero_fields:
-        typed = typed.select(
-            *keep, "status", "reason", F.expr(zero_fill_sql("_record", schema, zero_fields)).alias("_record")
-        )
+    typed = _decode(df, schema, required, zero_fields, keep, "_record")
     fields = [F.col("_record").getField(f.name).alias((rename or {}).get(f.name, f.name)) for f in schema.fields]
-    return typed.select(*keep, "status", "reason", *fields)
+    return typed.select(*list(keep), "status", "reason", *fields)
 
 
 def decode_list_records(
@@ -219,29 +225,4 @@ def decode_list_records(
     (the typed list, null unless ok).  The value must be exactly one JSON
     list; each element is checked like a record of ``element``.
     """
-    keep = list(keep)
-    value = F.col("value")
-    list_type = ArrayType(element)
-    parsed = df.select(
-        *keep,
-        is_tombstone_text(value).alias("_tombstone"),
-        F.try_parse_json(value).alias("_v"),
-        (F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1).alias("_single"),
-    )
-    reason = (
-        "CASE WHEN _tombstone THEN NULL"
-        " WHEN _v IS NULL OR NOT _single THEN 'value: not valid JSON'"
-        " WHEN try_variant_get(_v, '$', 'array<variant>') IS NULL THEN 'value: not a JSON list'"
-        f" ELSE {json_problem_sql('_v', list_type, 'value')} END"
-    )
-    checked = parsed.select(*keep, "_tombstone", "_v", F.expr(reason).alias("reason"))
-    status = (
-        F.when(F.col("_tombstone"), F.lit(TOMBSTONE))
-        .when(F.col("reason").isNotNull(), F.lit(REJECTED))
-        .otherwise(F.lit(OK))
-    )
-    typed = F.expr(f"try_variant_get(_v, '$', '{list_type.simpleString()}')")
-    out = checked.select(*keep, status.alias("status"), "reason", F.when(status == OK, typed).alias("records"))
-    if zero_fields:
-        out = out.select(*keep, "status", "reason", F.expr(zero_fill_sql("records", list_type, zero_fields)).alias("records"))
-    return out
+    return _decode(df, ArrayType(element), (), zero_fields, keep, "records")

@@ -16,17 +16,24 @@ LOG_ORDER = ("offset", "partition")
 
 
 def latest_by_key(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str] = LOG_ORDER
+    df: DataFrame, keys: Sequence[str], order: Sequence[str] = LOG_ORDER, accept: Column | None = None
 ) -> DataFrame:
     """Keep, for every combination of ``keys``, the row that is last in ``order``.
 
     One aggregation: partial ``max_by`` runs before the shuffle, so a hot key
-    sends at most one row per input partition across the network.
+    sends at most one row per input partition across the network.  Rows
+    failing ``accept`` take no part; keys with no accepted row drop out.
+    The condition sits inside the aggregate rather than in a filter, so
+    an expensive condition is evaluated once per row.
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
     ordering = F.struct(*[F.col(c) for c in order])
+    if accept is not None:
+        ordering = F.when(accept, ordering)
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), ordering).alias("_latest"))
+    if accept is not None:
+        latest = latest.where(F.col("_latest").isNotNull())
     return latest.select(*keys, *[F.col("_latest").getField(c).alias(c) for c in rest])
 
 

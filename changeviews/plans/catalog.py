@@ -37,7 +37,23 @@ RAW_COLUMNS = ("partition", "offset", "ts", "key")
 
 
 def _keyed(raw: DataFrame) -> DataFrame:
-    return raw.where(F.col("key").isNotNull())
+    return spread(raw.where(F.col("key").isNotNull()))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy decoding.
+
+    A log stored as a few large row groups is scanned by a few tasks; JSON
+    decoding then runs on a few cores.  When the input has fewer partitions
+    than the cluster has cores, rows are redistributed round-robin first.
+    Large inputs already arrive in many splits and pass through unchanged.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def decode_variant_log(raw: DataFrame, keep=RAW_COLUMNS) -> DataFrame:
@@ -66,8 +82,7 @@ def decode_records_with_value(raw: DataFrame, decode) -> DataFrame:
 
 def last_accepted(decoded: DataFrame) -> DataFrame:
     """Last accepted record of every key, tombstones included."""
-    accepted = decoded.where(F.col("status") != REJECTED).drop("reason")
-    return latest_by_key(accepted, ["key"])
+    return latest_by_key(decoded.drop("reason"), ["key"], accept=F.col("status") != REJECTED)
 
 
 def current_entities(decoded: DataFrame, fields: list[str]) -> DataFrame:
@@ -91,14 +106,18 @@ def quantity_facts(decoded_quantities: DataFrame) -> DataFrame:
     )
 
 
-def latest_quantities(facts: DataFrame) -> DataFrame:
-    """Latest quantity of each (package key, group); a new record replaces the old."""
-    reduced = facts.select(
-        F.col("key").alias("package_key"), "groupId", "packageId", "quantity", "partition", "offset"
-    )
-    return latest_by_key(reduced, ["package_key", "groupId"]).select(
-        "package_key", "groupId", "packageId", "quantity"
+def latest_quantity_records(decoded_quantities: DataFrame) -> DataFrame:
+    """Last accepted record of each (package key, group), with its partition and offset."""
+    reduced = decoded_quantities.select(
+        F.col("key").alias("package_key"), "groupId", "packageId", "quantity", "partition", "offset", "status"
     )
+    latest = latest_by_key(reduced, ["package_key", "groupId"], accept=F.col("status") == OK)
+    return latest.drop("status")
+
+
+def latest_quantities(decoded_quantities: DataFrame) -> DataFrame:
+    """Latest quantity of each (package key, group); a new record replaces the old."""
+    return latest_quantity_records(decoded_quantities).select("package_key", "groupId", "packageId", "quantity")
 
 
 def quantity_lists(latest: DataFrame) -> DataFrame:
@@ -222,7 +241,7 @@ class CatalogState:
 
     @property
     def quantities(self) -> DataFrame:
-        return latest_quantities(quantity_facts(self.decoded_quantities))
+        return latest_quantities(self.decoded_quantities)
 
     def packages_with_quantities(self) -> DataFrame:
         return packages_with_quantities(self.packages, quantity_lists(self.quantities))

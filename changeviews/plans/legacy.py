@@ -56,7 +56,11 @@ def accumulated_membership(decoded_packages: DataFrame, facts: DataFrame) -> Dat
     ).where(F.col("variant_id").isNotNull())
     last = latest_by_key(edges, ["variant_id", "package_id"], order=["ts", "offset", "package_key"])
 
-    current_lists = catalog.quantity_lists(catalog.latest_quantities(facts)).withColumnRenamed(
+    current_lists = catalog.quantity_lists(
+        facts.select(F.col("key").alias("package_key"), "groupId", "packageId", "quantity", "partition", "offset")
+        .transform(lambda q: latest_by_key(q, ["package_key", "groupId"]))
+        .drop("partition", "offset")
+    ).withColumnRenamed(
         "quantities", "_current"
     )
     frozen_ends = last.where(F.col("end_ts").isNotNull()).select("package_key", "end_ts").distinct()
