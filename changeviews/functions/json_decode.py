@@ -144,7 +144,7 @@ def zero_fill_sql(r: str, dtype: DataType, zero_fields: set[str], depth: int = 0
 
 
 _TOMBSTONE_SQL = r"(value IS NULL OR value RLIKE '^\\s*(null)?\\s*$')"
-_SINGLE_SQL = "json_array_length(concat('[', value, ']')) = 1"
+_SINGLE_SQL = "coalesce(json_array_length(concat('[', value, ']')), 0) = 1"
 
 
 def reason_sql(schema: DataType, required: Sequence[str] = (), root: str = "value") -> str:

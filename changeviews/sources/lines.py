@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 QUARANTINE_REASON = "no colon separates key and value"
 
@@ -26,12 +25,11 @@ def read_line_files(spark: SparkSession, path: str) -> DataFrame:
     several files.
     """
     files = spark.read.text(path, wholetext=True).select(F.input_file_name().alias("file"), "value")
-    lines = files.select("file", F.posexplode(F.split("value", "\n")).alias("_i", "line"))
+    parts = F.split("value", "\n")
     # A trailing newline ends the last line; it does not start an empty one.
-    last = F.max("_i").over(Window.partitionBy("file"))
-    return lines.where(~((F.col("_i") == last) & (F.col("line") == ""))).select(
-        "file", (F.col("_i") + 1).cast("int").alias("line_no"), "line"
-    )
+    parts = F.when(F.col("value").endswith("\n"), F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
+    lines = files.select("file", F.posexplode(parts).alias("_i", "line"))
+    return lines.select("file", (F.col("_i") + 1).cast("int").alias("line_no"), "line")
 
 
 def _cleaned(lines: DataFrame) -> DataFrame:
