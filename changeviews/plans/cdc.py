@@ -40,10 +40,18 @@ def route(changes: DataFrame) -> DataFrame:
     return events.select(table_name(F.col("topic")).alias("table"), "partition", "offset", "ts", "key", "value")
 
 
-def table_events(changes: DataFrame, table: str) -> DataFrame:
-    """Distinct events of one table's topic (tombstones included)."""
-    events = changes.where(table_name(F.col("topic")) == table)
-    return distinct_records(events, EVENT_IDENTITY)
+def write_routes(changes: DataFrame, path: str) -> None:
+    """Write every distinct event into one folder per table (``table=<name>``), in offset order."""
+    routed = route(changes)
+    routed.repartition("table").sortWithinPartitions("table", "offset").write.mode("append").partitionBy("table").parquet(path)
+
+
+def table_events(changes: DataFrame, table: str, distinct: bool = True) -> DataFrame:
+    """Events of one table's topic (tombstones included), repeated deliveries dropped if ``distinct``."""
+    topic = F.col("topic")
+    # Same as table_name(topic) == table, in a form the Parquet scan can filter on.
+    events = changes.where((topic == table) | topic.endswith("." + table))
+    return distinct_records(events, EVENT_IDENTITY) if distinct else events
 
 
 def parse_envelopes(events: DataFrame, table: str) -> DataFrame:
@@ -54,14 +62,18 @@ def parse_envelopes(events: DataFrame, table: str) -> DataFrame:
     )
 
 
-def flatten(changes: DataFrame, table: str, *, op: bool = False, source: bool = False) -> DataFrame:
+def flatten(
+    changes: DataFrame, table: str, *, op: bool = False, source: bool = False, distinct: bool = True
+) -> DataFrame:
     """Flattened change rows of a table: deletes as their old row with ``__deleted`` true.
 
     ``op`` adds the operation code as ``__op``; ``source`` adds ``__lsn``,
-    ``__txId`` and ``__ts_ms`` from the envelope's source block.
+    ``__txId`` and ``__ts_ms`` from the envelope's source block.  Reductions
+    to the latest row per key pass ``distinct=False``: a repeated event
+    cannot change their result, so the deduplicating shuffle is skipped.
     """
     row = schemas.CATALOG_TABLES[table]
-    parsed = parse_envelopes(table_events(changes, table), table)
+    parsed = parse_envelopes(table_events(changes, table, distinct), table)
     deleted = F.col("_e.op") == "d"
     image = F.when(deleted, F.col("_e.before")).otherwise(F.col("_e.after"))
     extra = []
@@ -142,7 +154,7 @@ def typed_products(changes: DataFrame) -> DataFrame:
 def current_rows(changes: DataFrame, table: str, *, op: bool = True, source: bool = True) -> DataFrame:
     """Current rows of one table: last flattened row per primary key, unless a delete."""
     pk = schemas.PRIMARY_KEYS[table]
-    flat = flatten(changes, table, op=op, source=source).where(F.col(pk).isNotNull())
+    flat = flatten(changes, table, op=op, source=source, distinct=False).where(F.col(pk).isNotNull())
     return latest_by_key(flat, [pk]).where(~F.col("__deleted"))
 
 
@@ -167,7 +179,7 @@ def bootstrap_products(changes: DataFrame) -> DataFrame:
 
     ``from_snapshot`` is true for rows never changed after the snapshot.
     """
-    flat = flatten(changes, "products", op=True)
+    flat = flatten(changes, "products", op=True, distinct=False)
     typed = flat.select(
         (F.col("__op") != "r").alias("_after_snapshot"),
         "offset",
@@ -203,7 +215,7 @@ def bootstrap_products(changes: DataFrame) -> DataFrame:
 
 def keyed_options(changes: DataFrame, with_op: bool = False) -> DataFrame:
     """The options table read as a table keyed by its ``option_id`` column."""
-    flat = flatten(changes, "options", op=True, source=True).where(F.col("option_id").isNotNull())
+    flat = flatten(changes, "options", op=True, source=True, distinct=False).where(F.col("option_id").isNotNull())
     last = latest_by_key(flat, ["option_id"]).where(~F.col("__deleted"))
     columns = ["option_id", "name", "inturn_type", "type", *TIMESTAMP_COLUMNS, "__lsn"]
     if with_op:
