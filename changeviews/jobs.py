@@ -333,8 +333,23 @@ def column_keyed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cdc_table_mirror(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Options mirrored by option id, with the operation of each row's last change."""
-    return cdc.keyed_options(_changes(spark, tables_dir), with_op=True)
+    """Options change events streamed into a store keyed by option id; returns the store content.
+
+    Each change replaces the whole document of its key; a delete removes it.
+    """
+    from changeviews.session import fresh_dir
+    from changeviews.sources.tables import stream_path
+    from changeviews.streaming.store import start_table_mirror
+
+    query, store = start_table_mirror(spark, stream_path(tables_dir, "db_changes"), "options", fresh_dir(spark, "cdc_table_mirror"))
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    columns = ["option_id", "name", "inturn_type", "type", "created_at", "updated_at", "deleted_at", "__lsn", "__op"]
+    content = store.content()
+    if content is None:
+        return cdc.keyed_options(_changes(spark, tables_dir).limit(0), with_op=True).select(*columns)
+    return content.select(*columns)
 
 
 def cdc_bootstrap(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -80,6 +80,15 @@ def decode_records_with_value(raw: DataFrame, decode) -> DataFrame:
     return decode(raw, keep=(*RAW_COLUMNS, "value"))
 
 
+def fail_on_rejected(decoded: DataFrame, log: str) -> DataFrame:
+    """Stop the job at the first rejected record instead of skipping it."""
+    message = F.concat(
+        F.lit(f"rejected {log} record at partition "), F.col("partition").cast("string"),
+        F.lit(", offset "), F.col("offset").cast("string"), F.lit(": "), F.col("reason"),
+    )
+    return decoded.withColumn("status", F.when(F.col("status") == REJECTED, F.raise_error(message)).otherwise(F.col("status")))
+
+
 def last_accepted(decoded: DataFrame) -> DataFrame:
     """Last accepted record of every key, tombstones included."""
     return latest_by_key(decoded.drop("reason"), ["key"], accept=F.col("status") != REJECTED)
@@ -226,10 +235,16 @@ class CatalogState:
     Built lazily from raw log DataFrames; each attribute is a DataFrame.
     """
 
-    def __init__(self, variant_log: DataFrame, package_log: DataFrame, quantity_log: DataFrame):
-        self.decoded_variants = decode_variant_log(variant_log)
-        self.decoded_packages = decode_package_log(package_log)
-        self.decoded_quantities = decode_quantity_log(quantity_log)
+    def __init__(
+        self, variant_log: DataFrame, package_log: DataFrame, quantity_log: DataFrame, on_error: str = "skip"
+    ):
+        """``on_error`` is ``skip`` (rejected records take no part) or ``fail`` (the job stops at one)."""
+        if on_error not in ("skip", "fail"):
+            raise ValueError("on_error must be 'skip' or 'fail'")
+        decoded = [decode_variant_log(variant_log), decode_package_log(package_log), decode_quantity_log(quantity_log)]
+        if on_error == "fail":
+            decoded = [fail_on_rejected(d, name) for d, name in zip(decoded, ("variant", "package", "quantity"))]
+        self.decoded_variants, self.decoded_packages, self.decoded_quantities = decoded
 
     @property
     def variants(self) -> DataFrame:

@@ -255,3 +255,29 @@ def products_keyed_by_record_key(changes: DataFrame) -> DataFrame:
         last_value_per_label(parse_attribute_maps(F.col("_row.attributes_values"))).alias("attributes"),
         "__deleted",
     )
+
+
+def bootstrap_table(snapshot: DataFrame, changes: DataFrame, table: str) -> DataFrame:
+    """Current rows of ``table`` started from a snapshot of it, then its change events in offset order.
+
+    ``snapshot`` holds the table's rows as read at the snapshot position
+    (for example with ``spark.read.jdbc``); it comes before every change
+    event.  ``from_snapshot`` is true for rows no event changed since.
+    """
+    row = schemas.CATALOG_TABLES[table]
+    pk = schemas.PRIMARY_KEYS[table]
+    columns = [f.name for f in row.fields]
+    seeded = snapshot.select(
+        F.lit(False).alias("_after_snapshot"),
+        F.lit(-1).cast("bigint").alias("offset"),
+        F.lit(-1).alias("partition"),
+        *[F.col(c).cast(row[c].dataType) for c in columns],
+        F.lit(False).alias("__deleted"),
+        F.lit("r").alias("__op"),
+    )
+    events = flatten(changes, table, op=True, distinct=False).select(
+        F.lit(True).alias("_after_snapshot"), "offset", "partition", *columns, "__deleted", "__op"
+    )
+    rows = seeded.unionByName(events).where(F.col(pk).isNotNull())
+    last = latest_by_key(rows, [pk], order=("_after_snapshot", "offset", "partition"))
+    return last.where(~F.col("__deleted")).select(*columns, (~F.col("_after_snapshot")).alias("from_snapshot"))

@@ -236,3 +236,47 @@ def test_batch_plans_stay_in_the_jvm(spark, data_dir, name):
     plan = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan
+
+
+def test_bootstrap_from_a_table_snapshot(spark):
+    snapshot = spark.createDataFrame(
+        [("o1", "Size", "size", "STRING", 1, None, None), ("o2", "Color", "color", "STRING", 1, None, None)],
+        schemas.CATALOG_TABLES["options"],
+    )
+    opt = {"option_id": "o2", "name": "colour", "inturn_type": "color", "type": "STRING", "created_at": 1, "updated_at": 2, "deleted_at": None}
+    events = [_event(0, "options", "u", after=opt), _event(1, "options", "d", before={"option_id": "o1"})]
+    rows = cdc.bootstrap_table(snapshot, _changes(spark, events), "options").collect()
+    assert [(r["option_id"], r["name"], r["from_snapshot"]) for r in rows] == [("o2", "colour", False)]
+
+
+def test_fail_on_rejected_records(spark):
+    from logs import wave_one
+
+    from changeviews.plans import catalog
+
+    variants, packages, quantities = wave_one()
+    variants.add("v1", '{"id": ')  # made-up malformed record
+    state = catalog.CatalogState(variants.frame(spark), packages.frame(spark), quantities.frame(spark), on_error="fail")
+    with pytest.raises(Exception, match="rejected variant record"):
+        state.documents().collect()
+
+
+def test_streamed_mirror_equals_the_batch_mirror(spark, tmp_path):
+    from changeviews.streaming.store import start_table_mirror
+
+    opt = {"option_id": "o1", "name": "Size", "inturn_type": "size", "type": "STRING", "created_at": 1767225600000000, "updated_at": None, "deleted_at": None}
+    waves = [
+        [_event(0, "options", "c", after=opt), _event(1, "options", "c", after={**opt, "option_id": "o2", "inturn_type": "color"})],
+        [_event(2, "options", "u", after={**opt, "name": "size"}), _event(3, "options", "d", before={"option_id": "o2"})],
+        [_event(4, "options", None, before={"option_id": "o2"}), _event(4, "options", None, before={"option_id": "o2"})],
+    ]
+    source = tmp_path / "changes"
+    for i, wave in enumerate(waves):
+        _changes(spark, wave).coalesce(1).write.parquet(str(source / f"part-{i}"))
+    query, store = start_table_mirror(spark, str(source / "*" / "*.parquet"), "options", str(tmp_path / "mirror"))
+    query.awaitTermination()
+    everything = _changes(spark, [e for wave in waves for e in wave])
+    expected = cdc.keyed_options(everything, with_op=True)
+    got = store.content().select(*expected.columns)
+    assert sorted(got.collect()) == sorted(expected.collect())
+    assert [r["name"] for r in got.collect()] == ["size"]
