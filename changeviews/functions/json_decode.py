@@ -66,49 +66,71 @@ def _field(v: str, name: str) -> str:
     return f"try_variant_get({v}, {_sql_text('$.' + name)}, 'variant')"
 
 
+def _bind(value: str, var: str, body: str) -> str:
+    """SQL: ``body`` evaluated with ``var`` bound to ``value``, which is computed once."""
+    return f"transform(array({value}), {var} -> {body})[0]"
+
+
+def _as_map(v: str) -> str:
+    return f"try_variant_get({v}, '$', 'map<string,variant>')"
+
+
+def _as_list(v: str) -> str:
+    return f"try_variant_get({v}, '$', 'array<variant>')"
+
+
 def json_problem_sql(v: str, dtype: DataType, path: str, depth: int = 0) -> str:
-    """SQL expression: why the variant ``v`` does not fit ``dtype``, or NULL when it fits."""
+    """SQL expression: why the variant ``v`` does not fit ``dtype``, or NULL when it fits.
+
+    ``v`` should be cheap to repeat (a column or lambda variable): every
+    intermediate value -- an object's field map, a field's value, a kind --
+    is bound once to a lambda variable instead of being recomputed.
+    """
     absent = _absent(v)
     if isinstance(dtype, StructType):
-        fields = f"try_variant_get({v}, '$', 'map<string,variant>')"
+        m, u = f"m{depth}", f"u{depth}"
         allowed = "array(" + ", ".join(_sql_text(f.name) for f in dtype.fields) + ")"
-        unknown = f"array_except(map_keys({fields}), {allowed})"
-        inner = ", ".join(
-            json_problem_sql(_field(v, f.name), f.dataType, f"{path}.{f.name}", depth) for f in dtype.fields
+        children = ", ".join(
+            _bind(
+                f"try_element_at({m}, {_sql_text(f.name)})",
+                f"x{depth}_{i}",
+                json_problem_sql(f"x{depth}_{i}", f.dataType, f"{path}.{f.name}", depth + 1),
+            )
+            for i, f in enumerate(dtype.fields)
         )
-        return (
-            f"CASE WHEN {absent} THEN NULL"
-            f" WHEN {fields} IS NULL THEN {_sql_text(path + ': expected an object')}"
-            f" WHEN size({unknown}) > 0"
-            f" THEN concat({_sql_text(path + ': unknown field ')}, array_join({unknown}, ','))"
-            f" ELSE coalesce({inner}, CAST(NULL AS STRING)) END"
+        checked = _bind(
+            f"array_except(map_keys({m}), {allowed})",
+            u,
+            f"CASE WHEN size({u}) > 0 THEN concat({_sql_text(path + ': unknown field ')}, array_join({u}, ','))"
+            f" ELSE coalesce({children}, CAST(NULL AS STRING)) END",
         )
+        body = f"CASE WHEN {m} IS NULL THEN {_sql_text(path + ': expected an object')} ELSE {checked} END"
+        return f"CASE WHEN {absent} THEN NULL ELSE {_bind(_as_map(v), m, body)} END"
     if isinstance(dtype, ArrayType):
-        items = f"try_variant_get({v}, '$', 'array<variant>')"
-        e, p = f"e{depth}", f"p{depth}"
+        a, e, p = f"a{depth}", f"e{depth}", f"p{depth}"
         check = json_problem_sql(e, dtype.elementType, path + "[]", depth + 1)
-        return (
-            f"CASE WHEN {absent} THEN NULL"
-            f" WHEN {items} IS NULL THEN {_sql_text(path + ': expected a list')}"
-            f" ELSE get(filter(transform({items}, {e} -> {check}), {p} -> {p} IS NOT NULL), 0) END"
+        body = (
+            f"CASE WHEN {a} IS NULL THEN {_sql_text(path + ': expected a list')}"
+            f" ELSE get(filter(transform({a}, {e} -> {check}), {p} -> {p} IS NOT NULL), 0) END"
         )
-    kind = f"schema_of_variant({v})"
+        return f"CASE WHEN {absent} THEN NULL ELSE {_bind(_as_list(v), a, body)} END"
+    k = f"k{depth}"
     if isinstance(dtype, _NUMERIC):
         fits = f"try_variant_get({v}, '$', '{dtype.simpleString()}') IS NOT NULL"
         text = f"try_variant_get({v}, '$', 'string')"
-        return (
-            f"CASE WHEN {absent} THEN NULL"
-            f" WHEN {kind} = 'STRING' THEN"
+        body = (
+            f"CASE WHEN {k} = 'STRING' THEN"
             f" CASE WHEN {text} RLIKE {_sql_text(_INTEGER_TEXT)} AND {fits} THEN NULL"
             f" ELSE {_sql_text(path + ': text is not an integer')} END"
-            f" WHEN {kind} RLIKE {_sql_text(_NUMBER_KIND)} AND {fits} THEN NULL"
+            f" WHEN {k} RLIKE {_sql_text(_NUMBER_KIND)} AND {fits} THEN NULL"
             f" ELSE {_sql_text(path + ': expected a number')} END"
         )
+        return f"CASE WHEN {absent} THEN NULL ELSE {_bind(f'schema_of_variant({v})', k, body)} END"
     if isinstance(dtype, StringType):
         return (
             f"CASE WHEN {absent} THEN NULL"
-            f" WHEN startswith({kind}, 'OBJECT') OR startswith({kind}, 'ARRAY')"
-            f" THEN {_sql_text(path + ': expected text')} ELSE NULL END"
+            f" WHEN schema_of_variant({v}) RLIKE '^(OBJECT|ARRAY)' THEN {_sql_text(path + ': expected text')}"
+            f" ELSE NULL END"
         )
     raise TypeError(f"unsupported type in a record schema: {dtype}")
 
@@ -153,14 +175,11 @@ def reason_sql(schema: DataType, required: Sequence[str] = (), root: str = "valu
         f" WHEN {_absent(_field('_v', name))} THEN {_sql_text(f'{root}.{name}: required')}" for name in required
     )
     required_check = f"CASE{missing} ELSE NULL END" if required else "CAST(NULL AS STRING)"
-    if isinstance(schema, ArrayType):
-        container = f" WHEN try_variant_get(_v, '$', 'array<variant>') IS NULL THEN {_sql_text(root + ': not a JSON list')}"
-    else:
-        container = f" WHEN try_variant_get(_v, '$', 'map<string,variant>') IS NULL THEN {_sql_text(root + ': not a JSON object')}"
+    kind = "list" if isinstance(schema, ArrayType) else "object"
     return (
         f"CASE WHEN {_TOMBSTONE_SQL} THEN NULL"
         f" WHEN _v IS NULL OR NOT ({_SINGLE_SQL}) THEN {_sql_text(root + ': not valid JSON')}"
-        f"{container}"
+        f" WHEN is_variant_null(_v) THEN {_sql_text(root + ': not a JSON ' + kind)}"
         f" ELSE coalesce({json_problem_sql('_v', schema, root)}, {required_check}) END"
     )
 

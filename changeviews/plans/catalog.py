@@ -25,6 +25,8 @@ Rules, shared by the batch, incremental and streaming jobs:
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -246,15 +248,15 @@ class CatalogState:
             decoded = [fail_on_rejected(d, name) for d, name in zip(decoded, ("variant", "package", "quantity"))]
         self.decoded_variants, self.decoded_packages, self.decoded_quantities = decoded
 
-    @property
+    @cached_property
     def variants(self) -> DataFrame:
         return current_variants(self.decoded_variants)
 
-    @property
+    @cached_property
     def packages(self) -> DataFrame:
         return current_packages(self.decoded_packages)
 
-    @property
+    @cached_property
     def quantities(self) -> DataFrame:
         return latest_quantities(self.decoded_quantities)
 
