@@ -47,8 +47,9 @@ def catalog_state(spark: SparkSession, tables_dir: str, before: str | None = Non
 
 
 def _decoded(spark: SparkSession, tables_dir: str, name: str, fields: list[str]) -> DataFrame:
-    decoded = LOGS[name](read_table(spark, tables_dir, name))
-    return distinct_records(decoded).select("partition", "offset", "key", "status", "reason", *fields)
+    # Repeated deliveries are dropped before decoding: the shuffle carries raw text, and each record is decoded once.
+    decoded = LOGS[name](distinct_records(read_table(spark, tables_dir, name)))
+    return decoded.select("partition", "offset", "key", "status", "reason", *fields)
 
 
 def decode_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,14 +74,14 @@ def rejected_records(spark: SparkSession, tables_dir: str, fail: bool = False) -
     """
     parts = []
     for name, decode in LOGS.items():
-        raw = read_table(spark, tables_dir, name)
+        raw = distinct_records(read_table(spark, tables_dir, name))
         decoded = catalog.decode_records_with_value(raw, decode)
         parts.append(
             decoded.where(F.col("status") == REJECTED).select(
                 F.lit(name).alias("log"), "partition", "offset", "key", "value", "reason"
             )
         )
-    out = distinct_records(reduce(DataFrame.unionByName, parts), ("log", "partition", "offset"))
+    out = reduce(DataFrame.unionByName, parts)
     if fail:
         out = out.withColumn(
             "reason",
