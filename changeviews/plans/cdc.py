@@ -43,7 +43,9 @@ def route(changes: DataFrame) -> DataFrame:
 def write_routes(changes: DataFrame, path: str) -> None:
     """Write every distinct event into one folder per table (``table=<name>``), in offset order."""
     routed = route(changes)
-    routed.repartition("table").sortWithinPartitions("table", "offset").write.mode("append").partitionBy("table").parquet(path)
+    # Range partitioning keeps offset order and splits a large table over many tasks.
+    ordered = routed.repartitionByRange("table", "offset").sortWithinPartitions("table", "offset")
+    ordered.write.mode("append").partitionBy("table").parquet(path)
 
 
 def table_events(changes: DataFrame, table: str, distinct: bool = True) -> DataFrame:

@@ -280,3 +280,11 @@ def test_streamed_mirror_equals_the_batch_mirror(spark, tmp_path):
     got = store.content().select(*expected.columns)
     assert sorted(got.collect()) == sorted(expected.collect())
     assert [r["name"] for r in got.collect()] == ["size"]
+
+
+def test_routes_are_written_per_table(spark, tmp_path):
+    opt = {"option_id": "o1", "name": "Size", "inturn_type": "size", "type": "STRING", "created_at": 1, "updated_at": None, "deleted_at": None}
+    events = [_event(0, "options", "c", after=opt), _event(1, "variants", "c", after={"variant_id": "v1"}), _event(1, "variants", "c", after={"variant_id": "v1"})]
+    cdc.write_routes(_changes(spark, events), str(tmp_path / "routes"))
+    assert sorted(p.name for p in (tmp_path / "routes").iterdir() if p.name.startswith("table=")) == ["table=options", "table=variants"]
+    assert spark.read.parquet(str(tmp_path / "routes" / "table=variants")).count() == 1
