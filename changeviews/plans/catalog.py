@@ -38,8 +38,9 @@ from changeviews.operators.nesting import nest_sorted
 RAW_COLUMNS = ("partition", "offset", "ts", "key")
 
 
-def _keyed(raw: DataFrame) -> DataFrame:
-    return spread(raw.where(F.col("key").isNotNull()))
+def _keyed(raw: DataFrame, spread_rows: bool = True) -> DataFrame:
+    keyed = raw.where(F.col("key").isNotNull())
+    return spread(keyed) if spread_rows else keyed
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -58,28 +59,28 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def decode_variant_log(raw: DataFrame, keep=RAW_COLUMNS) -> DataFrame:
+def decode_variant_log(raw: DataFrame, keep=RAW_COLUMNS, spread_rows: bool = True) -> DataFrame:
     """Classify and type every record of the variant log (null keys dropped)."""
-    return decode_records(_keyed(raw), schemas.VARIANT, zero_fields={"position", "amount"}, keep=keep)
+    return decode_records(_keyed(raw, spread_rows), schemas.VARIANT, zero_fields={"position", "amount"}, keep=keep)
 
 
-def decode_package_log(raw: DataFrame, keep=RAW_COLUMNS) -> DataFrame:
+def decode_package_log(raw: DataFrame, keep=RAW_COLUMNS, spread_rows: bool = True) -> DataFrame:
     """Classify and type every record of the package log; a package needs an id."""
     return decode_records(
-        _keyed(raw), schemas.PACKAGE, required=("id",), zero_fields={"unitsPerPackage", "ratio"}, keep=keep
+        _keyed(raw, spread_rows), schemas.PACKAGE, required=("id",), zero_fields={"unitsPerPackage", "ratio"}, keep=keep
     )
 
 
-def decode_quantity_log(raw: DataFrame, keep=RAW_COLUMNS) -> DataFrame:
+def decode_quantity_log(raw: DataFrame, keep=RAW_COLUMNS, spread_rows: bool = True) -> DataFrame:
     """Classify and type every record of the quantity log; a quantity needs a group."""
     return decode_records(
-        _keyed(raw), schemas.QUANTITY, required=("groupId",), zero_fields={"quantity"}, keep=keep
+        _keyed(raw, spread_rows), schemas.QUANTITY, required=("groupId",), zero_fields={"quantity"}, keep=keep
     )
 
 
-def decode_records_with_value(raw: DataFrame, decode) -> DataFrame:
+def decode_records_with_value(raw: DataFrame, decode, spread_rows: bool = True) -> DataFrame:
     """Run one of the log decoders, keeping the raw value text beside the typed fields."""
-    return decode(raw, keep=(*RAW_COLUMNS, "value"))
+    return decode(raw, keep=(*RAW_COLUMNS, "value"), spread_rows=spread_rows)
 
 
 def fail_on_rejected(decoded: DataFrame, log: str) -> DataFrame:
