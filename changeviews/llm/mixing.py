@@ -40,7 +40,7 @@ def _topic_words(docs: DataFrame, text: str) -> np.ndarray:
             found[-1] += len(batch)
             for texts in w.runs(batch.column(0)):
                 words = w.split(texts, w.ALPHANUMERIC)
-                pairs = np.unique(words.owner * _WORDS + (words.hashes >> np.uint64(44)).astype(np.int64))
+                pairs = w.distinct(words.owner * _WORDS + (words.hashes >> np.uint64(44)).astype(np.int64))
                 found[:-1] += np.bincount(pairs % _WORDS, minlength=_WORDS)
         yield pa.RecordBatch.from_pydict({"found": [found.tobytes()]})
 

@@ -45,7 +45,7 @@ def _sets(texts: w.Texts, size: int) -> list[np.ndarray]:
     out = []
     for low, high in zip(words.bounds[:-1], words.bounds[1:], strict=True):
         if high - low >= size:
-            out.append(np.unique(hashes[low : high - size + 1]))
+            out.append(w.distinct(hashes[low : high - size + 1]))
         elif high > low:
             out.append(hashes[low : low + 1] + np.uint64(high - low))
         else:

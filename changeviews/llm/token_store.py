@@ -24,6 +24,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +36,8 @@ from changeviews.llm import words as w
 
 BLOCK_IDS = 1 << 20
 BUCKET_KEYS = 4
-#: Encoded pieces a worker remembers.
-MEMORY_PIECES = 300_000
+#: Bytes of text whose pieces are told apart at once.
+RUN_BYTES = 16 << 20
 _SLOT = np.dtype([("place", "<i4"), ("offset", "<i4"), ("print", "<u4")])
 _BLOCKS = (
     "shard int, block int, first bigint, last bigint, width int, n_ids bigint, "
@@ -45,7 +46,7 @@ _BLOCKS = (
 
 
 class PieceEncoder:
-    """Encode texts piece by piece, each different piece once.
+    """Encode texts piece by piece, each different piece of a run of texts once.
 
     A byte-level tokenizer never joins what a single space separates, so a text's ids
     are those of its pieces in a row, each piece with the space before it.
@@ -57,7 +58,6 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.memory: dict[int, np.ndarray] = {}
 
     @staticmethod
     def _cuts(data: np.ndarray) -> np.ndarray:
@@ -71,20 +71,15 @@ class PieceEncoder:
     def encode(self, texts: w.Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
         data, offsets = texts.data, texts.offsets
-        starts = np.unique(np.concatenate([self._cuts(data), offsets[:-1][np.diff(offsets) > 0]])).astype(np.int64)
+        starts = w.distinct(np.concatenate([self._cuts(data), offsets[:-1][np.diff(offsets) > 0]]))
         ends = np.append(starts[1:], len(data))[: len(starts)]
-        hashes, first, place = np.unique(w.hash_spans(data, starts, ends), return_index=True, return_inverse=True)
-        keys = hashes.tolist()
-        new = [k for k, key in enumerate(keys) if key not in self.memory]
-        pieces = [data[starts[at] : ends[at]].tobytes().decode() for at in first[new]]
-        if len(self.memory) + len(new) > MEMORY_PIECES:
-            self.memory = {key: self.memory[key] for key in keys if key in self.memory}
-        for k, found in zip(new, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False), strict=True):
-            self.memory[keys[k]] = np.array(found.ids, f"<u{self.width}")
-        ids = [self.memory[key] for key in keys]
-        lengths = np.array([len(x) for x in ids], np.int64)
-        pool, begin = np.concatenate(ids or [np.zeros(0, f"<u{self.width}")]), np.cumsum(lengths) - lengths
-        sizes = lengths[place]
+        _, first, place = np.unique(w.hash_spans(data, starts, ends), return_index=True, return_inverse=True)
+        raw = data.tobytes()
+        pieces = [raw[low:high].decode() for low, high in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
+        found = [piece.ids for piece in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        pool = np.fromiter(chain.from_iterable(found), f"<u{self.width}", int(lengths.sum()))
+        begin, sizes = np.cumsum(lengths) - lengths, lengths[place]
         done = np.cumsum(sizes)
         out = pool[np.arange(sizes.sum()) + np.repeat(begin[place] - (done - sizes), sizes)]
         totals = np.concatenate(([0], done))[np.searchsorted(starts, offsets)]
@@ -157,7 +152,7 @@ def write_store(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, ke
         size = 0
         for batch in batches:
             keys = batch.column(0).to_pylist()
-            for texts in w.runs(batch.column(1)):
+            for texts in w.runs(batch.column(1), RUN_BYTES):
                 ids, counts = encoder.encode(texts)
                 for k, part in enumerate(np.split(ids, np.cumsum(counts)[:-1]), texts.first):
                     if waiting and (size + len(part) >= BLOCK_IDS or (waiting[-1][0] is None) != (keys[k] is None)):

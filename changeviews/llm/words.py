@@ -52,6 +52,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(33))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values, ascending; faster than hashing them."""
+    values = np.sort(values)
+    return values[np.concatenate(([True], values[1:] != values[:-1]))] if len(values) else values
+
+
 def _grown_powers(n: int) -> list[np.ndarray]:
     if len(_powers[0]) < n:
         size = max(n, BLOCK_BYTES)
