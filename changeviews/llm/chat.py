@@ -6,9 +6,9 @@ conversation, in sequence, fold into the messages as they stood at the end.
 Each conversation is then rendered as one text with a mask of what to learn.
 
 Template: ``<|role|>text<|end|>`` and a line feed for each message.  Inside texts
-and roles, ``<`` is written as backslash ``l`` and a backslash as backslash ``b``,
-so a text that contains the template's own marks cannot end its turn, and the
-original can be read back.
+and roles, ``<``, ``>`` and the backslash are written as a backslash and a letter, so
+a text that contains the template's own marks cannot end its turn, and the original
+can be read back.
 
 Nulls: a null text reads as empty, a null role as an empty role; events without a
 conversation form one of their own; events without a message id or sequence
@@ -47,14 +47,22 @@ def fold_events(events: DataFrame) -> DataFrame:
     )
 
 
+#: How the template's characters are written inside texts; the backslash goes first and comes back last.
+ESCAPES = (("\\", "\\b"), ("<", "\\l"), (">", "\\g"))
+
+
 def escaped(text: Column) -> Column:
-    """``text`` without any ``<``, reversibly."""
-    return F.replace(F.replace(text, F.lit("\\"), F.lit("\\b")), F.lit("<"), F.lit("\\l"))
+    """``text`` without any ``<`` or ``>``, reversibly."""
+    for mark, code in ESCAPES:
+        text = F.replace(text, F.lit(mark), F.lit(code))
+    return text
 
 
 def unescaped(text: Column) -> Column:
     """The text that ``escaped`` was given."""
-    return F.replace(F.replace(text, F.lit("\\l"), F.lit("<")), F.lit("\\b"), F.lit("\\"))
+    for mark, code in reversed(ESCAPES):
+        text = F.replace(text, F.lit(code), F.lit(mark))
+    return text
 
 
 def render(messages: DataFrame, learn: str = "assistant") -> DataFrame:

@@ -76,9 +76,12 @@ class PieceEncoder:
         _, first, place = np.unique(w.hash_spans(data, starts, ends), return_index=True, return_inverse=True)
         raw = data.tobytes()
         pieces = [raw[low:high].decode() for low, high in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
-        found = [piece.ids for piece in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        pool = np.fromiter(chain.from_iterable(found), f"<u{self.width}", int(lengths.sum()))
+        lengths, pool = [np.zeros(0, np.int64)], [np.zeros(0, f"<u{self.width}")]
+        for low in range(0, len(pieces), 1 << 15):  # an encoding takes far more memory than its ids
+            ids = [x.ids for x in self.tokenizer.encode_batch_fast(pieces[low : low + (1 << 15)], add_special_tokens=False)]
+            lengths.append(np.fromiter(map(len, ids), np.int64, len(ids)))
+            pool.append(np.fromiter(chain.from_iterable(ids), pool[0].dtype, int(lengths[-1].sum())))
+        lengths, pool = np.concatenate(lengths), np.concatenate(pool)
         begin, sizes = np.cumsum(lengths) - lengths, lengths[place]
         done = np.cumsum(sizes)
         out = pool[np.arange(sizes.sum()) + np.repeat(begin[place] - (done - sizes), sizes)]
