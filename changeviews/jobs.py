@@ -82,13 +82,9 @@ def rejected_records(spark: SparkSession, tables_dir: str, fail: bool = False) -
             )
         )
     out = reduce(DataFrame.unionByName, parts)
-    if fail:
-        out = out.withColumn(
-            "reason",
-            F.raise_error(
-                F.concat(F.lit("rejected record in "), F.col("log"), F.lit(" at offset "), F.col("offset").cast("string"), F.lit(": "), F.col("reason"))
-            ),
-        )
+    if fail:  # in a filter, so that a count stops as well
+        where = F.concat_ws(" ", F.lit("rejected record in"), "log", F.lit("at offset"), "offset", F.lit(":"), "reason")
+        out = out.where(F.raise_error(where).cast("boolean"))
     return out
 
 
@@ -599,14 +595,18 @@ def _feed_options(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def insert_with_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The options table with the option kinds the variant feed names but the table lacks.
+    """The options table with the kinds of options and attributes that variants have but the table lacks.
 
     Only names and kinds are given; ids, type and creation time take their defaults.
     """
     from changeviews.operators import maintenance
 
     options = cdc.current_table(_changes(spark, tables_dir), "options")
-    missing = _feed_options(spark, tables_dir).join(options.select("inturn_type"), "inturn_type", "left_anti")
+    attributes = catalog_state(spark, tables_dir).variants.select(F.explode("attributes").alias("a")).select("a.*")
+    labels = attributes.where("inturnType is not null").groupBy(F.col("inturnType").alias("inturn_type")).agg(F.min("label").alias("name"))
+    feed = _feed_options(spark, tables_dir)
+    feed = feed.unionByName(labels.join(feed, "inturn_type", "left_anti"))
+    missing = feed.join(options.select("inturn_type"), "inturn_type", "left_anti")
     return maintenance.insert_with_defaults(options, missing, maintenance.catalog_defaults("options"))
 
 
@@ -630,7 +630,10 @@ def delete_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def truncate_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reload the seven catalog tables from their snapshot rows; returns each table's row count."""
+    """Store the seven current catalog tables, then empty and reload them from their snapshot rows.
+
+    Returns each table's row count after the reload.
+    """
     from changeviews.operators import maintenance
     from changeviews.session import fresh_dir
 
@@ -640,6 +643,7 @@ def truncate_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     for table, row in schemas.CATALOG_TABLES.items():
         snapshot = cdc.parse_envelopes(cdc.table_events(changes, table), table).where(F.col("_e.op") == "r")
         seed = snapshot.select(*[F.col("_e.after").getField(f.name).alias(f.name) for f in row.fields])
+        cdc.current_table(changes, table).write.parquet(f"{root}/{table}")
         stored = maintenance.truncate_reload(spark, f"{root}/{table}", seed)
         counts.append(stored.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table"), "rows"))
     return reduce(DataFrame.unionByName, counts)

@@ -54,7 +54,9 @@ def accumulated_membership(decoded_packages: DataFrame, facts: DataFrame) -> Dat
         "end_ts",
         F.struct(*schemas.PACKAGE_FIELDS).alias("package"),
     ).where(F.col("variant_id").isNotNull())
-    last = latest_by_key(edges, ["variant_id", "package_id"], order=["ts", "offset", "package_key"])
+    # Offsets order the versions of one key; only different keys need the clock.
+    by_key = latest_by_key(edges, ["variant_id", "package_id", "package_key"], order=["offset"])
+    last = latest_by_key(by_key, ["variant_id", "package_id"], order=["ts", "package_key"])
 
     current_lists = catalog.quantity_lists(
         facts.select(F.col("key").alias("package_key"), "groupId", "packageId", "quantity", "partition", "offset")

@@ -33,7 +33,7 @@ def read_line_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _cleaned(lines: DataFrame) -> DataFrame:
-    text = F.regexp_replace("line", "\r$", "")
+    text = F.when(F.col("line").endswith("\r"), F.substring("line", F.lit(1), F.length("line") - 1)).otherwise(F.col("line"))
     return lines.select(
         F.regexp_extract("file", r"([^/]*)$", 1).alias("_name"), "file", "line_no", text.alias("_text")
     ).where(F.col("_text") != "")

@@ -1,4 +1,4 @@
-"""The three sample waves and the edge cases, on the batch and incremental paths."""
+"""A small shop and its edge cases, on the batch and incremental paths."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import uuid
 
 import brute
 import pytest
-from logs import Log, package, quantity, stock, variant, wave_one
+from logs import Log, package, quantity, stock, variant, shop
 
 from changeviews.plans import catalog, legacy
 from changeviews.streaming.documents import DocumentPipeline, as_records
@@ -30,128 +30,125 @@ def _dicts(self):
 Log.rows_dicts = _dicts
 
 
-def test_wave_one(spark):
-    docs = check_against_brute(spark, *wave_one())
+P5 = {"east": 4, "west": 9}
+
+
+def test_documents_list_every_package_with_its_stock(spark):
+    docs = check_against_brute(spark, *shop())
     assert {k: stock(d) for k, d in docs.items()} == {
-        "v1": {"p1": {"g1": 100}, "p4": {"g1": 400}, "p6": {"g1": 600}},
-        "v2": {"p2": {"g1": 200}, "p4": {"g1": 400}},
-        "v3": {"p3": {"g1": 300}, "p4": {"g1": 400}},
-        "v4": {"p5": {"g1": 500}, "p6": {"g1": 600}},
+        "v1": {"p3": {"west": 12}},
+        "v2": {"p2": {"east": 5}, "p3": {"west": 12}, "p5": P5},
+        "v3": {"p1": {"east": 37}, "p5": P5},
+        "v4": {"p4": {"east": 80}, "p5": P5},
+        "v5": {"p1": {"east": 37}},
     }
     # Each nested package keeps its full member list.
-    p4 = next(p for p in docs["v1"]["packages"] if p["id"] == "p4")
-    assert [m["variantId"] for m in p4["variants"]] == ["v1", "v2", "v3"]
+    p3 = next(p for p in docs["v1"]["packages"] if p["id"] == "p3")
+    assert [m["variantId"] for m in p3["variants"]] == ["v1", "v2"]
     # inturnVariantId is kept as sent.
-    assert docs["v1"]["inturnVariantId"] == "legacy-1"
-
-
-def test_waves_two_and_three(spark):
-    variants, packages, quantities = wave_one()
-    for pkg, qty in [("p1", 11), ("p3", 33), ("p6", 66)]:
-        quantities.add(pkg, quantity(pkg, "g1", qty))
-    variants.add(
-        "v4",
-        variant(4, 2, 0, "9", 50.0, attributes=[
-            {"label": "Warehouse", "inturnType": "warehouse", "value": "NYC"},
-            {"label": "Season", "inturnType": "season", "value": "Summer"},
-            {"label": "Department", "inturnType": "department", "value": "Sports"},
-        ]),
-    )
-    docs = check_against_brute(spark, variants, packages, quantities)
-    assert stock(docs["v1"]) == {"p1": {"g1": 11}, "p4": {"g1": 400}, "p6": {"g1": 66}}
-    assert stock(docs["v3"]) == {"p3": {"g1": 33}, "p4": {"g1": 400}}
-    assert stock(docs["v4"]) == {"p5": {"g1": 500}, "p6": {"g1": 66}}
-    assert len(docs["v4"]["attributes"]) == 3
+    assert docs["v5"]["inturnVariantId"] == "legacy-5"
 
 
-def test_quantities_replace_per_group(spark):
-    variants, packages, quantities = wave_one()
-    quantities.add("p1", quantity("p1", "g2", 5))
+def test_new_versions_and_quantities_replace(spark):
+    variants, packages, quantities = shop()
+    quantities.add("p5", quantity("p5", "east", 0)).add("p1", quantity("p1", "west", 3))
+    colors = [{"label": "Color", "inturnType": "color", "value": c} for c in ("sand", "moss")]
+    variants.add("v3", variant(3, 2, 0, "one size", 6.5, attributes=colors))
     docs = check_against_brute(spark, variants, packages, quantities)
-    assert stock(docs["v1"])["p1"] == {"g1": 100, "g2": 5}
+    assert stock(docs["v3"]) == {"p1": {"east": 37, "west": 3}, "p5": {"east": 0, "west": 9}}
+    assert docs["v3"]["attributes"] == colors
 
 
 def test_package_without_quantities_and_early_quantities(spark):
-    variants, packages, quantities = wave_one()
-    packages.add("p7", package(7, ["v2"]))
-    quantities.add("p8", quantity("p8", "g1", 8))
+    variants, packages, quantities = shop()
+    packages.add("p6", package(6, ["v1"]))
+    quantities.add("p7", quantity("p7", "east", 21))
     docs = check_against_brute(spark, variants, packages, quantities)
-    assert stock(docs["v2"])["p7"] == {}
-    assert "p8" not in stock(docs["v2"])
-    packages.add("p8", package(8, ["v2"]))
+    assert stock(docs["v1"]) == {"p3": {"west": 12}, "p6": {}}
+    packages.add("p7", package(7, ["v1"]))
     docs = check_against_brute(spark, variants, packages, quantities)
-    assert stock(docs["v2"])["p8"] == {"g1": 8}
+    assert stock(docs["v1"])["p7"] == {"east": 21}
 
 
 def test_repeated_member_and_unknown_members(spark):
-    variants, packages, quantities = wave_one()
-    packages.add("p1", package(1, ["v1", "v1", "v9"]))
-    variants.add("v5", variant(5))
+    variants, packages, quantities = shop()
+    packages.add("p2", package(2, ["v2", "v9", "v2"]))
+    variants.add("v6", variant(6))
     docs = check_against_brute(spark, variants, packages, quantities)
-    assert [p["id"] for p in docs["v1"]["packages"]].count("p1") == 1
-    p1 = next(p for p in docs["v1"]["packages"] if p["id"] == "p1")
-    assert [m["variantId"] for m in p1["variants"]] == ["v1", "v1", "v9"]
-    assert "v5" not in docs and "v9" not in docs
+    assert [p["id"] for p in docs["v2"]["packages"]].count("p2") == 1
+    p2 = next(p for p in docs["v2"]["packages"] if p["id"] == "p2")
+    assert [m["variantId"] for m in p2["variants"]] == ["v2", "v9", "v2"]
+    assert "v6" not in docs and "v9" not in docs
     with_unpackaged = documents(spark, variants, packages, quantities, include_unpackaged=True)
-    assert with_unpackaged["v5"]["packages"] == [] and with_unpackaged["v5"]["quantities"] == []
+    assert with_unpackaged["v6"]["packages"] == [] and with_unpackaged["v6"]["quantities"] == []
+
+
+def _original(spark, logs):
+    state = catalog.CatalogState(*[log.frame(spark) for log in logs])
+    return {r["key"]: brute.to_plain(r) for r in legacy.legacy_documents(state).collect()}
 
 
 def test_dropped_member_is_retracted_by_default(spark):
-    variants, packages, quantities = wave_one()
-    packages.add("p6", package(6, ["v1"], "multi"))
-    quantities.add("p6", quantity("p6", "g1", 7))
+    variants, packages, quantities = shop()
+    packages.add("p1", package(1, ["v5"], "loose"), minutes=60)
+    quantities.add("p1", quantity("p1", "east", 30), minutes=61)
     docs = check_against_brute(spark, variants, packages, quantities)
-    assert stock(docs["v4"]) == {"p5": {"g1": 500}}
-    assert stock(docs["v1"])["p6"] == {"g1": 7}
-    # The original output keeps the frozen copy of p6 in v4, with its old stock.
-    state = catalog.CatalogState(variants.frame(spark), packages.frame(spark), quantities.frame(spark))
-    old = {r["key"]: brute.to_plain(r) for r in legacy.legacy_documents(state).collect()}
-    assert stock(old["v4"]) == {"p5": {"g1": 500}, "p6": {"g1": 600}}
-    assert stock(old["v1"])["p6"] == {"g1": 7}
-    assert old["v1"]["inturnVariantId"] == "v1"
+    assert stock(docs["v3"]) == {"p5": P5}
+    assert stock(docs["v5"]) == {"p1": {"east": 30}}
+    # The original output keeps a frozen copy of p1 in v3, with its old stock.
+    old = _original(spark, (variants, packages, quantities))
+    assert stock(old["v3"]) == {"p1": {"east": 37}, "p5": P5}
+    assert stock(old["v5"]) == {"p1": {"east": 30}}
+    assert old["v5"]["inturnVariantId"] == "v5"
+
+
+def test_offsets_order_versions_in_the_original_output(spark):
+    variants, packages, quantities = shop()
+    packages.add("p4", package(4, ["v4"], title="Large box"), minutes=-500)  # a late clock, not an older version
+    (copy,) = [p for p in _original(spark, (variants, packages, quantities))["v4"]["packages"] if p["id"] == "p4"]
+    assert copy["title"] == "Large box"
 
 
 def test_package_tombstones(spark):
-    variants, packages, quantities = wave_one()
-    packages.add("p5", None).add("p6", "null")
+    variants, packages, quantities = shop()
+    packages.add("p1", None).add("p5", "null")
     docs = check_against_brute(spark, variants, packages, quantities)
-    assert "v4" not in docs
-    assert "p6" not in stock(docs["v1"])
+    assert set(docs) == {"v1", "v2", "v4"}
+    assert set(stock(docs["v4"])) == {"p4"}
 
 
 @pytest.mark.parametrize("tombstone", [None, "", "   ", "null"])
 def test_variant_tombstones(spark, tombstone):
-    variants, packages, quantities = wave_one()
-    variants.add("v2", tombstone)
+    variants, packages, quantities = shop()
+    variants.add("v1", tombstone)
     docs = check_against_brute(spark, variants, packages, quantities)
-    assert "v2" not in docs
-    p4 = next(p for p in docs["v1"]["packages"] if p["id"] == "p4")
-    assert "v2" in [m["variantId"] for m in p4["variants"]]
+    assert "v1" not in docs
+    p3 = next(p for p in docs["v2"]["packages"] if p["id"] == "p3")
+    assert "v1" in [m["variantId"] for m in p3["variants"]]
 
 
 def test_rejected_records_never_act(spark):
-    variants, packages, quantities = wave_one()
+    variants, packages, quantities = shop()
     # Made-up malformed records.
     variants.add("v1", '{"id": "v1", "sku": ')
     variants.add("v1", {**variant(1), "unexpected": 1})
     variants.add("v1", {**variant(1), "options": {"name": "not a list"}})
-    quantities.add("p1", {"packageId": "p1", "quantity": 1})
-    quantities.add("p1", None)
-    quantities.add(None, quantity("p1", "g1", 999))
+    quantities.add("p3", {"packageId": "p3", "quantity": 1})
+    quantities.add("p3", None)
+    quantities.add(None, quantity("p3", "west", 999))
     docs = check_against_brute(spark, variants, packages, quantities)
     assert docs["v1"]["description"] == "Variant 1"
-    assert stock(docs["v1"])["p1"] == {"g1": 100}
+    assert stock(docs["v1"]) == {"p3": {"west": 12}}
 
 
 def test_number_text_and_missing_numbers(spark):
-    variants, packages, quantities = wave_one()
-    quantities.add("p1", {"packageId": "p1", "groupId": "g2"})
-    quantities.add("p1", {"packageId": "p1", "groupId": "g3", "quantity": "7"})
-    quantities.add("p1", {"packageId": "p2", "groupId": "g4", "quantity": -3})
+    variants, packages, quantities = shop()
+    quantities.add("p3", {"packageId": "p3", "groupId": "north"})
+    quantities.add("p3", {"packageId": "p3", "groupId": "south", "quantity": "41"})
+    quantities.add("p3", {"packageId": "p2", "groupId": "web", "quantity": -6})
     docs = check_against_brute(spark, variants, packages, quantities)
-    assert stock(docs["v1"])["p1"] == {"g1": 100, "g2": 0, "g3": 7, "g4": -3}
-    p1 = docs["v1"]["quantities"][[p["id"] for p in docs["v1"]["packages"]].index("p1")]
-    assert [q["packageId"] for q in p1] == ["p1", "p1", "p1", "p2"]
+    assert stock(docs["v1"])["p3"] == {"north": 0, "south": 41, "web": -6, "west": 12}
+    assert [q["packageId"] for q in docs["v1"]["quantities"][0]] == ["p3", "p3", "p2", "p3"]
 
 
 def _pipeline(spark, tmp_path):
@@ -172,26 +169,26 @@ def _sizes(*logs):
 
 
 def test_incremental_batches_equal_batch_rebuild(spark, tmp_path):
-    variants, packages, quantities = wave_one()
+    """Every batch, also one that takes a snapshot, may run twice without another effect."""
+    logs = variants, packages, quantities = shop()
     pipe = _pipeline(spark, tmp_path)
-    pipe.process(_batch(spark, variants, packages, quantities, (0, 0, 0)), 0)
+    pipe.process(_batch(spark, *logs, (0, 0, 0)), 0)
     steps = [
-        lambda: quantities.add("p1", quantity("p1", "g1", 11)).add("p6", quantity("p6", "g1", 66)),
-        lambda: packages.add("p6", package(6, ["v1"], "multi")),
+        lambda: packages.add("p3", package(3, ["v2"], "loose")),  # v1 loses its last package; a snapshot follows
+        lambda: quantities.add("p5", quantity("p5", "west", 1)).add("p2", quantity("p2", "west", 2)),
         lambda: variants.add("v2", None),
-        lambda: packages.add("p5", None),
-        lambda: variants.add("v2", variant(2, 1, 1, "M", 11.0)),
+        lambda: variants.add("v2", variant(2, 1, 1, "40", 19.0)),
     ]
     for batch_id, step in enumerate(steps, start=1):
-        start = _sizes(variants, packages, quantities)
+        start = _sizes(*logs)
         step()
-        batch = _batch(spark, variants, packages, quantities, start)
-        pipe.process(batch, batch_id)
-        if batch_id == 2:
-            pipe.process(batch, batch_id)  # the same batch again changes nothing
-        got = {r["key"]: brute.to_plain(r) for r in pipe.documents().collect()}
-        assert got == documents(spark, variants, packages, quantities), batch_id
-    # v4 lost p6 (batch 2) and p5 (batch 4): its document was deleted.
-    log = {(r["batch_id"], r["key"]): r["value"] for r in pipe.changelog().collect()}
-    assert log[(4, "v4")] is None
-    assert (2, "v4") in log and log[(2, "v4")] is not None
+        batch = _batch(spark, *logs, start)
+        logged = []
+        for _ in range(2):
+            pipe.process(batch, batch_id)
+            logged.append(sorted((r["batch_id"], r["key"], r["value"] or "") for r in pipe.changelog().collect()))
+            got = {r["key"]: brute.to_plain(r) for r in pipe.documents().collect()}
+            assert got == documents(spark, *logs), batch_id
+        assert logged[0] == logged[1], batch_id
+    assert (1, "v1", "") in logged[-1]
+    assert (3, "v2", "") in logged[-1]

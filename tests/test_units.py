@@ -250,11 +250,11 @@ def test_bootstrap_from_a_table_snapshot(spark):
 
 
 def test_fail_on_rejected_records(spark):
-    from logs import wave_one
+    from logs import shop
 
     from changeviews.plans import catalog
 
-    variants, packages, quantities = wave_one()
+    variants, packages, quantities = shop()
     variants.add("v1", '{"id": ')  # made-up malformed record
     state = catalog.CatalogState(variants.frame(spark), packages.frame(spark), quantities.frame(spark), on_error="fail")
     with pytest.raises(Exception, match="rejected variant record"):
