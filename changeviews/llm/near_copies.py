@@ -135,8 +135,10 @@ def _fetch_sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
     return saved(found.join(nodes, "node", "left_semi").dropDuplicates(["node"]))
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets are similar enough."""
+def _links(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose sets are similar enough; only their sets are fetched."""
+    pairs = saved(pairs)
+    sets = _fetch_sets(docs, pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), size)
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
     both = F.size(F.array_intersect("left", "right"))
@@ -175,23 +177,24 @@ def near_copy_groups(
     lists = saved(entries.join(shared, "shingle", "left_semi"))
     # A set most of whose first shingles others share is the likeliest to be similar to many.
     lists = saved(lists.join(lists.groupBy("node").agg((F.count("*") / F.first("n")).alias("shares")), "node"))
-    sets = _fetch_sets(docs, lists.select("node").distinct(), size)
     same = rows.where("same <> node").select(F.col("node").alias("a"), F.col("same").alias("b"))
 
     # Each list's members first meet its likeliest member of about their size.  Sizes fall
     # into bands twice, with shifted borders, so that no border parts a group.
     size_band = F.log(F.col("n").cast("double")) / float(np.log(100 / percent))
     banded = lists.withColumn("band", F.explode(F.array(F.floor(size_band), F.floor(size_band + 0.5) + 0.5)))
-    heads = banded.groupBy("shingle", "band").agg(F.max_by("node", F.struct("shares", "node")).alias("head"))
-    pairs = banded.join(heads, ["shingle", "band"]).where("node <> head")
-    links = saved(same.union(_links(pairs.select(F.col("node").alias("a"), F.col("head").alias("b")).distinct(), sets, percent)))
+    heads = banded.groupBy("shingle", "band").agg(F.max_by(F.struct("node", "n"), F.struct("shares", "node")).alias("head"))
+    near = 100 * F.least("n", "head.n") >= percent * F.greatest("n", "head.n")
+    pairs = banded.join(heads, ["shingle", "band"]).where(near & (F.col("node") != F.col("head.node")))
+    pairs = pairs.select(F.col("node").alias("a"), F.col("head.node").alias("b")).distinct()
+    links = saved(same.union(_links(pairs, docs, size, percent)))
     components = saved(connected_components(links))
 
     # What is left are pairs in one list but not yet in one group.
     grouped = lists.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = grouped.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     grouped = saved(grouped.join(mixed.select("shingle"), "shingle", "left_semi"))
-    more = saved(_links(_pairs_left(grouped, percent), sets, percent))
+    more = saved(_links(_pairs_left(grouped, percent), docs, size, percent))
     components = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
     return rows.join(components, "node", "left").select(
         F.col("node").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "node").alias("component_id")
