@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,9 +24,17 @@ def saved(df: DataFrame) -> DataFrame:
 def combined(parts: DataFrame, size: int, dtype: type, combine: Callable = np.add) -> np.ndarray:
     """Equally long arrays, one in the only (binary) column of each row, combined into one.
 
-    Rows are combined in a tree, so the driver gets a few arrays however many
-    tasks made them.
+    Tasks combine the rows in two steps, so the driver gets a single array and
+    no task more than about the square root of their number.
     """
-    empty = np.zeros(size, dtype)
-    arrays = parts.rdd.map(lambda row: np.frombuffer(row[0], dtype))
-    return arrays.treeAggregate(empty, combine, combine, depth=2) if arrays.getNumPartitions() else empty
+    arrays = parts.rdd
+    width = math.isqrt(arrays.getNumPartitions()) + 1
+
+    def merge(index: int, rows: Iterator) -> Iterator[tuple[int, np.ndarray]]:
+        for first in rows:
+            rest = (np.frombuffer(row[0], dtype) for row in rows)
+            yield index % width, reduce(combine, rest, np.frombuffer(first[0], dtype))
+
+    some = arrays.mapPartitionsWithIndex(merge).reduceByKey(combine, width)
+    total = some.map(lambda part: (0, part[1])).reduceByKey(combine, 1).values().collect()
+    return total[0] if total else np.zeros(size, dtype)
