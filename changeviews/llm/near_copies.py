@@ -138,6 +138,8 @@ def _fetch_sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
 def _links(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets are similar enough; only their sets are fetched."""
     pairs = saved(pairs)
+    if pairs.isEmpty():
+        return pairs
     sets = _fetch_sets(docs, pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), size)
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
