@@ -16,10 +16,9 @@ the table's row schema; epoch numbers stay numbers until asked for.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from changeviews import schemas
 from changeviews.functions.timestamps import from_epoch_micros, from_epoch_millis
@@ -167,13 +166,23 @@ def current_table(changes: DataFrame, table: str) -> DataFrame:
 
 
 def current_tables_summary(changes: DataFrame) -> DataFrame:
-    """One row per current row of the seven tables: table, primary key, lsn and op of its last change."""
-    parts = []
-    for table in schemas.CATALOG_TABLES:
-        pk = schemas.PRIMARY_KEYS[table]
-        rows = current_rows(changes, table)
-        parts.append(rows.select(F.lit(table).alias("table"), F.col(pk).alias("pk"), F.col("__lsn").alias("lsn"), F.col("__op").alias("op")))
-    return reduce(DataFrame.unionByName, parts)
+    """One row per current row of the seven tables: table, primary key, lsn and op of its last change.
+
+    All tables are read in one scan and reduced in one aggregation; of the row
+    images only the primary keys are parsed.
+    """
+    keys = StructType([StructField(pk, StringType()) for pk in schemas.PRIMARY_KEYS.values()])
+    events = changes.where(F.col("value").isNotNull()).select(
+        table_name(F.col("topic")).alias("table"), "partition", "offset",
+        F.from_json("value", schemas.envelope(keys)).alias("_e"),
+    )
+    deleted = F.col("_e.op") == "d"
+    image = F.when(deleted, F.col("_e.before")).otherwise(F.col("_e.after"))
+    pk = F.coalesce(*[F.when(F.col("table") == table, image.getField(pk)) for table, pk in schemas.PRIMARY_KEYS.items()])
+    rows = events.select(
+        "table", pk.alias("pk"), F.col("_e.source.lsn").alias("lsn"), F.col("_e.op").alias("op"), "partition", "offset"
+    ).where(F.col("pk").isNotNull())
+    return latest_by_key(rows, ["table", "pk"]).where(F.col("op") != "d").select("table", "pk", "lsn", "op")
 
 
 def bootstrap_products(changes: DataFrame) -> DataFrame:
