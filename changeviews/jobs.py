@@ -129,7 +129,7 @@ def fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packages_by_variant(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One package copy per (variant id, package id)."""
-    return catalog.packages_by_variant(catalog.fan_out(catalog_state(spark, tables_dir).packages_with_quantities()))
+    return catalog.packages_by_variant(catalog_state(spark, tables_dir).packages_with_quantities())
 
 
 def variants_with_packages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,12 +212,14 @@ def documents_as_of(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_
 
 def document_package_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents flattened to one row per variant, package and stock group."""
-    return catalog.document_rows(variant_documents(spark, tables_dir))
+    state = catalog_state(spark, tables_dir)
+    return catalog.document_rows(state.document_edges(), state.quantities)
 
 
 def document_checksum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of packages and total listed stock of every document."""
-    return catalog.document_checksums(variant_documents(spark, tables_dir))
+    state = catalog_state(spark, tables_dir)
+    return catalog.document_checksums(state.document_edges(), state.quantities)
 
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -154,13 +154,20 @@ def fan_out(with_quantities: DataFrame) -> DataFrame:
     )
 
 
-def packages_by_variant(fanned: DataFrame) -> DataFrame:
+def attach_packages(edges: DataFrame, with_quantities: DataFrame) -> DataFrame:
+    """``edges`` with the package and the quantity list of their ``package_key``."""
+    payload = with_quantities.select(
+        F.col("key").alias("package_key"), _package_struct().alias("package"), "quantities"
+    )
+    return edges.join(payload, "package_key")
+
+
+def packages_by_variant(with_quantities: DataFrame) -> DataFrame:
     """One package copy per (variant, package id); repeated listings collapse.
 
     When two package keys carry the same id, the smallest key's copy is kept.
     """
-    keyed = fanned.select("variant_id", F.col("package.id").alias("package_id"), "package_key", "package", "quantities")
-    return latest_by_key(keyed, ["variant_id", "package_id"], order=["package_key"]).select(
+    return attach_packages(membership_edges(with_quantities), with_quantities).select(
         "variant_id", "package_id", "package", "quantities"
     )
 
@@ -189,11 +196,7 @@ def variants_with_packages(edges: DataFrame, variants: DataFrame) -> DataFrame:
 
 def document_packages(edges: DataFrame, with_quantities: DataFrame) -> DataFrame:
     """Per variant key: its packages sorted by id and, in that order, their quantities."""
-    payload = with_quantities.select(
-        F.col("key").alias("package_key"), _package_struct().alias("package"), "quantities"
-    )
-    attached = edges.join(payload, "package_key")
-    items = attached.groupBy("variant_key").agg(
+    items = attach_packages(edges, with_quantities).groupBy("variant_key").agg(
         F.sort_array(F.collect_list(F.struct("package_id", "package", "quantities"))).alias("_items")
     )
     return items.select(
@@ -247,6 +250,10 @@ class CatalogState:
     def packages_with_quantities(self) -> DataFrame:
         return packages_with_quantities(self.packages, quantity_lists(self.quantities))
 
+    def document_edges(self) -> DataFrame:
+        """The packages listed in each document: ``variant_key, package_id, package_key``."""
+        return variants_with_packages(membership_edges(self.packages), self.variants)
+
     def documents(self, include_unpackaged: bool = False) -> DataFrame:
         return build_documents(self.variants, self.packages, self.quantities, include_unpackaged)
 
@@ -263,22 +270,23 @@ def build_documents(
     return assemble_documents(fields, nested, "left" if include_unpackaged else "inner")
 
 
-def document_rows(documents: DataFrame) -> DataFrame:
-    """One row per (document, package, quantity); a package with no quantities gives one row."""
-    pairs = documents.select(
-        F.col("key").alias("variant_key"), F.explode(F.arrays_zip("packages", "quantities")).alias("_p")
-    )
-    rows = pairs.select(
-        "variant_key",
-        F.col("_p.packages.id").alias("package_id"),
-        F.explode_outer("_p.quantities").alias("_q"),
+def document_rows(edges: DataFrame, quantities: DataFrame) -> DataFrame:
+    """One row per (document, package, quantity); a package with no quantities gives one row.
+
+    Built from the documents' edges, so no document is nested and flattened again.
+    """
+    return edges.join(quantities.select("package_key", "groupId", "quantity"), "package_key", "left").select(
+        "variant_key", "package_id", F.col("groupId").alias("group_id"), "quantity"
     )
-    return rows.select("variant_key", "package_id", F.col("_q.groupId").alias("group_id"), F.col("_q.quantity").alias("quantity"))
 
 
-def document_checksums(documents: DataFrame) -> DataFrame:
-    """Number of packages and the sum of all listed quantities of every document."""
-    total = F.aggregate(
-        F.flatten("quantities"), F.lit(0).cast("bigint"), lambda acc, q: acc + F.coalesce(q.getField("quantity"), F.lit(0).cast("bigint"))
+def document_checksums(edges: DataFrame, quantities: DataFrame) -> DataFrame:
+    """Number of packages and the sum of all listed quantities of every document.
+
+    Stock is summed per package before it meets the documents' edges.
+    """
+    stock = quantities.groupBy("package_key").agg(F.sum("quantity").alias("stock"))
+    return edges.join(stock, "package_key", "left").groupBy(F.col("variant_key").alias("key")).agg(
+        F.count("*").cast("int").alias("n_packages"),
+        F.coalesce(F.sum("stock"), F.lit(0)).cast("bigint").alias("quantity_sum"),
     )
-    return documents.select("key", F.size("packages").alias("n_packages"), total.alias("quantity_sum"))
