@@ -47,7 +47,10 @@ def _sets(texts: w.Texts, size: int) -> list[np.ndarray]:
         if high - low >= size:
             out.append(w.distinct(hashes[low : high - size + 1]))
         elif high > low:
-            out.append(hashes[low : low + 1] + np.uint64(high - low))
+            shingle = np.zeros(1, np.uint64)
+            for word in words.hashes[low:high]:
+                shingle = w.mix(shingle + word)
+            out.append(shingle)
         else:
             out.append(hashes[:0])
     return out

@@ -161,6 +161,6 @@ def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     n = len(words.hashes)
     whole = np.arange(n) + size <= np.repeat(words.bounds[1:], words.counts)
     out = np.zeros(n, np.uint64)
-    for k in range(size):
+    for k in range(min(size, n)):
         out[: n - k] = out[: n - k] * np.uint64(_BASE) + words.hashes[k:]
     return mix(out), whole

@@ -68,6 +68,17 @@ def test_near_copies_equal_all_pairs(spark):
     assert near_copies.near_copy_groups(frame.limit(0)).count() == 0
 
 
+def test_short_texts_are_equal_whatever_stands_next_to_them(spark):
+    docs = [(1, "that it."), (2, "one two three four five"), (3, "that it."), (4, "six"), (5, "That  it."), (6, "it. that"), (7, "that")]
+    found = near_copies.near_copy_groups(table(spark, docs).coalesce(1)).collect()
+    assert {r[0]: (r[1], r[2]) for r in found} == _groups(docs)
+    apart = near_copies.near_copy_groups(table(spark, docs[:3]).repartition(3, "doc_id"), size=5).collect()
+    assert {r[0]: r[2] for r in apart} == {1: 1, 2: 2, 3: 1}
+    (alone,) = words.runs(pa.array(["that it."]))
+    (among,) = words.runs(pa.array(["x", "that it.", "y z"]))
+    assert near_copies._sets(alone, 5)[0].tolist() == near_copies._sets(among, 5)[1].tolist()
+
+
 def test_rule_statistics_equal_a_plain_count(spark):
     rng = random.Random(2)
     texts = [None, "", "a a a a", "x\n\n x\nx\nx", "é# <b>|$ %&*", *(sentence(rng, n) for n in (3, 60, 200))]
