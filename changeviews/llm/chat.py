@@ -97,11 +97,11 @@ def render(messages: DataFrame, learn: str = "assistant") -> DataFrame:
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
-    """``conv_id``, ``turns`` (role and text) and ``learned`` (texts under the mask), from rendered rows."""
+    """Rendered rows with their ``turns`` (role and text) and ``learned`` (texts under the mask) read from them."""
     ends = F.split("formatted", r"<\|end\|>\n")
     parts = F.transform(F.slice(ends, 1, F.size(ends) - 1), lambda t: F.split(F.substring(t, 3, 1 << 30), r"\|>", 2))
     turns = F.transform(parts, lambda p: F.struct(unescaped(p[0]).alias("role"), unescaped(p[1]).alias("text")))
     learned = F.transform(
         "loss_spans", lambda s: unescaped(F.substring(F.col("formatted"), s.start + 1, s.length))
     )
-    return formatted.select("conv_id", turns.alias("turns"), learned.alias("learned"))
+    return formatted.select("conv_id", "formatted", turns.alias("turns"), learned.alias("learned"))

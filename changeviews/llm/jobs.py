@@ -114,12 +114,11 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def conversation_digests(events: DataFrame) -> DataFrame:
     """Rebuild and render conversations from their events; describe what reading the result gives back."""
-    rendered = chat.render(chat.fold_events(events))
-    back = chat.read_back(rendered).join(rendered.select("conv_id", F.length("formatted").alias("formatted_chars")), "conv_id")
+    back = chat.read_back(chat.render(chat.fold_events(events)))
     turns = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
     learned = F.array_join("learned", "")
     return back.select(
         "conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
         F.length(learned).cast("bigint").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
-        F.col("formatted_chars").cast("bigint").alias("formatted_chars"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
     )

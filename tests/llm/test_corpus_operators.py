@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from changeviews.llm import chat, mixing, sharding, token_store
+from changeviews.llm import chat, jobs, mixing, sharding, token_store
 from changeviews.llm.components import connected_components
 
 
@@ -85,6 +85,8 @@ def test_events_fold_into_final_messages_that_read_back(spark):
     assert back[1]["learned"] == ["x<|end|>\n<|user|> \\l"]
     assert [tuple(t) for t in back[None]["turns"]] == [("", "")]
     assert [tuple(t) for t in back[2]["turns"]] == [("a|>b", "")]
+    digests = {r["conv_id"]: r["formatted_chars"] for r in jobs.conversation_digests(events).collect()}
+    assert digests == {key: len(row["formatted"]) for key, row in back.items()} and None in digests
 
 
 def test_components_of_paths_loops_and_repeats(spark):
