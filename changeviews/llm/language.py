@@ -84,7 +84,7 @@ class LanguageModel:
         order = np.argsort(-counts, kind="stable")
         starts, counts = bounds[:-1][order], counts[order]
         active = np.searchsorted(-counts, -np.arange(counts[0]), "left")  # texts longer than each step
-        came = np.empty(scores.shape, np.int8)
+        came = np.empty(scores.shape, np.min_scalar_type(scores.shape[1]))
         best = scores[starts[: active[0]]].copy()
         final = np.empty(len(counts), np.int64)
         for step in range(1, counts[0] + 1):
@@ -141,11 +141,13 @@ def identify(text: Column, model: LanguageModel) -> Column:
     ``spans`` lists the stretches of one language with their byte ranges.
     """
     kind = "struct<lang:string,score:double,spans:array<struct<low:int,high:int,lang:string>>>"
+    # Every byte has a score for each language, so more languages leave room for fewer bytes at once.
+    run_bytes = min(w.RUN_BYTES, 8 * w.RUN_BYTES // max(1, len(model.languages)))
 
     @F.arrow_udf(kind)
     def languages(column: pa.Array) -> pa.Array:
         out = []
-        for texts in w.runs(column):
+        for texts in w.runs(column, run_bytes):
             words, path = model.label(texts) if model.languages else (w.split(texts, _LETTERS), np.zeros(0, np.int64))
             for i in range(len(texts)):
                 low, high = words.bounds[i], words.bounds[i + 1]

@@ -3,6 +3,7 @@
 All texts are made up for the tests.
 """
 
+import itertools
 import math
 import random
 import re
@@ -10,9 +11,10 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from changeviews.llm import contamination, html_text, language, maxent, near_copies, quality, words
+from changeviews.llm import contamination, html_text, jobs, language, maxent, near_copies, quality, words
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "tu", "se") for b in ("", "ra", "né", "po", "shi")]
 
@@ -145,6 +147,18 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert [s["lang"] for s in found[103]["p"]["spans"]] == ["xa", "xb"]
 
 
+def test_more_languages_than_a_byte_can_number():
+    texts = [f"{(a + b) * 6} {(a + b) * 5}" for a, b in itertools.combinations("abcdefghijklmnopqrstuvwxyz", 2)]
+    scores = np.zeros((len(texts), language.BUCKETS), np.int64)
+    for k, text in enumerate(texts):
+        np.add.at(scores[k], language._sequences(np.frombuffer(text.encode(), np.uint8)), 1)
+    scripts = np.zeros((len(texts), language.SCRIPTS), np.int64)
+    scripts[:, 1] = 1
+    (run,) = words.runs(pa.array(texts))
+    _, path = language.LanguageModel([str(k) for k in range(len(texts))], scores, scripts).label(run)
+    assert path.tolist() == [k for k in range(len(texts)) for _ in range(2)]
+
+
 def test_word_scores_equal_smoothed_counts(spark, monkeypatch):
     monkeypatch.setattr(maxent, "BROADCAST_WORDS", 10)  # so that some counts are joined
     rng = random.Random(6)
