@@ -245,21 +245,35 @@ def _layout(main: list[str], other: list[str], random: np.random.Generator) -> s
     return "<html><body>" + "".join([*around[:cut], middle, *around[cut:]]) + "</body></html>"
 
 
+def _inside_and_outside(page: str) -> tuple[list[str], list[str]]:
+    """The texts of a page's blocks inside its article, and those of the others."""
+    texts: tuple[list[str], list[str]] = ([], [])
+    for b in blocks(page):
+        texts[not any(label.split()[0] in ("article", "main") for label in b.path)].append(b.text)
+    return texts
+
+
 def learn_field(pages: DataFrame, markup: str = "html", sample: int = 300, layouts: int = 5) -> Field:
     """Train on ``layouts`` new layouts of each of ``sample`` pages that mark their article.
 
     A hash draws the sample from all pages; a classifier's training set is the
-    only thing here that does not grow with the input.
+    only thing here that does not grow with the input.  Only pages with text both
+    inside and outside their article can serve; if there is none although pages
+    have markup, a ``ValueError`` says so.
     """
     marked = pages.where(F.col(markup).rlike("(?i)<article|<main")).select(markup)
-    rows = marked.orderBy(F.xxhash64(F.lit(3), markup), markup).limit(sample).collect()
+
+    def drawn(rows: DataFrame) -> list[tuple[list[str], list[str]]]:
+        rows = rows.orderBy(F.xxhash64(F.lit(3), markup), markup).limit(sample).collect()
+        return [texts for (page,) in rows if all(texts := _inside_and_outside(page))]
+
+    # Reading every marked page is only worth it when the sample has none that serves.
+    usable = drawn(marked) or drawn(marked.where(F.udf(lambda page: all(_inside_and_outside(page)), "boolean")(markup)))
+    if not usable and not pages.where(F.col(markup).contains("<")).isEmpty():
+        raise ValueError("no page has text both inside and outside an <article> or <main> tag; learn the field from other pages")
     random, features, labelled = np.random.default_rng(5), Features(), []
-    for (page,) in rows:
-        found = blocks(page)
-        inside = [any(label.split()[0] in ("article", "main") for label in b.path) for b in found]
-        main = [b.text for b, kept in zip(found, inside, strict=True) if kept]
-        other = [b.text for b, kept in zip(found, inside, strict=True) if not kept]
-        for _ in range(layouts if main and other else 0):
+    for main, other in usable:
+        for _ in range(layouts):
             page_blocks = blocks(_layout(main[:40], other, random))
             labels = [b.text.startswith(_MARK) for b in page_blocks]
             for b in page_blocks:

@@ -65,10 +65,14 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixed.select("doc_id", "source", "lang", "mix.*")
 
 
-def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Extract the main text of every web page."""
+def page_texts(spark: SparkSession, tables_dir: str, field: html_text.Field | None = None) -> DataFrame:
+    """Extract the main text of every web page.
+
+    Pages that mark their article train the field.  Where the table has none, pass
+    a ``field`` that ``html_text.learn_field`` made from other pages.
+    """
     pages = read_table(spark, tables_dir, "pages")
-    text = html_text.main_text(F.col("html"), html_text.learn_field(pages))
+    text = html_text.main_text(F.col("html"), field or html_text.learn_field(pages))
     return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("bigint"))
 
 

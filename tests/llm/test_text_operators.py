@@ -197,3 +197,19 @@ def test_main_text_in_layouts_not_seen_before(spark):
     odd = [(1, None), (2, ""), (3, "<"), (4, "<article><p>A &amp;\n b<br>c<b>d</b>.</p><script>'</p>'</script><!-- x -->"), (5, '<a href="x')]
     got = table(spark, odd, "page_id bigint, html string").select("page_id", html_text.main_text(F.col("html"), field)).collect()
     assert {k: t for k, t in got} == {1: "", 2: "", 3: "", 4: "A & b cd.", 5: ""}
+
+
+def test_pages_that_cannot_train_a_field_are_an_error_unless_one_is_given(spark, tmp_path):
+    rng = random.Random(9)
+    stories = [[sentence(rng, 25) + "." for _ in range(6)] for _ in range(60)]
+    bare = [(k, "u", f"<article>{''.join(f'<p>{text}</p>' for text in story)}</article>") for k, story in enumerate(stories)]
+    full = [(k, f"<nav><a href=/>{sentence(rng, 2)}</a></nav>{page}<footer>{sentence(rng, 5)}</footer>") for k, _, page in bare]
+    table(spark, bare, "page_id bigint, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    with pytest.raises(ValueError, match="article"):
+        jobs.page_texts(spark, str(tmp_path))
+    marked = table(spark, full, "page_id bigint, html string")
+    found = jobs.page_texts(spark, str(tmp_path), html_text.learn_field(marked)).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {k: " ".join(story) for k, story in enumerate(stories)}
+    mixed = table(spark, [(k, page) for k, _, page in bare] + full[:1], "page_id bigint, html string")
+    assert html_text.learn_field(mixed, sample=1).weights.any()
+    assert not html_text.learn_field(marked.limit(0)).weights.any()
