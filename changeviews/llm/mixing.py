@@ -79,53 +79,106 @@ def flattened(counts: np.ndarray, power: float) -> np.ndarray:
     return raised / max(raised.sum(), 1e-9)
 
 
-def rake(counts: np.ndarray, targets: list[np.ndarray], most: float, rounds: int = 100) -> np.ndarray:
-    """Weights for the cells of ``counts`` that bring each axis to its target shares.
+def _share(counts: np.ndarray, axis: int) -> np.ndarray:
+    """The part of all tokens that each value of an axis has."""
+    return counts.sum(tuple(a for a in range(counts.ndim) if a != axis)) / max(counts.sum(), 1e-9)
 
-    Weights stay within a factor ``most`` of the mean, so that no small cell
-    decides how much of the corpus can be used.
+
+def rake(counts: np.ndarray, targets: list[np.ndarray], most: float, rounds: int = 2000) -> np.ndarray:
+    """Weights up to ``most`` for the cells of ``counts`` that bring each axis to its target shares.
+
+    A cell at the limit stays there while the others make up for it, so the
+    shares hold whenever any weights within the limit meet them.
     """
-    weights = np.ones(counts.shape)
+    free = np.ones(counts.shape)
     total = counts.sum()
     for _ in range(rounds):
-        before = weights.copy()
+        off = 0.0
         for axis, target in enumerate(targets):
             others = tuple(a for a in range(counts.ndim) if a != axis)
-            have = (weights * counts).sum(others)
+            have = (np.minimum(free, most) * counts).sum(others)
             factor = np.where(have > 0, target * total / np.maximum(have, 1e-9), 1.0)
-            weights *= np.expand_dims(factor, others)
-        weights = np.clip(weights, 1 / most, most)
-        if np.abs(weights - before).max() < 1e-6:
+            off = max(off, np.abs(factor - 1)[target > 0].max(initial=0))
+            free = np.minimum(free * np.expand_dims(factor, others), 1e30)
+        if off < 1e-6:
             break
-    return weights
+    return np.minimum(free, most)
+
+
+def fitted_weights(counts: np.ndarray, targets: list[np.ndarray]) -> np.ndarray | None:
+    """Weights that meet all targets with the lowest maximum, or None if the targets contradict each other.
 
+    Documents are drawn with their weight's share of the maximum, so the lowest
+    one keeps most of the corpus.
+    """
 
-def sampling_rates(cells: DataFrame, power: float = 0.8, most: float = 1.5) -> DataFrame:
+    def met(most: float) -> np.ndarray | None:
+        weights = rake(counts, targets, most)
+        near = all(np.allclose(_share(weights * counts, a), t, rtol=1e-3, atol=1e-9) for a, t in enumerate(targets))
+        return weights if near and np.isclose((weights * counts).sum(), counts.sum(), rtol=1e-3) else None
+
+    best = met(np.inf)
+    if best is None or not counts.any():
+        return best
+    low, high = 1.0, float(best[counts > 0].max())
+    while high > 1.01 * low:
+        middle = (low * high) ** 0.5
+        found = met(middle)
+        if found is None:
+            low = middle
+        else:
+            best, high = found, middle
+    return np.minimum(best, high)
+
+
+def sampling_rates(cells: DataFrame, power: float = 0.8, targets: dict[str, dict] | None = None) -> DataFrame:
     """``source``, ``lang``, ``topic`` and ``rate``, the probability to draw their documents.
 
     ``cells`` has the three columns and ``tokens``, one row for each combination:
     as many as the stated marginals multiply to, whatever the number of documents.
+
+    ``targets`` gives the wanted shares of a column's values, such as
+    ``{"lang": {"en": 0.7, "de": 0.3}}``; values that it leaves out are not drawn.
+    Columns without targets come closer to equal shares by ``power``.
     """
+    names, targets = ("source", "lang", "topic"), targets or {}
+    if unknown := set(targets) - set(names):
+        raise ValueError(f"targets are for {', '.join(names)}, not for {', '.join(sorted(unknown))}")
     rows = cells.collect()
-    values = [list(dict.fromkeys(row[axis] for row in rows)) for axis in range(3)]
+    values = [list(dict.fromkeys([*(row[name] for row in rows), *targets.get(name, {})])) for name in names]
     counts = np.zeros([max(1, len(v)) for v in values])
-    places = [tuple(values[axis].index(row[axis]) for axis in range(3)) for row in rows]
+    places = [tuple(values[axis].index(row[name]) for axis, name in enumerate(names)) for row in rows]
     for place, row in zip(places, rows, strict=True):
         counts[place] = row["tokens"]
-    targets = [flattened(counts.sum(tuple(a for a in range(3) if a != axis)), power) for axis in range(3)]
-    weights = rake(counts, targets, most)
-    top = max((weights[place] for place in places), default=1.0)
-    rates = [(*row[:3], float(weights[place] / top)) for place, row in zip(places, rows, strict=True)]
-    kind = cells.select("source", "lang", "topic").schema.add("rate", "double")
+    shares = [flattened(_share(counts, axis), power) for axis in range(3)]
+    for axis, name in enumerate(names):
+        if name in targets:
+            stated = np.array([targets[name].get(value, 0) for value in values[axis]], float)
+            shares[axis] = stated / stated.sum()
+    weights = fitted_weights(counts, shares) if counts.any() else np.ones(counts.shape)
+    if weights is None and targets:
+        raise ValueError("no weights meet all targets: some values have no documents, or only together with others")
+    if weights is None:  # columns depend on each other; shares of flattened combinations can always be met
+        joint = flattened(counts, power)
+        weights = fitted_weights(counts, [_share(joint, axis) for axis in range(3)])
+    top = max((weights[place] for place in places if counts[place] or not counts.any()), default=1.0)
+    rates = [(*(row[name] for name in names), float(min(1.0, weights[place] / top))) for place, row in zip(places, rows, strict=True)]
+    kind = cells.select(*names).schema.add("rate", "double")
     return cells.sparkSession.createDataFrame(rates, kind)
 
 
-def draw_mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", lang: str = "lang") -> DataFrame:
-    """``docs`` with a struct ``mix``: tokens, topic, sampling ``rate`` and whether the document is ``drawn``."""
+def draw_mix(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", lang: str = "lang",
+    targets: dict[str, dict] | None = None,
+) -> DataFrame:
+    """``docs`` with a struct ``mix``: tokens, topic, sampling ``rate`` and whether the document is ``drawn``.
+
+    ``targets`` are the wanted shares, as for ``sampling_rates``.
+    """
     marked = docs.withColumn("mix", tokens_and_topic(docs, text))
     names = [F.col(source).alias("source"), F.col(lang).alias("lang"), F.col("mix.topic").alias("topic")]
     cells = saved(marked.groupBy(*names).agg(F.sum("mix.tokens").alias("tokens")))
-    rates = {tuple(row[:3]): row["rate"] for row in sampling_rates(cells).collect()}
+    rates = {tuple(row[:3]): row["rate"] for row in sampling_rates(cells, targets=targets).collect()}
     name = F.to_json(F.struct(*names))
     listed = cells.select(F.to_json(F.struct("source", "lang", "topic")), "source", "lang", "topic").collect()
     table = F.create_map(*[F.lit(x) for row in listed for x in (row[0], rates[tuple(row[1:])])]) if listed else F.lit(None)

@@ -36,6 +36,26 @@ def test_raking_meets_all_marginals():
         assert np.allclose(share, target, atol=1e-4)
 
 
+def test_skewed_sources_meet_their_targets(spark):
+    rng = np.random.default_rng(4)
+    sizes = {"hot": 5000, "rare": 3} | {f"s{k}": 40 + 20 * k for k in range(8)}
+    rows = [(s, lang, t, int(n * share * rng.integers(50, 150))) for s, n in sizes.items() for lang, share in (("x", 8), ("y", 1)) for t in (0, 1, None)]
+    cells = spark.createDataFrame(rows, "source string, lang string, topic int, tokens bigint")
+    stated = {"source": {"hot": 0.2, "rare": 0.01, "s1": 0.79}, "lang": {"x": 0.5, "y": 0.5}}
+    for targets in (None, stated):
+        rates = {tuple(r[:3]): r["rate"] for r in mixing.sampling_rates(cells, targets=targets).collect()}
+        assert max(rates.values()) <= 1
+        drawn = sum(rates[r[:3]] * r[3] for r in rows)
+        for axis, name in enumerate(("source", "lang", "topic")):
+            names = list(dict.fromkeys(r[axis] for r in rows))
+            flat = mixing.flattened(np.array([sum(r[3] for r in rows if r[axis] == v) for v in names], float), 0.8)
+            wanted = [targets[name].get(v, 0) for v in names] if targets and name in targets else flat
+            found = [sum(rates[r[:3]] * r[3] for r in rows if r[axis] == v) / drawn for v in names]
+            assert np.allclose(found, wanted, rtol=0.01), name
+    with pytest.raises(ValueError, match="targets"):
+        mixing.sampling_rates(cells, targets={"source": {"absent": 1}})
+
+
 def test_mix_draws_rare_sources_more_often(spark):
     rows = [(k, "a b c d", "big" if k % 10 else None, "xx") for k in range(2000)] + [(None, None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, lang string")
