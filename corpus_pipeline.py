@@ -25,9 +25,19 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of documents with mostly the same five-word shingles, keep the one with the smallest id."""
-    groups = near_copies.near_copy_groups(docs, size=5, percent=80)
-    return docs.join(groups.where("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Of documents with mostly the same five-word shingles, keep the one with the smallest id.
+
+    Ids may be null, repeated, or shared by different texts, so rows are told apart by
+    numbers of their own, written down before anything refers to them.
+    """
+    path = fresh_dir(spark, "numbered")
+    docs.select(F.monotonically_increasing_id().alias("row_number"), F.struct(*docs.columns).alias("doc")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = near_copies.near_copy_groups(rows.select("row_number", "doc.text"), key="row_number", size=5, percent=80)
+    ids = rows.select("row_number", "doc.doc_id").join(groups, "row_number")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_number")).alias("first")
+    kept = ids.groupBy("component_id").agg(first).select("first.row_number")
+    return rows.join(kept, "row_number", "left_semi").select("doc.*")
 
 
 def drop_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -133,3 +134,13 @@ def test_pipeline_keeps_one_clean_copy_of_each_document(spark, tmp_path):
     assert {r["doc_id"] for r in docs.collect()} == set(range(60))
     placed = corpus_pipeline.run(spark, str(tmp_path))
     assert {"shard", "slot"} <= set(placed.columns) and placed.count() <= 60
+
+
+def test_copies_are_dropped_by_row_whatever_their_ids(spark, tmp_path):
+    import corpus_pipeline
+
+    a, b, c, d = (" ".join(f"{name}{k}" for k in range(30)) for name in "abcd")
+    rows = [(1, a), (1, a), (2, b), (2, a), (None, c), (None, c), (3, d), (None, d), (4, None), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.keep_one_copy(spark, docs, str(tmp_path)).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (2, b), (None, c), (3, d), (4, None), (4, None)])
