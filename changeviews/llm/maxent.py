@@ -1,13 +1,19 @@
 """A hashed maximum-entropy language model, trained by gradient steps in every task.
 
-The next word's probability is that of its class times its own within the class.
-Both are softmax over sums of weights that hashed features of the context select:
-the word before, and the second and third word before as skips.  Frequent words have classes; all rarer ones share a last class, in which
-their smoothed counts share the probability.
+Words are ordered by frequency and split into 16 classes of about equal use, each of
+these into 16 again, and so on until a word has a place of its own.  A word's
+probability is the product of the choices on its path.  Each choice is a softmax over
+sums of weights that hashed features select: the class that is split, alone and with
+the one, two and three words before.  Frequent words have short paths, so the cost of
+a token follows the logarithm of the vocabulary.  Both the classes and the rows of
+weights grow with it.
+
+Words too many to broadcast find their class by their hash.  The few that meet in one
+share its probability by their smoothed counts, which are joined.
 
 Training runs in rounds.  In each, every task starts from the same weights, takes
-gradient steps over its part of the round's documents, and the weights are averaged.
-Word counts cover all training documents; counts too many to broadcast are joined.
+gradient steps over its part of the round's documents, and each row of weights is
+averaged over the tasks that changed it.  Word counts cover all training documents.
 
 A null text reads as empty: it has only the end token.  Rows are scored alike
 whatever else they hold.  Without any training document every word is unknown.
@@ -26,14 +32,15 @@ from pyspark.sql import functions as F
 from changeviews.llm import words as w
 from changeviews.llm.state import combined, saved
 
-CLASSES, CLASS_WORDS = 8, 32
-FEATURE_ROWS, WORD_ROWS = 1 << 13, 1 << 14
-#: Context features for the class, and how many of them also choose within it.
-FEATURES, INNER_FEATURES = 3, 2
+#: Parts that a class is split into, as a power of two.
+BITS = 4
+WIDTH = 1 << BITS
+#: Words before a token that its features join.
+CONTEXT_WORDS = 3
 #: Counts of the most frequent words go to every task; the others are joined.
 BROADCAST_WORDS = 400_000
 #: Tokens in one gradient step.
-STEP_TOKENS = 1 << 15
+STEP_TOKENS = 1 << 13
 END = np.uint64(0x656E64)  # the end token; no word hash is expected to equal it
 
 
@@ -68,7 +75,7 @@ def _merged(seen: list[np.ndarray], counts: list[np.ndarray]) -> tuple[list[np.n
 
 @dataclass
 class Vocabulary:
-    """Frequent words by hash, with counts; the first ``CLASSES * CLASS_WORDS`` have a class each."""
+    """Frequent words by hash, with counts and their place in the order of frequency; totals are of all words."""
 
     words: np.ndarray
     counts: np.ndarray
@@ -82,18 +89,44 @@ class Vocabulary:
         top = counts.orderBy(F.desc("count"), "word").limit(BROADCAST_WORDS).toArrow()
         words = top["word"].to_numpy().astype(np.int64).view(np.uint64)
         order = np.argsort(words)
-        return Vocabulary(words[order], top["count"].to_numpy()[order], order, total, distinct)
+        return Vocabulary(words[order], top["count"].to_numpy().astype(np.int64)[order], order, total, distinct)
 
     def __post_init__(self) -> None:
         """Most look-ups end at the most frequent word of a bucket; the others search."""
         self.bucket = np.full(1 << 20, -1)
         by_rank = np.argsort(-self.place, kind="stable")
         self.bucket[self.words[by_rank] >> np.uint64(44)] = by_rank
-
-    def head(self) -> Vocabulary:
-        """Only the words that have a class of their own."""
-        kept = self.place < CLASSES * CLASS_WORDS
-        return Vocabulary(self.words[kept], self.counts[kept], self.place[kept], self.total, self.distinct)
+        self._lay_paths()
+
+    def _lay_paths(self) -> None:
+        """A word's path is the digits, to the base of ``WIDTH``, of the share of tokens before it."""
+        self.levels = 2
+        while WIDTH**self.levels < 2 * (self.total + 1) + WIDTH:
+            self.levels += 1
+        ranked = np.zeros(len(self.words), np.int64)
+        ranked[self.place] = self.counts
+        room = WIDTH**self.levels - WIDTH
+        starts = (np.append(0, np.cumsum(ranked)) / (self.total + 1) * room).astype(np.int64)
+        self.tail = -(-int(starts[-1]) // WIDTH)  # the first class of words that are not listed
+        # A path ends where no other word goes the same way.
+        starts[-1] = self.tail * WIDTH
+        depth = np.ones(len(ranked), np.int64)
+        for level in range(1, self.levels):
+            same = np.diff(starts >> (BITS * (self.levels - level))) == 0
+            depth[same | np.append(False, same[:-1])] = level + 1
+        self.codes, self.depths = starts[:-1], depth
+
+    def tail_classes(self, tokens: np.ndarray) -> np.ndarray:
+        """The class that each unlisted word belongs to."""
+        part = (tokens >> np.uint64(11)).astype(np.float64) / (1 << 53)
+        return self.tail + (part * (WIDTH ** (self.levels - 1) - self.tail)).astype(np.int64)
+
+    def paths(self, tokens: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's digits as one number, and how many of them count."""
+        codes, depths = self.tail_classes(tokens) * WIDTH, np.full(len(tokens), self.levels - 1)
+        listed = rank >= 0
+        codes[listed], depths[listed] = self.codes[rank[listed]], self.depths[rank[listed]]
+        return codes, depths
 
     def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each token's rank by frequency, -1 if it is not listed, and its count."""
@@ -108,69 +141,45 @@ class Vocabulary:
 
 
 class Model:
-    """The weights, as one array with named parts."""
-
-    shapes = {
-        "class_bias": (1, CLASSES + 1), "classes": (FEATURE_ROWS, CLASSES + 1),
-        "word_bias": (CLASSES, CLASS_WORDS), "words": (WORD_ROWS, CLASS_WORDS),
-    }
-    size = sum(a * b for a, b in shapes.values())
+    """Rows of weights, ``WIDTH`` in each, that features select by hash."""
 
-    def __init__(self, flat: np.ndarray) -> None:
-        self.flat, at = flat, 0
-        for name, (rows, columns) in self.shapes.items():
-            setattr(self, name, flat[at : at + rows * columns].reshape(rows, columns))
-            at += rows * columns
+    def __init__(self, weights: np.ndarray, levels: int) -> None:
+        self.weights, self.levels = weights, levels
+        self.shift = np.uint64(64 - (len(weights).bit_length() - 1))
 
     @staticmethod
-    def of_counts(vocabulary: Vocabulary) -> Model:
-        """Context-free weights that give every word its relative frequency."""
-        model = Model(np.zeros(Model.size, np.float32))
-        head = np.zeros(CLASSES * CLASS_WORDS)
-        listed = vocabulary.place < len(head)
-        head[vocabulary.place[listed]] = vocabulary.counts[listed]
-        by_class = head.reshape(CLASSES, CLASS_WORDS)
-        rest = vocabulary.total - head.sum()
-        model.word_bias[:] = np.where(by_class > 0, np.log(by_class + 1e-9), -30)
-        model.class_bias[0] = np.log(np.append(by_class.sum(1), rest) + 1)
-        return model
+    def untrained(vocabulary: Vocabulary) -> Model:
+        """All parts of a class are equally probable; there are more weights than words."""
+        rows = 1 << max(12, (vocabulary.distinct // WIDTH).bit_length())
+        return Model(np.zeros((rows, WIDTH), np.float32), vocabulary.levels)
 
     @staticmethod
-    def contexts(tokens: np.ndarray, rank: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Hashed features of what stands before each token in its text."""
-        head = CLASSES * CLASS_WORDS
-        # Rarer words share a few hundred ids, which still tell languages and subjects apart a little.
-        ids = np.where((rank >= 0) & (rank < head), rank, head + (tokens >> np.uint64(55)).astype(np.int64)) + 1
+    def contexts(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Hashes of the no, one, two and three words before each token in its text."""
         place = np.arange(len(tokens)) - np.repeat(bounds[:-1], np.diff(bounds))
-        before = []
-        for back in range(1, FEATURES + 1):
-            shifted = np.zeros(len(ids), np.int64)
-            shifted[back:] = ids[:-back]
-            before.append(np.where(place >= back, shifted, 0) + (back << 20))
-        return w.mix(np.stack(before, 1).astype(np.uint64))
+        out = np.zeros((len(tokens), CONTEXT_WORDS + 1), np.uint64)
+        for back in range(1, CONTEXT_WORDS + 1):
+            shifted = np.zeros(len(tokens), np.uint64)
+            shifted[back:] = tokens[:-back]
+            out[:, back] = w.mix(out[:, back - 1] + np.where(place >= back, shifted, np.uint64(0)) + np.uint64(back))
+        return out
 
     def log_probabilities(
-        self, features: np.ndarray, rank: np.ndarray, gradient: bool = False
-    ) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
-        """Log probability of each token's class and place in it; with steps towards higher ones if asked.
-
-        The steps are (part of the weights, rows, sums for these rows).
-        """
-        head = (rank >= 0) & (rank < CLASSES * CLASS_WORDS)
-        group = np.where(head, rank // CLASS_WORDS, CLASSES)
-        rows = (features % np.uint64(FEATURE_ROWS)).astype(np.int64)
-        out, p = _softmax(self.class_bias + sum(self.classes[rows[:, k]] for k in range(FEATURES)), group)
-        group, word = group[head], rank[head] % CLASS_WORDS
-        inner = w.mix(features[head, :INNER_FEATURES] + group[:, None].astype(np.uint64) * np.uint64(977))
-        inner_rows = (inner % np.uint64(WORD_ROWS)).astype(np.int64)
-        inside, q = _softmax(self.word_bias[group] + sum(self.words[inner_rows[:, k]] for k in range(INNER_FEATURES)), word)
-        out[head] += inside
-        if not gradient:
-            return out, []
-        return out, [
-            (self.classes, *_by_row(rows, p)), (self.words, *_by_row(inner_rows, q)),
-            (self.class_bias, np.zeros(1, np.int64), p.sum(0, keepdims=True)), (self.word_bias, *_by_row(group[:, None], q)),
-        ]
+        self, contexts: np.ndarray, codes: np.ndarray, depths: np.ndarray, gradient: bool = False
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Log probability of each token's path; with rows and sums that step towards higher ones if asked."""
+        first = np.cumsum(depths) - depths
+        owner = np.repeat(np.arange(len(depths)), depths)
+        level = np.arange(len(owner)) - first[owner]
+        above = codes[owner] >> (BITS * (self.levels - 1 - level))
+        split = w.mix(((above >> BITS) + (np.int64(1) << (BITS * level))).astype(np.uint64))
+        rows = (((contexts[owner] ^ split[:, None]) * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).astype(np.int64)
+        logits = self.weights[rows[:, 0]]
+        for k in range(1, rows.shape[1]):
+            logits += self.weights[rows[:, k]]
+        out, p = _softmax(logits, above & (WIDTH - 1))
+        out = np.add.reduceat(out.astype(np.float64), first)
+        return (out, *_by_row(rows, p)) if gradient else (out, rows[:0, 0], p[:0])
 
 
 def _softmax(logits: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -186,50 +195,73 @@ def _softmax(logits: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _by_row(rows: np.ndarray, gradient: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sum the gradients of all tokens that select the same row."""
-    flat = rows.ravel()
-    order = np.argsort(flat, kind="stable")
-    ordered = flat[order]
-    first = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1]))) if len(flat) else np.zeros(0, np.int64)
-    if not len(first):
-        return ordered, np.zeros((0, gradient.shape[1]), np.float32)
-    return ordered[first], np.add.reduceat(gradient[order // rows.shape[1]], first, axis=0)
+    """Sum the gradients of all choices that select the same row."""
+    bits = rows.size.bit_length()
+    ordered = np.sort((rows.ravel() << bits) + np.arange(rows.size))  # far faster than sorting places
+    flat, order = ordered >> bits, ordered & ((1 << bits) - 1)
+    first = np.flatnonzero(np.concatenate(([True], flat[1:] != flat[:-1])))
+    sums = gradient[order[first] // rows.shape[1]]
+    # Most rows are selected once; only the others need adding up.
+    times = np.diff(first, append=len(flat))
+    often = times > 1
+    if often.any():
+        parts = gradient[order[np.repeat(often, times)] // rows.shape[1]]
+        sums[often] = np.add.reduceat(parts, np.cumsum(times[often]) - times[often], axis=0)
+    return flat[first], sums
 
 
 def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", rounds: int = 2, rate: float = 0.15) -> Model:
     """Fit the weights to all documents; each is read in one of the rounds."""
     context = docs.sparkSession.sparkContext
-    known = context.broadcast(vocabulary.head())
-    model = Model.of_counts(vocabulary)
+    known = context.broadcast(vocabulary)
+    model = Model.untrained(vocabulary)
+    shape, levels = model.weights.shape, model.levels
+    # Every task sends all weights, so each gets at least as many tokens as there are weights.
+    tasks = max(context.defaultParallelism, vocabulary.total // (rounds * model.weights.size))
     for turn in range(rounds):
-        start = context.broadcast(model.flat)
+        start = context.broadcast(model.weights)
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own = Model(start.value.copy())
-            squares = Model(np.full(Model.size, 1e-6, np.float32))
-            seen = 0
+            own = Model(start.value.copy(), levels)
+            squares = np.full(shape, 1e-6, np.float32)
             for batch in batches:
                 for texts in w.runs(batch.column(0)):
                     tokens, bounds = _with_ends(w.split(texts, w.LOWER))
-                    rank, _ = known.value.look_up(tokens)
-                    features = Model.contexts(tokens, rank, bounds)
+                    codes, depths = known.value.paths(tokens, known.value.look_up(tokens)[0])
+                    contexts = Model.contexts(tokens, bounds)
                     for low in range(0, len(tokens), STEP_TOKENS):
                         part = slice(low, low + STEP_TOKENS)
-                        _, steps = own.log_probabilities(features[part], rank[part], gradient=True)
-                        for name, (weights, rows, sums) in zip(("classes", "words", "class_bias", "word_bias"), steps, strict=True):
-                            past = getattr(squares, name)
-                            past[rows] += sums * sums
-                            weights[rows] += rate * sums / np.sqrt(past[rows])
-                    seen += len(tokens)
-            change = np.append((own.flat - start.value) * seen, seen).astype(np.float64)
-            yield pa.RecordBatch.from_pydict({"change": [change.tobytes()]})
-
-        part = docs.where(F.pmod(F.xxhash64(F.lit("turn"), text), F.lit(rounds)) == turn).select(text)
-        change = combined(part.mapInArrow(learn, "change binary"), Model.size + 1, np.float64)
-        model = Model((model.flat + change[:-1] / max(change[-1], 1)).astype(np.float32))
+                        _, rows, sums = own.log_probabilities(contexts[part], codes[part], depths[part], gradient=True)
+                        past = squares[rows] + sums * sums
+                        squares[rows] = past
+                        own.weights[rows] += rate * sums / np.sqrt(past)
+            own.weights -= start.value
+            changed = own.weights.any(1).astype(np.float32)
+            yield pa.RecordBatch.from_pydict({"change": [own.weights.tobytes() + changed.tobytes()]})
+
+        part = docs.where(F.pmod(F.xxhash64(F.lit("turn"), text), F.lit(rounds)) == turn).select(text).coalesce(tasks)
+        change = combined(part.mapInArrow(learn, "change binary"), shape[0] * (WIDTH + 1), np.float32)
+        times = np.maximum(change[shape[0] * WIDTH :], 1)
+        model = Model(model.weights + change[: shape[0] * WIDTH].reshape(shape) / times[:, None], levels)
     return model
 
 
+def _tail_counts(counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """For each class of unlisted words: ``words`` with counts, and ``all``, the sum of smoothed counts."""
+    known = counts.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = batch.column(0).to_numpy().view(np.uint64)
+            batch = batch.append_column("class", pa.array(known.value.tail_classes(tokens)))
+            yield batch.filter(pa.array(known.value.look_up(tokens)[0] < 0))
+
+    placed = counts.select("word", "count").mapInArrow(place, "word bigint, count bigint, class bigint")
+    return placed.groupBy("class").agg(
+        F.collect_list(F.struct("word", "count")).alias("words"), (F.sum(F.col("count") + 1) + 1).alias("all")
+    )
+
+
 def score(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, model: Model, text: str = "text") -> DataFrame:
     """``docs`` without the text, with a struct ``lm`` of log10 probabilities and token counts.
 
@@ -237,49 +269,55 @@ def score(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, model: Mod
     by smoothed word counts alone, and ``score`` by the model.
     """
     context = docs.sparkSession.sparkContext
-    known, weights = context.broadcast(vocabulary), context.broadcast(model.flat)
-    head = vocabulary.place < CLASSES * CLASS_WORDS
+    known, weights, levels = context.broadcast(vocabulary), context.broadcast(model.weights), model.levels
     base = np.log10(vocabulary.total + vocabulary.distinct + 1)
-    rare = np.log10(vocabulary.total - int(vocabulary.counts[head].sum()) + vocabulary.distinct - int(head.sum()) + 1)
-    kind = "struct<n_tokens:bigint,n_known:bigint,base_score:double,score:double,unlisted:array<bigint>>"
+    kind = "struct<n_tokens:bigint,n_known:bigint,base_score:double,score:double,unlisted:array<struct<word:bigint,class:bigint>>>"
+    listing = pa.struct([("word", pa.int64()), ("class", pa.int64())])
 
     @F.arrow_udf(kind)
     def read(column: pa.Array) -> pa.Array:
-        own, parts = Model(weights.value), []
+        own, parts = Model(weights.value, levels), []
         for texts in w.runs(column):
             tokens, bounds = _with_ends(w.split(texts, w.LOWER))
             rank, count = known.value.look_up(tokens)
-            features = Model.contexts(tokens, rank, bounds)
+            codes, depths = known.value.paths(tokens, rank)
+            contexts = Model.contexts(tokens, bounds)
             logs = np.concatenate([
-                own.log_probabilities(features[low : low + STEP_TOKENS], rank[low : low + STEP_TOKENS])[0]
+                own.log_probabilities(*(x[low : low + STEP_TOKENS] for x in (contexts, codes, depths)))[0]
                 for low in range(0, len(tokens), STEP_TOKENS)
             ]) / np.log(10)
             own_count = np.log10(count + 1.0)
-            tail = (rank < 0) | (rank >= CLASSES * CLASS_WORDS)
             first = bounds[:-1]
             unlisted = rank < 0
+            rare = tokens[unlisted]
+            rare = pa.StructArray.from_arrays([pa.array(rare.view(np.int64)), pa.array(known.value.tail_classes(rare))], fields=list(listing))
             ends = np.cumsum(np.add.reduceat(unlisted.astype(np.int64), first))
             parts.append(pa.StructArray.from_arrays(
                 [
                     pa.array(np.diff(bounds)),
                     pa.array(np.add.reduceat((count > 0).astype(np.int64), first)),
                     pa.array(np.add.reduceat(own_count - base, first)),
-                    pa.array(np.add.reduceat(logs + tail * (own_count - rare), first)),
-                    pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(tokens[unlisted].view(np.int64))),
+                    pa.array(np.add.reduceat(logs, first)),
+                    pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), rare),
                 ],
                 names=["n_tokens", "n_known", "base_score", "score", "unlisted"],
             ))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([
             ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64()),
-            ("unlisted", pa.list_(pa.int64())),
+            ("unlisted", pa.list_(listing)),
         ]))
 
     others = [c for c in docs.columns if c != text]
     rows = saved(docs.select(F.struct(*others).alias("row"), read(text).alias("lm"))).withColumn("at", F.monotonically_increasing_id())
+    count = F.coalesce(F.get(F.filter("words", lambda x: x.word == F.col("unlisted.word")), F.lit(0))["count"], F.lit(0))
     more = (
-        rows.select("at", F.explode("lm.unlisted").alias("word")).groupBy("at", "word").agg(F.count("*").alias("times"))
-        .join(counts, "word").groupBy("at")
-        .agg(F.sum("times").alias("known"), F.sum(F.col("times") * F.log10(F.col("count") + 1.0)).alias("log"))
+        rows.select("at", F.explode("lm.unlisted").alias("unlisted")).groupBy("at", "unlisted").agg(F.count("*").alias("times"))
+        .withColumn("class", F.col("unlisted.class")).join(_tail_counts(counts, vocabulary), "class", "left")
+        .select("at", "times", count.alias("count"), F.log10(F.coalesce("all", F.lit(1)).cast("double")).alias("all"))
+        .groupBy("at").agg(
+            F.sum(F.when(F.col("count") > 0, F.col("times"))).alias("known"),
+            F.sum(F.col("times") * F.log10(F.col("count") + 1.0)).alias("log"), F.sum(F.col("times") * F.col("all")).alias("all"),
+        )
     )
     log, seen = F.coalesce("log", F.lit(0.0)), F.coalesce("known", F.lit(0))
     return rows.join(more, "at", "left").select(
@@ -288,6 +326,6 @@ def score(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, model: Mod
             "lm.n_tokens",
             (F.col("lm.n_known") + seen).alias("n_known"),
             (F.col("lm.base_score") + log).alias("base_score"),
-            (F.col("lm.score") + log).alias("score"),
+            (F.col("lm.score") + log - F.coalesce("all", F.lit(0.0))).alias("score"),
         ).alias("lm"),
     )

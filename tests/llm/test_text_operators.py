@@ -179,6 +179,35 @@ def test_word_scores_equal_smoothed_counts(spark, monkeypatch):
         assert lm["score"] < 0
 
 
+def test_rare_words_are_told_apart_by_the_two_words_before(spark):
+    rng = random.Random(10)
+    names = [f"w{k}" for k in range(600)]
+    pairs = {(a, b): rng.choice(names) for a in "abcdefgh" for b in "abcdefgh"}
+
+    def text():
+        return " ".join(f"{a} {b} {pairs[a, b]} {rng.choice(names)}" for a, b in rng.choices(list(pairs), k=50))
+
+    training = table(spark, [(k, text()) for k in range(800)]).coalesce(2)
+    counts = maxent.count_words(training)
+    vocabulary = maxent.Vocabulary.of(counts)
+    model = maxent.train(training, vocabulary)
+    right = [(k, f"{a} {b} {name}") for k, ((a, b), name) in enumerate(pairs.items())]
+    wrong = [(k, f"{a} {b} {pairs[b, a]}") for k, (a, b) in enumerate(pairs) if pairs[b, a] != pairs[a, b]]
+    good, bad = (dict(maxent.score(table(spark, rows), counts, vocabulary, model).select("doc_id", "lm.score").collect()) for rows in (right, wrong))
+    assert sum(good[k] > bad[k] + 0.5 for k in bad) > 0.9 * len(bad)
+
+
+def test_every_word_has_a_class_of_its_own_before_those_of_unlisted_words():
+    counts = np.sort(np.random.default_rng(11).zipf(1.3, 5000).clip(1, 10**6))[::-1].astype(np.int64)
+    names = np.sort(words.mix(np.arange(5000, dtype=np.uint64)))
+    vocabulary = maxent.Vocabulary(names, counts, np.arange(5000), int(counts.sum()) + 900, 5900)
+    below = [maxent.BITS * (vocabulary.levels - int(d)) for d in vocabulary.depths]
+    ranges = [(int(c) >> b << b, ((int(c) >> b) + 1) << b) for c, b in zip(vocabulary.codes, below, strict=True)]
+    assert all(high <= low for (_, high), (low, _) in itertools.pairwise(ranges))
+    tail = vocabulary.tail_classes(np.array([0, 2**64 - 1], np.uint64))
+    assert ranges[-1][1] <= vocabulary.tail * maxent.WIDTH and vocabulary.tail == tail[0] < tail[1] < maxent.WIDTH ** (vocabulary.levels - 1)
+
+
 def test_main_text_in_layouts_not_seen_before(spark):
     rng = np.random.default_rng(7)
     texts = random.Random(7)
