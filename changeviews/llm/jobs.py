@@ -2,7 +2,8 @@
 
 Each function takes ``(spark, tables_dir)`` and works on whole tables:
 ``documents`` (doc_id, text, lang, source), ``benchmark`` (item_id, text),
-``labels`` (doc_id, quality) and ``pages`` (page_id, url, html).
+``labels`` (doc_id, quality), ``pages`` (page_id, url, html) and ``embeddings``
+(vec_id, embedding, label).
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeviews.llm import (
-    chat, contamination, html_text, language, maxent, mixing, near_copies, quality, sharding, token_store,
+    chat, contamination, html_text, language, maxent, merkle, mixing, near_copies, quality, sharding, token_counts,
+    token_store, vector_codes,
 )
 from changeviews.llm.state import saved
 from changeviews.session import fresh_dir
@@ -126,3 +128,40 @@ def conversation_digests(events: DataFrame) -> DataFrame:
         F.length(learned).cast("bigint").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
         F.length("formatted").cast("bigint").alias("formatted_chars"),
     )
+
+
+def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prove every document against the manifest of the whole table, half of them after dropping their line breaks.
+
+    Only documents that are as they were lead to the stored root.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    stripped = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    digests = [merkle.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), t) for t in (F.col("text"), stripped)]
+    rows = docs.select("doc_id", "source", digests[0].alias("leaf"), digests[1].alias("now"))
+    manifest = merkle.build(rows, F.col("source"), ["doc_id", "leaf"], F.col("leaf"))
+    steps = F.col("proof.steps")
+    root = F.lit(manifest.root)
+    return merkle.prove(manifest).withColumn("folded_root", merkle.folded(F.col("now"), steps)).select(
+        "doc_id", "proof.leaf", "proof.subroot", root.alias("root"), merkle.siblings_digest(steps).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == root).alias("verified"),
+    )
+
+
+def document_token_counts(
+    spark: SparkSession, tables_dir: str, tokenizer: str = "piece_bpe_32k.model", tokenizer_dir: str | None = None, limit: int = 4096
+) -> DataFrame:
+    """Count every document's tokens and tell which documents exceed a context of ``limit`` tokens."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], tokenizer), "rb") as file:
+        model = file.read()
+    counted = token_counts.count_tokens(read_table(spark, tables_dir, "documents").select("doc_id", "text"), model)
+    return counted.select("doc_id", "count.*", (F.col("count.n_tokens") > limit).alias("over_limit"))
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compress all embeddings to eight-byte codes, with the error of each and of each label."""
+    codes, books = vector_codes.compress(read_table(spark, tables_dir, "embeddings"), "vec_id", "embedding", ["label"])
+    errors = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return codes.join(errors, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(books.text_digest()).alias("codebooks_sha256")
+    )
