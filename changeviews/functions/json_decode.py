@@ -17,7 +17,8 @@ A record value is classified as
 Kinds are checked as follows: an object field must hold an object, a list
 field a list, a number field a number or integer text (``"7"`` reads as 7),
 and a text field any scalar (numbers read as their text).  JSON ``null`` is
-allowed everywhere and reads as a missing value.
+allowed everywhere and reads as a missing value.  Of a field given twice in one
+object, the last value counts.
 """
 
 from __future__ import annotations
@@ -197,6 +198,8 @@ def decoded_value_sql(schema: DataType, required: Sequence[str] = ()) -> str:
 
 def _decode(df: DataFrame, schema: DataType, required, zero_fields, keep, record_name: str) -> DataFrame:
     keep = list(keep)
+    # Otherwise the parser refuses objects with repeated field names.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     stage = df.select(*keep, is_tombstone_text(F.col("value")).alias("_tombstone"), F.expr(decoded_value_sql(schema, required)).alias("_d"))
     status = (
         F.when(F.col("_tombstone"), F.lit(TOMBSTONE))

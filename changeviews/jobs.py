@@ -8,6 +8,7 @@ Nothing is collected to the driver: callers write or inspect the result.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,9 @@ from changeviews import schemas
 from changeviews.functions.json_decode import OK, REJECTED, TOMBSTONE
 from changeviews.functions.json_encode import encode_json
 from changeviews.operators.changelog import distinct_records, latest_by_key, window_start
-from changeviews.plans import catalog, cdc, normalized
+from changeviews.operators.changes import table_drift
+from changeviews.plans import catalog, cdc, history, normalized
+from changeviews.plans.document_changes import document_changes
 from changeviews.sources import errors, lines
 from changeviews.sources.tables import read_table
 
@@ -30,6 +33,9 @@ LOGS = {
     "quantity_records": catalog.decode_quantity_log,
 }
 
+# The bulk-load topic that feeds each log.
+LOAD_TOPICS = {"variant_records": "variants", "package_records": "packages", "quantity_records": "quantities"}
+
 
 def _log(spark: SparkSession, tables_dir: str, name: str, before: str | None = None) -> DataFrame:
     df = read_table(spark, tables_dir, name)
@@ -231,11 +237,87 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def table_changes(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Upserts and deletes that lead from the documents at ``cutoff`` to the current ones."""
-    from changeviews.operators.changes import table_changes as diff
+    logs = [read_table(spark, tables_dir, name) for name in LOGS]
+    return document_changes(*logs, earlier=F.col("ts") < F.to_timestamp(F.lit(cutoff + "Z")))
+
+
+def load_files_into_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that change when the bulk lines are placed after the end of their logs.
+
+    ``writers.load_files`` does the same for logs and sinks of any format, and appends the lines.
+    """
+    records = lines.keyed_records(read_table(spark, tables_dir, "load_lines"))
+    return changes_of_load({name: read_table(spark, tables_dir, name) for name in LOGS}, records)
+
+
+def changes_of_load(logs: Mapping[str, DataFrame], records: DataFrame) -> DataFrame:
+    """Upserts and deletes that follow from appending bulk ``records`` to the three logs."""
+    extended = [
+        log.select(*schemas.KEYED_LOG.fieldNames(), F.lit(True).alias("_stored")).unionByName(
+            lines.after_log(records, LOAD_TOPICS[name], log).withColumn("_stored", F.lit(False))
+        )
+        for name, log in logs.items()
+    ]
+    return document_changes(*extended, earlier=F.col("_stored"))
+
+
+def resend_failed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that the index refused, as they are now; a delete where there is none any more."""
+    failed = errors.failed_documents(read_table(spark, tables_dir, "sink_errors"))
+    state = catalog_state(spark, tables_dir)
+    wanted = state.variants.join(failed.select("key"), "key", "left_semi")
+    found = catalog.build_documents(wanted, state.packages, state.quantities).withColumn("op", F.lit("upsert"))
+    return failed.join(found, "key", "left").select(
+        "key", "failures", "statuses", F.coalesce("op", F.lit("delete")).alias("op"), *schemas.DOCUMENT_FIELDS[1:]
+    )
+
+
+# ------------------------------------------------------------------ history
+
+
+def catalog_row_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every catalog row with the time it was valid and its unchanged long values restored."""
+    return history.row_history(_changes(spark, tables_dir))
+
+
+def _facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.quantity_facts(catalog.decode_quantity_log(read_table(spark, tables_dir, "quantity_records")))
+
+
+def _presence(spark: SparkSession, tables_dir: str) -> history.Presence:
+    variants, packages = (LOGS[name](read_table(spark, tables_dir, name)) for name in ("variant_records", "package_records"))
+    return history.Presence(variants, packages)
+
+
+def stock_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each group's number of packages and total stock at the end of every day."""
+    return history.stock_by_day(_facts(spark, tables_dir))
+
+
+def stock_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each variant was in stock for each group."""
+    return history.stock_periods(_presence(spark, tables_dir), _facts(spark, tables_dir))
+
+
+def document_change_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour and log, accepted records and the documents they emit again: the load on triggers and index writers."""
+    return history.document_change_rates(_presence(spark, tables_dir), _facts(spark, tables_dir))
+
+
+def price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every price of every variant with the time it held."""
+    return history.price_history(catalog.decode_variant_log(read_table(spark, tables_dir, "variant_records")))
+
 
-    before = documents_as_of(spark, tables_dir, cutoff)
-    after = variant_documents(spark, tables_dir)
-    return diff(before, after, "key")
+def topic_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Variants and packages that differ between the logs and the database tables."""
+    state, tables = catalog_state(spark, tables_dir), _tables(spark, tables_dir)
+    only = ("only_log", "only_database")
+    fields = [f for f in schemas.VARIANT_FIELDS if f != "pricing"]  # the database has no prices
+    by_id = [df.withColumn("key", F.col("id")) for df in (tables.variant_records(), tables.package_records())]
+    variants = table_drift(state.variants, by_id[0], "key", fields, only)
+    packages = table_drift(state.packages, by_id[1], "key", schemas.PACKAGE_FIELDS, only)
+    return variants.select(F.lit("variant").alias("entity"), "*").unionByName(packages.select(F.lit("package").alias("entity"), "*"))
 
 
 # ------------------------------------------------------------- log upkeep

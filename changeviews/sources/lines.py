@@ -11,7 +11,7 @@ To read raw text files into that shape, use :func:`read_line_files`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 QUARANTINE_REASON = "no colon separates key and value"
@@ -69,3 +69,19 @@ def append_to_topic_logs(records: DataFrame, path: str) -> None:
     """
     ordered = records.repartitionByRange("topic", "file", "line_no").sortWithinPartitions("topic", "file", "line_no")
     ordered.write.mode("append").partitionBy("topic").parquet(path)
+
+
+def after_log(records: DataFrame, topic: str, log: DataFrame) -> DataFrame:
+    """The records of one topic as log rows that follow everything in ``log``, in file and line order.
+
+    A file's lines start where the files before it end, so no task has to order them all.
+    """
+    end = log.agg(F.coalesce(F.max("offset"), F.lit(-1))).first()[0]
+    own = records.where(F.col("topic") == topic)
+    files = own.groupBy("topic", "file").agg(F.max("line_no").cast("bigint").alias("_lines"))
+    before = F.sum("_lines").over(Window.partitionBy("topic").orderBy("file")) - F.col("_lines")
+    placed = own.join(files.select("file", before.alias("_before")), "file")
+    return placed.select(
+        (F.lit(end) + F.col("_before") + F.col("line_no")).alias("offset"), F.lit(0).alias("partition"),
+        F.current_timestamp().alias("ts"), "key", "value",
+    )

@@ -7,13 +7,18 @@ there).  The jobs in ``changeviews.jobs`` return the same rows as DataFrames.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeviews import jobs, schemas
+from changeviews.functions.json_decode import REJECTED
 from changeviews.functions.json_encode import encode_json
-from changeviews.plans import cdc
-from changeviews.sources import lines
+from changeviews.operators.changes import UPSERT
+from changeviews.plans import catalog, cdc
+from changeviews.sources import errors, lines
+from changeviews.sources.endpoints import Endpoint
 from changeviews.sources.tables import read_table
 
 
@@ -53,6 +58,44 @@ def load_bulk_lines(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     lines.quarantined_lines(rows).write.mode("append").parquet(f"{out_dir}/quarantine")
 
 
+def publish_changes(changes: DataFrame, sink: Endpoint) -> None:
+    """Append document changes to a keyed sink: whole documents as JSON, deletes as null values."""
+    body = F.struct(*schemas.DOCUMENT_FIELDS[1:])
+    sink.append(changes.select("key", F.when(F.col("op") == UPSERT, encode_json(body)).alias("value")))
+
+
+def load_files(
+    spark: SparkSession, rows: DataFrame, logs: Mapping[str, Endpoint], changelog: Endpoint, quarantine: Endpoint
+) -> None:
+    """Load bulk ``key:json`` lines into the logs and publish the documents that change.
+
+    ``rows`` are lines as ``lines.read_line_files`` gives them; ``logs`` has an endpoint for
+    each of the three logs.  Lines without a colon and records that don't decode are set
+    aside as (log, key, value, reason).  The logs grow last, so a load that failed half-way can
+    be run again and publishes the same changes.
+    """
+    records = lines.keyed_records(rows)
+    stored = {name: logs[name].read(spark) for name in jobs.LOGS}
+    publish_changes(jobs.changes_of_load(stored, records), changelog)
+    place = F.concat_ws(":", "file", "line_no")
+    bad = lines.quarantined_lines(rows).select(F.lit("lines").alias("log"), place.alias("key"), F.col("line").alias("value"), "reason")
+    placed = {name: lines.after_log(records, jobs.LOAD_TOPICS[name], stored[name]) for name in jobs.LOGS}
+    for name, decode in jobs.LOGS.items():
+        rejected = catalog.decode_records_with_value(placed[name], decode).where(F.col("status") == REJECTED)
+        bad = bad.unionByName(rejected.select(F.lit(name).alias("log"), "key", "value", "reason"))
+    quarantine.append(bad)
+    for name, log in logs.items():
+        log.append(placed[name])
+
+
+def resend_failed(spark: SparkSession, tables_dir: str, sink: Endpoint, unnamed: Endpoint) -> None:
+    """Send refused documents to the index again as they are now; set messages aside that name none."""
+    publish_changes(jobs.resend_failed_documents(spark, tables_dir), sink)
+    errors.unnamed_messages(read_table(spark, tables_dir, "sink_errors")).write.format(unnamed.format).options(
+        **unnamed.options
+    ).mode("append").save()
+
+
 def write_change_routes(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Write every change event into one folder per table."""
     cdc.write_routes(read_table(spark, tables_dir, "db_changes"), f"{out_dir}/routes")

@@ -23,13 +23,6 @@ class Reject(Exception):
     pass
 
 
-def _no_duplicates(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise Reject("duplicate field")
-    return dict(pairs)
-
-
 def _convert(value, dtype, zero):
     """Check ``value`` against ``dtype`` and return the typed value (or raise Reject)."""
     if isinstance(dtype, StructType):
@@ -81,8 +74,8 @@ def decode(value, schema, required=(), zero=()):
     if value is None or BLANK_OR_NULL.fullmatch(value):
         return "tombstone", None
     try:
-        parsed = json.loads(value, object_pairs_hook=_no_duplicates)
-    except (ValueError, Reject):
+        parsed = json.loads(value)
+    except ValueError:
         return "rejected", None
     if not isinstance(parsed, dict):
         return "rejected", None
@@ -180,6 +173,11 @@ def documents(variant_rows, package_rows, quantity_rows, include_unpackaged=Fals
     return docs
 
 
+def rows_of(spark, path, name):
+    """All rows of a small table as dicts."""
+    return [r.asDict() for r in spark.read.parquet(f"{path}/{name}.parquet").collect()]
+
+
 def to_plain(row):
     """A Spark Row (or nested value) as plain dicts and lists."""
     if hasattr(row, "asDict"):

@@ -47,6 +47,3 @@ def tables(request, data_dir):
         pytest.skip(f"no {request.param} tables")
     return path
 
-
-def rows_of(spark, path, name):
-    return [r.asDict() for r in spark.read.parquet(f"{path}/{name}.parquet").collect()]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime
 
 import brute
-from conftest import rows_of
+from brute import rows_of
 
 from changeviews import jobs
 
