@@ -5,17 +5,21 @@ their sets' Jaccard similarity reaches the threshold, and linked documents form
 groups.  The join is exact and finds the groups without looking at all pairs:
 
 * Each set is ordered from rare to common shingles.  Two similar sets then share
-  a shingle among the first few of each, so only those enter the index lists.
-* Within a list, set sizes and the positions of the shared shingle bound the
-  overlap that two sets can reach; pairs below the bound are skipped.
+  a shingle among the first few of each, so only those enter the index lists.  Lists
+  with one document never leave the task that gathers them.
+* A list is cut into blocks by set size and by the position of the shared shingle.
+  Both bound the overlap that two sets can reach, so whole blocks are skipped
+  before any pair is made.
 * A set that is highly similar to another one takes over that set's answers:
   each list's members are first compared with one of them only.  Pairs that are
-  in one group by then need no comparison of their own.  The other pairs
-  are compared in further turns, until none is left.
+  in one group by then need no comparison of their own.
+
+Texts are compared in stars: those to be compared with one document travel to it once,
+and a document with very many of them is sent to several tasks.
 
 Rows: a null text has no words, an empty set, and links with nothing, like any
-text without words.  Rows that share a key count as one document.  A row whose
-key is null belongs to no group.
+text without words.  Rows that share a key count as one document, which links with
+whatever any of its texts is similar to.  A row whose key is null belongs to no group.
 """
 
 from __future__ import annotations
@@ -24,18 +28,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeviews.llm import words as w
 from changeviews.llm.components import connected_components
 from changeviews.llm.state import combined, saved
+from changeviews.session import stored
 
 SHINGLE_WORDS = 4
 #: Counters of shingle frequency.  They only order shingles, so shared counters cost time, not links.
 COUNTERS = 1 << 20
-#: Bits that mark which documents to fetch; shared bits fetch a few too many.
-MARKS = 1 << 25
+#: Bytes of text whose sets are made at once.
+RUN_BYTES = 1 << 20
+#: Documents compared with one other in one task, about.
+STAR = 2000
+#: Positions in a block of a list.
+BLOCK = 8
 
 
 def _sets(texts: w.Texts, size: int) -> list[np.ndarray]:
@@ -57,7 +66,7 @@ def _sets(texts: w.Texts, size: int) -> list[np.ndarray]:
 
 
 def _batch_sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, np.ndarray]]:
-    for texts in w.runs(batch.column(1)):
+    for texts in w.runs(batch.column(1), RUN_BYTES):
         yield from enumerate(_sets(texts, size), texts.first)
 
 
@@ -83,72 +92,88 @@ def _frequencies(docs: DataFrame, size: int) -> np.ndarray:
     return combined(docs.mapInArrow(count, "counts binary"), COUNTERS, np.int64)
 
 
-def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: set size, the task's first document with an equal set, and that one's first shingles."""
+def _index(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Lists of the documents (``node``) that share a first shingle, with the set size ``n`` and the shingle's ``pos``.
+
+    A row with ``pos`` -1 describes each document: ``same`` is the first one with an equal set
+    in its task, and only that one enters the lists.
+    """
     frequency = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, size))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first: dict[tuple, int] = {}
+        number = 0
         for batch in batches:
             keys = batch.column(0).to_pylist()
-            sizes, same, starts = [], [], []
+            nodes, sizes, same, starts = [], [], [], []
+
+            def postings() -> pa.RecordBatch:
+                lengths = [len(s) for s in starts]
+                each = np.arange(len(starts))
+                owner = np.concatenate([each, np.repeat(each, lengths)])
+                place = np.concatenate([np.full(len(starts), -1), *map(np.arange, lengths)])
+                # Descriptions are spread like shingles.
+                shingles = np.concatenate([w.mix((number + each).astype(np.uint64)), *starts]).view(np.int64)
+                columns = [pa.array(x, pa.int64()).take(pa.array(owner)) for x in (nodes, sizes, same)]
+                return pa.RecordBatch.from_arrays(
+                    [pa.array(shingles), *columns, pa.array(place.astype(np.int32))], names=["shingle", "node", "n", "same", "pos"]
+                )
+
             for i, shingles in _batch_sets(batch, size):
-                n, key, start = len(shingles), keys[i], None
-                sizes.append(n)
+                n, key, start = len(shingles), keys[i], shingles[:0]
+                known = key
                 if n and key is not None:
                     known = first.setdefault(_fingerprint(shingles), key)
                     if known == key:
                         order = np.lexsort((shingles, frequency.value[(shingles >> np.uint64(44)).astype(np.int64)]))
-                        start = shingles[order[: n - -(-percent * n // 100) + 1]].astype(np.int64)
-                    key = known
-                same.append(key)
-                starts.append(start)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(same, pa.int64()), pa.array(starts, pa.list_(pa.int64()))],
-                names=["node", "n", "same", "start"],
-            )
-
-    return saved(docs.mapInArrow(index, "node bigint, n bigint, same bigint, start array<bigint>"))
+                        start = shingles[order[: n - -(-percent * n // 100) + 1]]
+                for column, value in zip((nodes, sizes, same, starts), (key, n, known, start), strict=True):
+                    column.append(value)
+                if len(nodes) == 1000:
+                    yield postings()
+                    number += len(nodes)
+                    nodes, sizes, same, starts = [], [], [], []
+            if nodes:
+                yield postings()
+                number += len(nodes)
+
+    postings = docs.mapInArrow(index, "shingle bigint, node bigint, n bigint, same bigint, pos int")
+    members = F.count(F.when(F.col("pos") >= 0, 1)).over(Window.partitionBy("shingle"))
+    return stored(postings.withColumn("members", members).where("pos < 0 or members > 1").drop("members"), "shingle-lists")
 
 
-def _fetch_sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
-    """The whole sets of the given nodes; texts are read again but not shuffled."""
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.zeros(MARKS, bool)
-        for batch in batches:
-            bits[w.mix(batch.column(0).to_numpy().astype(np.uint64)) % MARKS] = True
-        yield pa.RecordBatch.from_pydict({"bits": [np.packbits(bits).tobytes()]})
-
-    marks = docs.sparkSession.sparkContext.broadcast(
-        combined(nodes.mapInArrow(mark, "bits binary"), MARKS // 8, np.uint8, np.bitwise_or)
+def _links(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose sets are similar enough; every ``a`` is sent to its ``b``."""
+    stars = pairs.groupBy("b").agg(F.ceil(F.count("*") / STAR).alias("parts"))
+    rays = pairs.join(stars, "b").select(
+        F.col("a").alias("node"), F.col("b").alias("centre"), F.pmod(F.xxhash64("a"), "parts").alias("part"), F.lit(False).alias("hub")
     )
+    hubs = stars.select(
+        F.col("b").alias("node"), F.col("b").alias("centre"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"),
+        F.lit(True).alias("hub"),
+    )
+    routed = docs.join(rays.union(hubs), "node").select("node", "text", "centre", "part", "hub")
+    routed = routed.repartition("centre", "part").sortWithinPartitions("centre", "part", F.desc("hub"))
 
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.filter(batch.column(0).is_valid())
-            at = w.mix(batch.column(0).to_numpy().astype(np.uint64)) % MARKS
-            wanted = batch.filter(pa.array(marks.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1 == 1))
-            for texts in w.runs(wanted.column(1)):
-                part = wanted.column(0).slice(texts.first, len(texts))
-                sets = [s.astype(np.int64) for s in _sets(texts, size)]
-                yield pa.RecordBatch.from_arrays([part, pa.array(sets, pa.list_(pa.int64()))], names=["node", "shingles"])
-
-    found = docs.mapInArrow(fetch, "node bigint, shingles array<bigint>")
-    return saved(found.join(nodes, "node", "left_semi").dropDuplicates(["node"]))
+    def similar(left: np.ndarray, right: np.ndarray) -> bool:
+        both = len(np.intersect1d(left, right, assume_unique=True))
+        return 100 * both >= percent * (len(left) + len(right) - both)
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        star, centre = None, {}
+        for batch in batches:
+            nodes, centres, parts, hub = (batch[c].to_pylist() for c in ("node", "centre", "part", "hub"))
+            found = []
+            for i, shingles in _batch_sets(batch, size):
+                if star != (centres[i], parts[i]):
+                    star, centre = (centres[i], parts[i]), {}
+                if hub[i]:
+                    centre[_fingerprint(shingles)] = shingles.copy()
+                elif any(similar(shingles, other) for other in centre.values()):
+                    found.append((nodes[i], centres[i]))
+            yield pa.RecordBatch.from_arrays([pa.array([pair[k] for pair in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
-def _links(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets are similar enough; only their sets are fetched."""
-    pairs = saved(pairs)
-    if pairs.isEmpty():
-        return pairs
-    sets = _fetch_sets(docs, pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), size)
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-    both = F.size(F.array_intersect("left", "right"))
-    union = F.size("left") + F.size("right") - both
-    return pairs.join(left, "a").join(right, "b").where(100 * both >= percent * union).select("a", "b")
+    return saved(routed.mapInArrow(compare, "a bigint, b bigint").distinct())
 
 
 def _pairs_left(lists: DataFrame, percent: int) -> DataFrame:
@@ -157,16 +182,31 @@ def _pairs_left(lists: DataFrame, percent: int) -> DataFrame:
     The smallest shingle that two sets share, in the common order, has only
     smaller ones of one set before it, so the overlap is at most what follows
     it in either set.  Later shared shingles may fail the test; the first passes
-    for every similar pair.  The smaller set's position must be an early one.
+    for every similar pair.  Blocks of a list are tested by their most favourable member,
+    and only members of blocks that pass are paired.
     """
-    small, large = lists.alias("small"), lists.alias("large")
-    rest = F.least(F.col("small.n") - F.col("small.pos"), F.col("large.n") - F.col("large.pos"))
+
+    def room(small: str, large: str) -> Column:
+        rest = F.least(F.col(f"{small}.rest"), F.col(f"{large}.rest"))
+        return (100 + percent) * rest >= percent * (F.col(f"{small}.n") + F.col(f"{large}.n"))
+
+    band = F.floor(F.log(F.col("n").cast("double")) / float(np.log(100 / percent))).alias("band")
+    rows = lists.select("shingle", "node", "n", "component", (F.col("n") - F.col("pos")).alias("rest"), F.struct(band, F.floor(F.col("pos") / BLOCK)).alias("block"))
+    blocks = rows.groupBy("shingle", "block").agg(
+        F.min("n").alias("n"), F.max("rest").alias("rest"), F.min("component").alias("first"), F.max("component").alias("last")
+    )
+    # Similar sets are in the same band or in neighbouring ones.
+    near = (F.col("y.block.band") - F.col("x.block.band")).isin(0, 1)
+    several = (F.col("x.first") != F.col("y.last")) | (F.col("x.last") != F.col("y.first"))
+    open_blocks = blocks.alias("x").join(blocks.alias("y"), "shingle").where(near & several & room("x", "y")).select(
+        "shingle", F.col("x.block").alias("block"), F.col("y.block").alias("other")
+    )
+    small = rows.join(open_blocks, ["shingle", "block"]).alias("small")
+    large = rows.withColumnRenamed("block", "other").alias("large")
     return (
-        small.where((100 + percent) * (F.col("n") - F.col("pos")) >= 2 * percent * F.col("n"))
-        .join(large, "shingle")
+        small.join(large, ["shingle", "other"])
         .where(F.struct("small.n", "small.node") < F.struct("large.n", "large.node"))
-        .where(F.col("small.component") != F.col("large.component"))
-        .where((100 + percent) * rest >= percent * (F.col("small.n") + F.col("large.n")))
+        .where(F.col("small.component") != F.col("large.component")).where(room("small", "large"))
         .select(F.col("small.node").alias("a"), F.col("large.node").alias("b")).distinct()
     )
 
@@ -176,10 +216,8 @@ def near_copy_groups(
 ) -> DataFrame:
     """Per row of ``docs``: ``key``, ``n_shingles`` and ``component_id``, its group's smallest key."""
     docs = docs.select(F.col(key).cast("bigint").alias("node"), F.col(text).alias("text"))
-    rows = _prefixes(docs, size, percent)
-    entries = rows.select("node", "n", F.posexplode("start").alias("pos", "shingle"))
-    shared = entries.groupBy("shingle").count().where("count > 1").select("shingle")
-    lists = saved(entries.join(shared, "shingle", "left_semi"))
+    found = _index(docs, size, percent)
+    rows, lists = found.where("pos < 0").select("node", "n", "same"), found.where("pos >= 0").drop("same")
     # A set most of whose first shingles others share is the likeliest to be similar to many.
     lists = saved(lists.join(lists.groupBy("node").agg((F.count("*") / F.first("n")).alias("shares")), "node"))
     same = rows.where("same <> node").select(F.col("node").alias("a"), F.col("same").alias("b"))
@@ -192,14 +230,14 @@ def near_copy_groups(
     near = 100 * F.least("n", "head.n") >= percent * F.greatest("n", "head.n")
     pairs = banded.join(heads, ["shingle", "band"]).where(near & (F.col("node") != F.col("head.node")))
     pairs = pairs.select(F.col("node").alias("a"), F.col("head.node").alias("b")).distinct()
-    links = saved(same.union(_links(pairs, docs, size, percent)))
+    links = same.union(_links(saved(pairs), docs, size, percent))
     components = saved(connected_components(links))
 
     # What is left are pairs in one list but not yet in one group.
     grouped = lists.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = grouped.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     grouped = saved(grouped.join(mixed.select("shingle"), "shingle", "left_semi"))
-    more = saved(_links(_pairs_left(grouped, percent), docs, size, percent))
+    more = _links(saved(_pairs_left(grouped, percent)), docs, size, percent)
     components = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
     return rows.join(components, "node", "left").select(
         F.col("node").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "node").alias("component_id")

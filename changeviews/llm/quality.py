@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from changeviews.llm import words as w
 
+#: Bytes of text counted at once.
+RUN_BYTES = 1 << 20
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 #: Bins of the anomaly score, which lies between 0 and 1, for calibration.
@@ -63,7 +65,7 @@ def rule_statistics(text: Column) -> Column:
 
     @F.arrow_udf("struct<" + ",".join(f"{name}:bigint" for name in COUNTS) + ">")
     def statistics(column: pa.Array) -> pa.Array:
-        parts = [_counts(texts) for texts in w.runs(column)]
+        parts = [_counts(texts) for texts in w.runs(column, RUN_BYTES)]
         return pa.StructArray.from_arrays(
             [pa.array(np.concatenate([p[k] for p in parts] or [np.zeros(0)]).astype(np.int64)) for k in range(len(COUNTS))],
             names=list(COUNTS),

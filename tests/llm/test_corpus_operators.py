@@ -125,7 +125,9 @@ def test_pipeline_keeps_one_clean_copy_of_each_document(spark, tmp_path):
     item = " ".join(word() for _ in range(20))
     rows = [(k, t, "en", "s", 1) for k, t in enumerate(texts)]
     rows += [(100, texts[0], "en", "s", 1), (101, texts[1] + " " + item, None, "s", 1), (102, "short", "en", None, None), (103, None, None, None, None)]
-    spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, shard int").write.parquet(str(tmp_path / "documents.parquet"))
+    own = {"s": "mine", "m": "yours", "mix": "theirs", "doc": "ours", "row_number": "last"}  # named like what stages compute
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, shard int")
+    docs.withColumns({c: F.lit(v) for c, v in own.items()}).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(1, item)], "item_id int, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     spark.createDataFrame([(k, 1) for k in range(30)], "doc_id bigint, quality int").write.parquet(str(tmp_path / "labels.parquet"))
     docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
@@ -134,6 +136,7 @@ def test_pipeline_keeps_one_clean_copy_of_each_document(spark, tmp_path):
     assert {r["doc_id"] for r in docs.collect()} == set(range(60))
     placed = corpus_pipeline.run(spark, str(tmp_path))
     assert {"shard", "slot"} <= set(placed.columns) and placed.count() <= 60
+    assert [r.asDict() for r in placed.select(*own).distinct().collect()] == [own]
 
 
 def test_copies_are_dropped_by_row_whatever_their_ids(spark, tmp_path):

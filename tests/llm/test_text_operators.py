@@ -54,7 +54,9 @@ def _groups(docs, size=4, percent=85):
     return {key: (len(sets[key]), label[key]) for key in sets}
 
 
-def test_near_copies_equal_all_pairs(spark):
+@pytest.mark.parametrize("star", [2, near_copies.STAR])
+def test_near_copies_equal_all_pairs(spark, monkeypatch, star):
+    monkeypatch.setattr(near_copies, "STAR", star)
     rng = random.Random(1)
     docs = [(1, None), (2, ""), (3, "one two"), (4, "ONE two"), (5, "one two three")]
     for base in range(6):
