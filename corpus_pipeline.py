@@ -8,20 +8,24 @@ most the stage at work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeviews.llm import contamination, mixing, near_copies, quality, sharding
-from changeviews.llm.state import saved
-from changeviews.session import fresh_dir
+from changeviews.session import fresh_dir, stored
 from changeviews.sources.tables import read_table
 
 
+def _row(docs: DataFrame) -> Column:
+    """The whole row as one column, apart from whatever a stage computes beside it."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    checked = docs.withColumn("s", quality.rule_statistics(F.col("text")))
-    judge = quality.fit_judge(saved(checked.select("doc_id", "s")), read_table(spark, tables_dir, "labels"))
-    return checked.where(judge.keeps(F.col("s"))).select(*docs.columns)
+    checked = stored(docs.select(_row(docs), quality.rule_statistics(F.col("text")).alias("s")), "checked")
+    judge = quality.fit_judge(checked.select("doc.doc_id", "s"), read_table(spark, tables_dir, "labels"))
+    return checked.where(judge.keeps(F.col("s"))).select("doc.*")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -30,9 +34,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     Ids may be null, repeated, or shared by different texts, so rows are told apart by
     numbers of their own, written down before anything refers to them.
     """
-    path = fresh_dir(spark, "numbered")
-    docs.select(F.monotonically_increasing_id().alias("row_number"), F.struct(*docs.columns).alias("doc")).write.parquet(path)
-    rows = spark.read.parquet(path)
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row_number"), _row(docs)), "numbered")
     groups = near_copies.near_copy_groups(rows.select("row_number", "doc.text"), key="row_number", size=5, percent=80)
     ids = rows.select("row_number", "doc.doc_id").join(groups, "row_number")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_number")).alias("first")
@@ -43,12 +45,12 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 def drop_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents of which benchmark items make up five percent or more."""
     found = contamination.item_matches(F.col("text"), read_table(spark, tables_dir, "benchmark"))
-    return docs.withColumn("m", found).where(~contamination.contaminated(F.col("m"))).select(*docs.columns)
+    return docs.select(_row(docs), found.alias("m")).where(~contamination.contaminated(F.col("m"))).select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Draw documents so that sources, languages and topics meet their target weights."""
-    return mixing.draw_mix(docs).where("mix.drawn").select(*docs.columns)
+    return mixing.draw_mix(docs.select("doc_id", "source", "lang", "text", _row(docs))).where("mix.drawn").select("doc.*")
 
 
 def into_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
