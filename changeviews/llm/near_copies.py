@@ -152,7 +152,8 @@ def _links(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFr
         F.col("b").alias("node"), F.col("b").alias("centre"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"),
         F.lit(True).alias("hub"),
     )
-    routed = docs.join(rays.union(hubs), "node").select("node", "text", "centre", "part", "hub")
+    # Written down, the routes have a known size: while they are small, Spark sends them to the texts.
+    routed = docs.join(stored(rays.union(hubs), "stars"), "node").select("node", "text", "centre", "part", "hub")
     routed = routed.repartition("centre", "part").sortWithinPartitions("centre", "part", F.desc("hub"))
 
     def similar(left: np.ndarray, right: np.ndarray) -> bool:
