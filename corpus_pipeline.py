@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeviews.llm import contamination, mixing, near_copies, quality, sharding
+from changeviews.llm.state import saved
 from changeviews.session import fresh_dir, stored
 from changeviews.sources.tables import read_table
 
@@ -23,8 +24,8 @@ def _row(docs: DataFrame) -> Column:
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    checked = stored(docs.select(_row(docs), quality.rule_statistics(F.col("text")).alias("s")), "checked")
-    judge = quality.fit_judge(checked.select("doc.doc_id", "s"), read_table(spark, tables_dir, "labels"))
+    checked = docs.select(_row(docs), quality.rule_statistics(F.col("text")).alias("s"))
+    judge = quality.fit_judge(saved(checked.select("doc.doc_id", "s")), read_table(spark, tables_dir, "labels"))
     return checked.where(judge.keeps(F.col("s"))).select("doc.*")
 
 
@@ -38,8 +39,10 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     groups = near_copies.near_copy_groups(rows.select("row_number", "doc.text"), key="row_number", size=5, percent=80)
     ids = rows.select("row_number", "doc.doc_id").join(groups, "row_number")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_number")).alias("first")
-    kept = ids.groupBy("component_id").agg(first).select("first.row_number")
-    return rows.join(kept, "row_number", "left_semi").select("doc.*")
+    kept = ids.groupBy("component_id").agg(first, F.count("*").alias("n")).where("n > 1")
+    # Only numbers are shuffled: the few rows to drop are known by size before they meet the documents.
+    copies = ids.join(kept, "component_id").where("row_number <> first.row_number").select("row_number")
+    return rows.join(stored(copies, "copies"), "row_number", "left_anti").select("doc.*")
 
 
 def drop_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
