@@ -96,7 +96,8 @@ def _index(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Lists of the documents (``node``) that share a first shingle, with the set size ``n`` and the shingle's ``pos``.
 
     A row with ``pos`` -1 describes each document: ``same`` is the first one with an equal set
-    in its task, and only that one enters the lists.
+    in its task, and only that one enters the lists.  ``heads`` are the documents that come first in the
+    list among those of about the same size.  All this takes one shuffle.
     """
     frequency = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, size))
 
@@ -139,7 +140,14 @@ def _index(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     postings = docs.mapInArrow(index, "shingle bigint, node bigint, n bigint, same bigint, pos int")
     members = F.count(F.when(F.col("pos") >= 0, 1)).over(Window.partitionBy("shingle"))
-    return stored(postings.withColumn("members", members).where("pos < 0 or members > 1").drop("members"), "shingle-lists")
+    found = postings.withColumn("members", members).where("pos < 0 or members > 1").drop("members")
+    # Sizes fall into bands twice, with shifted borders, so that no border parts a group.
+    band = F.log(F.greatest("n", F.lit(1)).cast("double")) / float(np.log(100 / percent))
+    own = F.struct("node", "n")
+    heads = [F.min(F.when(F.col("pos") >= 0, own)).over(Window.partitionBy("shingle", F.floor(band + shift))) for shift in (0.0, 0.5)]
+    near = lambda head: (head["node"] != F.col("node")) & (100 * F.least("n", head["n"]) >= percent * F.greatest("n", head["n"]))
+    found = found.withColumn("heads", F.filter(F.array(*heads), near)["node"])
+    return stored(found, "shingle-lists")
 
 
 def _links(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -218,26 +226,18 @@ def near_copy_groups(
     """Per row of ``docs``: ``key``, ``n_shingles`` and ``component_id``, its group's smallest key."""
     docs = docs.select(F.col(key).cast("bigint").alias("node"), F.col(text).alias("text"))
     found = _index(docs, size, percent)
-    rows, lists = found.where("pos < 0").select("node", "n", "same"), found.where("pos >= 0").drop("same")
-    # A set most of whose first shingles others share is the likeliest to be similar to many.
-    lists = saved(lists.join(lists.groupBy("node").agg((F.count("*") / F.first("n")).alias("shares")), "node"))
+    rows, lists = found.where("pos < 0").select("node", "n", "same"), found.where("pos >= 0").select("shingle", "node", "n", "pos")
     same = rows.where("same <> node").select(F.col("node").alias("a"), F.col("same").alias("b"))
-
-    # Each list's members first meet its likeliest member of about their size.  Sizes fall
-    # into bands twice, with shifted borders, so that no border parts a group.
-    size_band = F.log(F.col("n").cast("double")) / float(np.log(100 / percent))
-    banded = lists.withColumn("band", F.explode(F.array(F.floor(size_band), F.floor(size_band + 0.5) + 0.5)))
-    heads = banded.groupBy("shingle", "band").agg(F.max_by(F.struct("node", "n"), F.struct("shares", "node")).alias("head"))
-    near = 100 * F.least("n", "head.n") >= percent * F.greatest("n", "head.n")
-    pairs = banded.join(heads, ["shingle", "band"]).where(near & (F.col("node") != F.col("head.node")))
-    pairs = pairs.select(F.col("node").alias("a"), F.col("head.node").alias("b")).distinct()
+    # Each list's members first meet only its heads.
+    pairs = found.where("pos >= 0").select(F.col("node").alias("a"), F.explode("heads").alias("b")).distinct()
     links = same.union(_links(saved(pairs), docs, size, percent))
     components = saved(connected_components(links))
 
     # What is left are pairs in one list but not yet in one group.
     grouped = lists.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = grouped.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    grouped = saved(grouped.join(mixed.select("shingle"), "shingle", "left_semi"))
+    lists = Window.partitionBy("shingle")
+    several = F.min("component").over(lists) < F.max("component").over(lists)
+    grouped = stored(grouped.withColumn("several", several).where("several").drop("several"), "open-lists")
     more = _links(saved(_pairs_left(grouped, percent)), docs, size, percent)
     components = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
     return rows.join(components, "node", "left").select(

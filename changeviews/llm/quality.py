@@ -178,6 +178,30 @@ class Judge:
         return ~base_failed(s) & (self.score(s) < self.threshold)
 
 
+    def keeps_texts(self, text: Column) -> Column:
+        """``keeps`` of the texts' own statistics, in one pass over them."""
+        judge = self
+
+        @F.arrow_udf("boolean")
+        def kept(column: pa.Array) -> pa.Array:
+            out = [np.zeros(0, bool)]
+            for texts in w.runs(column, RUN_BYTES):
+                s = dict(zip(COUNTS, (np.asarray(x, float) for x in _counts(texts)), strict=True))
+                words = np.maximum(s["n_words"], 1)
+                rates = np.column_stack(
+                    [
+                        np.minimum(s["word_chars"] / words / 10, 1), np.minimum(3 * s["n_symbols"] / words, 1),
+                        s["n_dup_lines"] / np.maximum(s["n_lines"], 1),
+                    ]
+                )
+                score = judge.forest.score(rates) if judge.forest else np.zeros(len(rates))
+                failed = (s["n_words"] < 50) | (100 * s["n_repeat_words"] > 50 * s["n_words"])
+                out.append(~failed & (score < judge.threshold))
+            return pa.array(np.concatenate(out))
+
+        return kept(text)
+
+
 def _matrix(rates: pa.Array | pa.ChunkedArray) -> np.ndarray:
     if isinstance(rates, pa.ChunkedArray):
         rates = rates.combine_chunks()

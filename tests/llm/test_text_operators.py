@@ -108,6 +108,8 @@ def test_unusual_documents_are_rejected_and_good_ones_kept(spark):
     judge = quality.fit_judge(docs, labels)
     kept = {r[0] for r in docs.where(judge.keeps(F.col("s"))).collect()}
     assert kept == {k for k, _ in good}
+    in_one_step = table(spark, good + bad + [(900, None), (901, "")]).where(judge.keeps_texts(F.col("text")))
+    assert {r[0] for r in in_one_step.collect()} == kept
     unlabelled = quality.fit_judge(docs, labels.limit(0))
     assert docs.where(unlabelled.keeps(F.col("s"))).count() == 140
 
