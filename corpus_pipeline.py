@@ -24,9 +24,9 @@ def _row(docs: DataFrame) -> Column:
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    checked = docs.select(_row(docs), quality.rule_statistics(F.col("text")).alias("s"))
-    judge = quality.fit_judge(saved(checked.select("doc.doc_id", "s")), read_table(spark, tables_dir, "labels"))
-    return checked.where(judge.keeps(F.col("s"))).select("doc.*")
+    statistics = saved(docs.select("doc_id", quality.rule_statistics(F.col("text")).alias("s")))
+    judge = quality.fit_judge(statistics, read_table(spark, tables_dir, "labels"))
+    return docs.where(judge.keeps_texts(F.col("text")))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
