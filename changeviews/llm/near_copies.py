@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from changeviews.llm import words as w
 from changeviews.llm.components import connected_components
-from changeviews.llm.state import combined, saved
+from changeviews.llm.state import combined, perhaps_in, saved
 from changeviews.session import stored
 
 SHINGLE_WORDS = 4
@@ -160,8 +160,9 @@ def _links(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFr
         F.col("b").alias("node"), F.col("b").alias("centre"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"),
         F.lit(True).alias("hub"),
     )
-    # Written down, the routes have a known size: while they are small, Spark sends them to the texts.
-    routed = docs.join(stored(rays.union(hubs), "stars"), "node").select("node", "text", "centre", "part", "hub")
+    routes = stored(rays.union(hubs), "stars")
+    wanted = perhaps_in(routes.select("node"))
+    routed = docs.where(wanted(F.col("node"))).join(routes, "node").select("node", "text", "centre", "part", "hub")
     routed = routed.repartition("centre", "part").sortWithinPartitions("centre", "part", F.desc("hub"))
 
     def similar(left: np.ndarray, right: np.ndarray) -> bool:
@@ -228,8 +229,10 @@ def near_copy_groups(
     found = _index(docs, size, percent)
     rows, lists = found.where("pos < 0").select("node", "n", "same"), found.where("pos >= 0").select("shingle", "node", "n", "pos")
     same = rows.where("same <> node").select(F.col("node").alias("a"), F.col("same").alias("b"))
-    # Each list's members first meet only its heads.
-    pairs = found.where("pos >= 0").select(F.col("node").alias("a"), F.explode("heads").alias("b")).distinct()
+    # Each document first meets two heads only: that of most of its lists, and the first of all.
+    pairs = found.where("pos >= 0").select(F.col("node").alias("a"), F.explode("heads").alias("b")).groupBy("a", "b").count()
+    two = F.array_distinct(F.array(F.max_by("b", F.struct("count", "b")), F.min("b")))
+    pairs = pairs.groupBy("a").agg(two.alias("b")).select("a", F.explode("b").alias("b"))
     links = same.union(_links(saved(pairs), docs, size, percent))
     components = saved(connected_components(links))
 
