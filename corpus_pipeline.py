@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeviews.llm import contamination, mixing, near_copies, quality, sharding
-from changeviews.llm.state import saved
+from changeviews.llm.state import perhaps_in, saved
 from changeviews.session import fresh_dir, stored
 from changeviews.sources.tables import read_table
 
@@ -40,9 +40,11 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     ids = rows.select("row_number", "doc.doc_id").join(groups, "row_number")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_number")).alias("first")
     kept = ids.groupBy("component_id").agg(first, F.count("*").alias("n")).where("n > 1")
-    # Only numbers are shuffled: the few rows to drop are known by size before they meet the documents.
-    copies = ids.join(kept, "component_id").where("row_number <> first.row_number").select("row_number")
-    return rows.join(stored(copies, "copies"), "row_number", "left_anti").select("doc.*")
+    copies = stored(ids.join(kept, "component_id").where("row_number <> first.row_number").select("row_number"), "copies")
+    # Most documents are surely no copies to drop, and stay where they are.
+    doubtful = perhaps_in(copies)(F.col("row_number"))
+    others = rows.where(doubtful).join(copies, "row_number", "left_anti")
+    return rows.where(~doubtful).unionByName(others.select(*rows.columns)).select("doc.*")
 
 
 def drop_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
