@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 from changeviews.llm import words as w
 
 WINDOW_WORDS = 13
+#: Bytes of text handled at once.
+RUN_BYTES = 1 << 20
 #: Words of test items in one automaton.
 BLOCK_WORDS = 500_000
 
@@ -181,7 +183,7 @@ def item_matches(
     @F.arrow_udf(kind)
     def matches(column: pa.Array) -> pa.Array:
         counts, hit, found, spans = [], [], [], []
-        for texts in w.runs(column):
+        for texts in w.runs(column, RUN_BYTES):
             words = w.split(texts, w.ALPHANUMERIC)
             flags = np.zeros(len(words.hashes) + 1, bool)
             names: list[set] = [set() for _ in range(len(texts))]

@@ -27,6 +27,8 @@ from changeviews.llm import words as w
 from changeviews.llm.state import combined, saved
 
 TOPICS = 16
+#: Bytes of text handled at once.
+RUN_BYTES = 1 << 20
 TOPIC_SHARE = 0.05
 _WORDS = 1 << 20
 
@@ -38,7 +40,7 @@ def _topic_words(docs: DataFrame, text: str) -> np.ndarray:
         found = np.zeros(_WORDS + 1, np.int64)
         for batch in batches:
             found[-1] += len(batch)
-            for texts in w.runs(batch.column(0)):
+            for texts in w.runs(batch.column(0), RUN_BYTES):
                 words = w.split(texts, w.ALPHANUMERIC)
                 pairs = w.distinct(words.owner * _WORDS + (words.hashes >> np.uint64(44)).astype(np.int64))
                 found[:-1] += np.bincount(pairs % _WORDS, minlength=_WORDS)
@@ -58,7 +60,7 @@ def tokens_and_topic(docs: DataFrame, text: str = "text") -> Column:
     @F.arrow_udf("struct<tokens:bigint,topic:int>")
     def read(column: pa.Array) -> pa.Array:
         tokens, topics = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for texts in w.runs(column):
+        for texts in w.runs(column, RUN_BYTES):
             words = w.split(texts, w.ALPHANUMERIC)
             topic = number[(words.hashes >> np.uint64(44)).astype(np.int64)]
             at = topic >= 0
