@@ -55,7 +55,8 @@ def drop_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Draw documents so that sources, languages and topics meet their target weights."""
-    return mixing.draw_mix(docs.select("doc_id", "source", "lang", "text", _row(docs))).where("mix.drawn").select("doc.*")
+    mixed = mixing.draw_mix(docs.select(_row(docs)), "doc.doc_id", "doc.text", "doc.source", "doc.lang")
+    return mixed.where("mix.drawn").select("doc.*")
 
 
 def into_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
