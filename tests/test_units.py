@@ -49,10 +49,11 @@ def test_decoder_statuses(spark):
     got = _decode(spark, values, required=("groupId",), zero_fields={"quantity"})
     statuses = [s for s, _, _ in got]
     assert statuses == [
-        "ok", "ok", "rejected", "rejected", "rejected", "rejected", "rejected", "rejected", "rejected",
+        "ok", "ok", "rejected", "rejected", "rejected", "rejected", "ok", "rejected", "rejected",
         "rejected", "tombstone", "tombstone", "tombstone", "tombstone", "rejected", "ok", "ok", "rejected",
     ]
     assert got[1][2]["quantity"] == 7
+    assert got[6][2]["quantity"] == 2  # given twice
     assert got[15][2]["quantity"] == 0
     assert got[16][2]["packageId"] == "12"
     for status, reason, _ in got:
