@@ -609,6 +609,7 @@ def incremental_refresh(spark: SparkSession, tables_dir: str, cutoff: str = DEFA
 
     pipeline = DocumentPipeline(spark, fresh_dir(spark, "incremental_refresh"))
     pipeline.process(records(before=True), 0)
+    pipeline.snapshot(0)
     pipeline.process(records(before=False), 1)
     return pipeline.changes(1)
 

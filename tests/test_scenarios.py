@@ -9,7 +9,7 @@ import pytest
 from logs import Log, package, quantity, stock, variant, shop
 
 from changeviews.plans import catalog, legacy
-from changeviews.streaming.documents import DocumentPipeline, as_records
+from changeviews.streaming.documents import DocumentPipeline, as_records, bucket_of
 
 
 def documents(spark, variants, packages, quantities, **kw):
@@ -192,3 +192,26 @@ def test_incremental_batches_equal_batch_rebuild(spark, tmp_path):
         assert logged[0] == logged[1], batch_id
     assert (1, "v1", "") in logged[-1]
     assert (3, "v2", "") in logged[-1]
+
+
+def test_refresh_reads_only_the_buckets_it_touches(spark, tmp_path):
+    """Damaged state of untouched packages goes unnoticed, so it was not read."""
+    logs = variants, packages, quantities = shop()
+    pipe = DocumentPipeline(spark, str(tmp_path), buckets=4096)  # every key of the shop has a bucket of its own
+    pipe.process(_batch(spark, *logs, (0, 0, 0)), 0)
+    pipe.snapshot(0)
+    others = {"state/packages": "p4", "state/quantities": "p4", "state/variants": "v4", "members": "v4", "store": "v4"}
+    for table, key in others.items():
+        bucket = spark.createDataFrame([(key,)], "key string").select(bucket_of("key", 4096)).first()[0]
+        files = list(tmp_path.glob(f"snapshots/s=0-*/{table}/bucket={bucket}/*.parquet"))
+        assert files, table
+        for file in files:
+            file.write_bytes(b"damaged on purpose")
+            file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+    start = _sizes(*logs)
+    quantities.add("p3", quantity("p3", "west", 99))
+    packages.add("p1", package(1, ["v5"], "single"))  # v3 stays listed by p5
+    pipe.process(_batch(spark, *logs, start), 1)
+    expected = documents(spark, *logs)
+    changed = {r["key"]: brute.to_plain(r) for r in pipe.changes(1).drop("op").collect()}
+    assert changed == {k: expected[k] for k in ("v1", "v2", "v3", "v5")}
