@@ -621,8 +621,7 @@ def quantity_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     from changeviews.streaming import facts
 
     raw = spark.readStream.schema(schemas.KEYED_LOG).parquet(stream_path(tables_dir, "quantity_records"))
-    path = facts.run_to_parquet(facts.quantity_facts(raw), fresh_dir(spark, "quantity_stream"))
-    return facts.read_sink(spark, path).select("partition", "offset", "ts", "key", "packageId", "groupId", "quantity")
+    return facts.run_quantity_facts(raw, fresh_dir(spark, "quantity_stream")).facts().select("partition", "offset", "ts", "key", "packageId", "groupId", "quantity")
 
 
 # ------------------------------------------------------------ original output

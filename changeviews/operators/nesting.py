@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 def nest_sorted(
     children: DataFrame,
-    parent: str,
+    parent: str | Sequence[str],
     sort_by: Sequence[str],
     element: Column,
     alias: str,
@@ -25,9 +25,10 @@ def nest_sorted(
     ``element`` is the struct to keep for each child.  Sorting happens on the
     small ``(sort keys, element)`` structs inside one aggregation.
     """
+    parents = [parent] if isinstance(parent, str) else list(parent)
     ordered = F.struct(*[F.col(c).alias(f"_s{i}") for i, c in enumerate(sort_by)], element.alias("_e"))
-    nested = children.groupBy(parent).agg(F.sort_array(F.collect_list(ordered)).alias("_items"))
-    return nested.select(parent, F.transform("_items", lambda x: x.getField("_e")).alias(alias))
+    nested = children.groupBy(*parents).agg(F.sort_array(F.collect_list(ordered)).alias("_items"))
+    return nested.select(*parents, F.transform("_items", lambda x: x.getField("_e")).alias(alias))
 
 
 def empty_if_null(c: Column) -> Column:

@@ -22,6 +22,8 @@ from pyspark.sql.window import Window
 from changeviews import schemas
 from changeviews.functions.json_decode import OK, REJECTED
 from changeviews.operators.changelog import latest_by_key
+from changeviews.operators.nesting import nest_sorted
+from changeviews.operators.timelines import last_before
 from changeviews.plans import catalog
 
 
@@ -65,20 +67,11 @@ def accumulated_membership(decoded_packages: DataFrame, facts: DataFrame) -> Dat
     ).withColumnRenamed(
         "quantities", "_current"
     )
-    frozen_ends = last.where(F.col("end_ts").isNotNull()).select("package_key", "end_ts").distinct()
-    before_end = facts.select(
-        F.col("key").alias("package_key"), "groupId", "packageId", "quantity", "partition", "offset", F.col("ts").alias("_qts")
-    ).join(frozen_ends, "package_key").where(F.col("_qts") < F.col("end_ts"))
-    frozen = latest_by_key(before_end.drop("_qts"), ["package_key", "end_ts", "groupId"])
-    frozen_lists = (
-        frozen.groupBy("package_key", "end_ts")
-        .agg(F.sort_array(F.collect_list(F.struct("groupId", "packageId", "quantity"))).alias("_q"))
-        .select(
-            "package_key",
-            "end_ts",
-            F.transform("_q", lambda q: F.struct(q.getField("packageId").alias("packageId"), q.getField("groupId").alias("groupId"), q.getField("quantity").alias("quantity"))).alias("_frozen"),
-        )
-    )
+    ends = last.where(F.col("end_ts").isNotNull()).select("package_key", F.col("end_ts").alias("ts"))
+    frozen = last_before(ends, facts.withColumnRenamed("key", "package_key"), ["package_key"], ["groupId"])
+    frozen_lists = nest_sorted(
+        frozen, ["package_key", "ts"], ["groupId"], F.struct("packageId", "groupId", "quantity"), "_frozen"
+    ).withColumnRenamed("ts", "end_ts")
     joined = last.join(current_lists, "package_key", "left").join(frozen_lists, ["package_key", "end_ts"], "left")
     quantities = F.when(F.col("end_ts").isNull(), F.col("_current")).otherwise(F.col("_frozen"))
     return joined.select(
