@@ -80,36 +80,61 @@ def _as_list(v: str) -> str:
     return f"try_variant_get({v}, '$', 'array<variant>')"
 
 
-def json_problem_sql(v: str, dtype: DataType, path: str, depth: int = 0) -> str:
+def _names(dtype: StructType) -> str:
+    return "array(" + ", ".join(_sql_text(f.name) for f in dtype.fields) + ")"
+
+
+def unknown_fields_sql(v: str, dtype: DataType, depth: int = 0) -> str:
+    """SQL expression: names of the fields of the variant ``v`` that ``dtype`` lacks, at any depth, or NULL.
+
+    A field that is named counts with all it holds: names inside it are not listed.
+    """
+    none = "CAST(array() AS ARRAY<STRING>)"
+    if isinstance(dtype, StructType):
+        m = f"um{depth}"
+        parts = [f"array_except(map_keys({m}), {_names(dtype)})"]
+        for i, f in enumerate(dtype.fields):
+            if isinstance(f.dataType, (StructType, ArrayType)):
+                x = f"ux{depth}_{i}"
+                parts.append(_bind(f"try_element_at({m}, {_sql_text(f.name)})", x, unknown_fields_sql(x, f.dataType, depth + 1)))
+        return _bind(_as_map(v), m, f"CASE WHEN {m} IS NULL THEN {none} ELSE concat({', '.join(parts)}) END")
+    if isinstance(dtype, ArrayType):
+        e = f"ue{depth}"
+        return f"coalesce(flatten(transform({_as_list(v)}, {e} -> {unknown_fields_sql(e, dtype.elementType, depth + 1)})), {none})"
+    return none
+
+
+def json_problem_sql(v: str, dtype: DataType, path: str, depth: int = 0, ignore_unknown: bool = False) -> str:
     """SQL expression: why the variant ``v`` does not fit ``dtype``, or NULL when it fits.
 
     ``v`` should be cheap to repeat (a column or lambda variable): every
     intermediate value -- an object's field map, a field's value, a kind --
-    is bound once to a lambda variable instead of being recomputed.
+    is bound once to a lambda variable instead of being recomputed.  Fields that
+    ``dtype`` lacks are a problem unless ``ignore_unknown``.
     """
     absent = _absent(v)
     if isinstance(dtype, StructType):
         m, u = f"m{depth}", f"u{depth}"
-        allowed = "array(" + ", ".join(_sql_text(f.name) for f in dtype.fields) + ")"
         children = ", ".join(
             _bind(
                 f"try_element_at({m}, {_sql_text(f.name)})",
                 f"x{depth}_{i}",
-                json_problem_sql(f"x{depth}_{i}", f.dataType, f"{path}.{f.name}", depth + 1),
+                json_problem_sql(f"x{depth}_{i}", f.dataType, f"{path}.{f.name}", depth + 1, ignore_unknown),
             )
             for i, f in enumerate(dtype.fields)
         )
-        checked = _bind(
-            f"array_except(map_keys({m}), {allowed})",
+        problem = f"coalesce({children}, CAST(NULL AS STRING))"
+        checked = problem if ignore_unknown else _bind(
+            f"array_except(map_keys({m}), {_names(dtype)})",
             u,
             f"CASE WHEN size({u}) > 0 THEN concat({_sql_text(path + ': unknown field ')}, array_join({u}, ','))"
-            f" ELSE coalesce({children}, CAST(NULL AS STRING)) END",
+            f" ELSE {problem} END",
         )
         body = f"CASE WHEN {m} IS NULL THEN {_sql_text(path + ': expected an object')} ELSE {checked} END"
         return f"CASE WHEN {absent} THEN NULL ELSE {_bind(_as_map(v), m, body)} END"
     if isinstance(dtype, ArrayType):
         a, e, p = f"a{depth}", f"e{depth}", f"p{depth}"
-        check = json_problem_sql(e, dtype.elementType, path + "[]", depth + 1)
+        check = json_problem_sql(e, dtype.elementType, path + "[]", depth + 1, ignore_unknown)
         body = (
             f"CASE WHEN {a} IS NULL THEN {_sql_text(path + ': expected a list')}"
             f" ELSE get(filter(transform({a}, {e} -> {check}), {p} -> {p} IS NOT NULL), 0) END"
@@ -170,7 +195,7 @@ _TOMBSTONE_SQL = r"(value IS NULL OR value RLIKE '^\\s*(null)?\\s*$')"
 _SINGLE_SQL = "coalesce(json_array_length(concat('[', value, ']')), 0) = 1"
 
 
-def reason_sql(schema: DataType, required: Sequence[str] = (), root: str = "value") -> str:
+def reason_sql(schema: DataType, required: Sequence[str] = (), root: str = "value", ignore_unknown: bool = False) -> str:
     """SQL expression over ``value`` and its parsed variant ``_v``: the rejection reason or NULL."""
     missing = "".join(
         f" WHEN {_absent(_field('_v', name))} THEN {_sql_text(f'{root}.{name}: required')}" for name in required
@@ -181,26 +206,28 @@ def reason_sql(schema: DataType, required: Sequence[str] = (), root: str = "valu
         f"CASE WHEN {_TOMBSTONE_SQL} THEN NULL"
         f" WHEN _v IS NULL OR NOT ({_SINGLE_SQL}) THEN {_sql_text(root + ': not valid JSON')}"
         f" WHEN is_variant_null(_v) THEN {_sql_text(root + ': not a JSON ' + kind)}"
-        f" ELSE coalesce({json_problem_sql('_v', schema, root)}, {required_check}) END"
+        f" ELSE coalesce({json_problem_sql('_v', schema, root, ignore_unknown=ignore_unknown)}, {required_check}) END"
     )
 
 
-def decoded_value_sql(schema: DataType, required: Sequence[str] = ()) -> str:
-    """SQL expression: ``struct<reason, record>`` of the ``value`` column.
+def decoded_value_sql(schema: DataType, required: Sequence[str] = (), ignore_unknown: bool = False) -> str:
+    """SQL expression: ``struct<reason, record>`` of the ``value`` column, and ``ignored`` if unknown fields are.
 
     The value is parsed once and bound to a lambda variable, so every check
     reads the same parsed value -- even where the optimizer copies the
     expression into a filter.
     """
-    inner = f"named_struct('reason', {reason_sql(schema, required)}, 'record', try_variant_get(_v, '$', '{schema.simpleString()}'))"
+    ignored = f", 'ignored', array_sort(array_distinct({unknown_fields_sql('_v', schema)}))" if ignore_unknown else ""
+    reason = reason_sql(schema, required, ignore_unknown=ignore_unknown)
+    inner = f"named_struct('reason', {reason}, 'record', try_variant_get(_v, '$', '{schema.simpleString()}'){ignored})"
     return f"transform(array(try_parse_json(value)), _v -> {inner})[0]"
 
 
-def _decode(df: DataFrame, schema: DataType, required, zero_fields, keep, record_name: str) -> DataFrame:
+def _decode(df: DataFrame, schema: DataType, required, zero_fields, keep, record_name: str, ignore_unknown: bool = False) -> DataFrame:
     keep = list(keep)
     # Otherwise the parser refuses objects with repeated field names.
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    stage = df.select(*keep, is_tombstone_text(F.col("value")).alias("_tombstone"), F.expr(decoded_value_sql(schema, required)).alias("_d"))
+    stage = df.select(*keep, is_tombstone_text(F.col("value")).alias("_tombstone"), F.expr(decoded_value_sql(schema, required, ignore_unknown)).alias("_d"))
     status = (
         F.when(F.col("_tombstone"), F.lit(TOMBSTONE))
         .when(F.col("_d.reason").isNotNull(), F.lit(REJECTED))
@@ -209,7 +236,10 @@ def _decode(df: DataFrame, schema: DataType, required, zero_fields, keep, record
     record = F.col("_d.record")
     if zero_fields:
         record = F.expr(zero_fill_sql("_d.record", schema, zero_fields))
-    return stage.select(*keep, status.alias("status"), F.col("_d.reason").alias("reason"), F.when(status == OK, record).alias(record_name))
+    ignored = [F.when(status == OK, F.col("_d.ignored")).alias("ignored")] if ignore_unknown else []
+    return stage.select(
+        *keep, status.alias("status"), F.col("_d.reason").alias("reason"), *ignored, F.when(status == OK, record).alias(record_name)
+    )
 
 
 def decode_records(
@@ -220,6 +250,7 @@ def decode_records(
     zero_fields: set[str] | None = None,
     keep: Sequence[str] = ("partition", "offset", "key"),
     rename: Mapping[str, str] | None = None,
+    ignore_unknown: bool = False,
 ) -> DataFrame:
     """Decode the ``value`` column of a keyed log.
 
@@ -227,11 +258,12 @@ def decode_records(
     rejected) and the schema's fields as top-level columns (null unless ok).
     ``required`` names top-level fields that must be present and non-null;
     ``zero_fields`` names numeric fields, at any depth, that read as 0 when
-    missing or null.
+    missing or null.  With ``ignore_unknown``, fields that the schema lacks don't
+    reject a record; ``ignored`` lists their names, each once and sorted.
     """
-    typed = _decode(df, schema, required, zero_fields, keep, "_record")
+    typed = _decode(df, schema, required, zero_fields, keep, "_record", ignore_unknown)
     fields = [F.col("_record").getField(f.name).alias((rename or {}).get(f.name, f.name)) for f in schema.fields]
-    return typed.select(*list(keep), "status", "reason", *fields)
+    return typed.select(*list(keep), "status", "reason", *(["ignored"] if ignore_unknown else []), *fields)
 
 
 def decode_list_records(

@@ -94,6 +94,22 @@ def rejected_records(spark: SparkSession, tables_dir: str, fail: bool = False) -
     return out
 
 
+def readmit_rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected records that are fine once fields new to the schemas are ignored, and whether they are current.
+
+    ``writers.readmit_rejected`` takes them into the stored documents and out of the quarantine.
+    """
+    parts = []
+    for name, decode in LOGS.items():
+        decoded = decode(distinct_records(read_table(spark, tables_dir, name)), ignore_unknown=True)
+        if name == "quantity_records":  # a tombstone replaces no quantity
+            found = catalog.readmitted(decoded, ["key", "groupId"], F.col("status") == OK)
+        else:
+            found = catalog.readmitted(decoded, ["key"], F.col("status") != REJECTED)
+        parts.append(found.select(F.lit(name).alias("log"), *found.columns))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def drop_null_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records that tables and aggregations use: null keys dropped, null quantity values dropped."""
     parts = []

@@ -34,6 +34,7 @@ from changeviews import schemas
 from changeviews.functions.json_decode import OK, REJECTED, decode_records
 from changeviews.operators.changelog import latest_by_key
 from changeviews.operators.nesting import nest_sorted
+from changeviews.session import stored
 
 RAW_COLUMNS = ("partition", "offset", "ts", "key")
 
@@ -42,22 +43,26 @@ def _keyed(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("key").isNotNull())
 
 
-def decode_variant_log(raw: DataFrame, keep=RAW_COLUMNS) -> DataFrame:
+def decode_variant_log(raw: DataFrame, keep=RAW_COLUMNS, ignore_unknown: bool = False) -> DataFrame:
     """Classify and type every record of the variant log (null keys dropped)."""
-    return decode_records(_keyed(raw), schemas.VARIANT, zero_fields={"position", "amount"}, keep=keep)
+    return decode_records(
+        _keyed(raw), schemas.VARIANT, zero_fields={"position", "amount"}, keep=keep, ignore_unknown=ignore_unknown
+    )
 
 
-def decode_package_log(raw: DataFrame, keep=RAW_COLUMNS) -> DataFrame:
+def decode_package_log(raw: DataFrame, keep=RAW_COLUMNS, ignore_unknown: bool = False) -> DataFrame:
     """Classify and type every record of the package log; a package needs an id."""
     return decode_records(
-        _keyed(raw), schemas.PACKAGE, required=("id",), zero_fields={"unitsPerPackage", "ratio"}, keep=keep
+        _keyed(raw), schemas.PACKAGE, required=("id",), zero_fields={"unitsPerPackage", "ratio"}, keep=keep,
+        ignore_unknown=ignore_unknown,
     )
 
 
-def decode_quantity_log(raw: DataFrame, keep=RAW_COLUMNS) -> DataFrame:
+def decode_quantity_log(raw: DataFrame, keep=RAW_COLUMNS, ignore_unknown: bool = False) -> DataFrame:
     """Classify and type every record of the quantity log; a quantity needs a group."""
     return decode_records(
-        _keyed(raw), schemas.QUANTITY, required=("groupId",), zero_fields={"quantity"}, keep=keep
+        _keyed(raw), schemas.QUANTITY, required=("groupId",), zero_fields={"quantity"}, keep=keep,
+        ignore_unknown=ignore_unknown,
     )
 
 
@@ -75,6 +80,20 @@ def fail_on_rejected(decoded: DataFrame, log: str) -> DataFrame:
     return decoded.withColumn("status", F.when(F.col("status") == REJECTED, F.raise_error(message)).otherwise(F.col("status")))
 
 
+def readmitted(decoded: DataFrame, keys: list[str], accept: Column) -> DataFrame:
+    """Records accepted only because unknown fields were ignored, and whether they are their key's ``current`` one.
+
+    ``decoded`` has distinct records, decoded with ``ignore_unknown``.  The narrow rows are written
+    down first, so that nothing is decoded twice.
+    """
+    rows = stored(decoded.select(*keys, "partition", "offset", "ignored", accept.alias("_accepted")), "readmitted").where("_accepted")
+    new = rows.where(F.size("ignored") > 0)
+    place = F.struct("offset", "partition")
+    last = rows.join(new.select(*keys), keys, "left_semi").groupBy(*keys).agg(F.max(place).alias("_last"))
+    state = F.when(place == F.col("_last"), "current").otherwise("superseded")
+    return new.join(last, keys).select("partition", "offset", "key", F.col("ignored").alias("fields"), state.alias("state"))
+
+
 def last_accepted(decoded: DataFrame) -> DataFrame:
     """Last accepted record of every key, tombstones included."""
     return latest_by_key(decoded.drop("reason"), ["key"], accept=F.col("status") != REJECTED)
@@ -225,12 +244,21 @@ class CatalogState:
     """
 
     def __init__(
-        self, variant_log: DataFrame, package_log: DataFrame, quantity_log: DataFrame, on_error: str = "skip"
+        self,
+        variant_log: DataFrame,
+        package_log: DataFrame,
+        quantity_log: DataFrame,
+        on_error: str = "skip",
+        ignore_unknown: bool = False,
     ):
-        """``on_error`` is ``skip`` (rejected records take no part) or ``fail`` (the job stops at one)."""
+        """``on_error`` is ``skip`` (rejected records take no part) or ``fail`` (the job stops at one).
+
+        With ``ignore_unknown``, fields that the schemas lack don't reject a record.
+        """
         if on_error not in ("skip", "fail"):
             raise ValueError("on_error must be 'skip' or 'fail'")
-        decoded = [decode_variant_log(variant_log), decode_package_log(package_log), decode_quantity_log(quantity_log)]
+        logs = {decode_variant_log: variant_log, decode_package_log: package_log, decode_quantity_log: quantity_log}
+        decoded = [decode(log, ignore_unknown=ignore_unknown) for decode, log in logs.items()]
         if on_error == "fail":
             decoded = [fail_on_rejected(d, name) for d, name in zip(decoded, ("variant", "package", "quantity"))]
         self.decoded_variants, self.decoded_packages, self.decoded_quantities = decoded

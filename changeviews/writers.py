@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from changeviews import jobs, schemas
 from changeviews.functions.json_decode import REJECTED
 from changeviews.functions.json_encode import encode_json
-from changeviews.operators.changes import UPSERT
+from changeviews.operators.changes import UPSERT, table_changes
 from changeviews.plans import catalog, cdc
+from changeviews.session import stored
 from changeviews.sources import errors, lines
 from changeviews.sources.endpoints import Endpoint
 from changeviews.sources.tables import read_table
@@ -96,6 +97,22 @@ def resend_failed(spark: SparkSession, tables_dir: str, sink: Endpoint, unnamed:
     ).mode("append").save()
 
 
+def readmit_rejected(spark: SparkSession, tables_dir: str, out_dir: str, changelog: Endpoint) -> None:
+    """Accept records with fields new to the schemas in what ``write_variant_documents`` wrote to ``out_dir``.
+
+    Publishes the documents that change, replaces the documents, and takes the readmitted records out of the
+    quarantine, in this order: a run that failed can be repeated, and one after it changes nothing.
+    """
+    logs = [read_table(spark, tables_dir, name) for name in jobs.LOGS]
+    documents = stored(catalog.CatalogState(*logs, ignore_unknown=True).documents(), "readmitted-documents")
+    publish_changes(table_changes(spark.read.parquet(f"{out_dir}/documents"), documents, "key"), changelog)
+    documents.write.mode("overwrite").parquet(f"{out_dir}/documents")
+    readmitted = jobs.readmit_rejected_records(spark, tables_dir)
+    left = spark.read.parquet(f"{out_dir}/quarantine").join(readmitted, ["log", "partition", "offset"], "left_anti")
+    # Written elsewhere first: a table can't be replaced by rows still being read from it.
+    stored(left, "quarantine").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+
+
 def write_change_routes(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Write every change event into one folder per table."""
     cdc.write_routes(read_table(spark, tables_dir, "db_changes"), f"{out_dir}/routes")
