@@ -3,10 +3,11 @@
 Words are ordered by frequency and split into 16 classes of about equal use, each of
 these into 16 again, and so on until a word has a place of its own.  A word's
 probability is the product of the choices on its path.  Each choice is a softmax over
-sums of weights that hashed features select: the class that is split, alone and with
-the one, two and three words before.  Frequent words have short paths, so the cost of
-a token follows the logarithm of the vocabulary.  Both the classes and the rows of
-weights grow with it.
+the logarithms of the parts' counted shares and of weights that hashed features select:
+the class that is split, with the one, two and three words before.  So an untrained model
+gives every word its counted frequency, and training adds what the words before tell.
+Frequent words have short paths, so the cost of a token follows the logarithm of the
+vocabulary.  Both the classes and the rows of weights grow with it.
 
 Words too many to broadcast find their class by their hash.  The few that meet in one
 share its probability by their smoothed counts, which are joined.
@@ -101,12 +102,14 @@ class Vocabulary:
     def _lay_paths(self) -> None:
         """A word's path is the digits, to the base of ``WIDTH``, of the share of tokens before it."""
         self.levels = 2
-        while WIDTH**self.levels < 2 * (self.total + 1) + WIDTH:
+        smoothed = self.total + self.distinct + 1  # every word counts once more, and so do all unknown ones together
+        while WIDTH**self.levels < 2 * smoothed + WIDTH:
             self.levels += 1
         ranked = np.zeros(len(self.words), np.int64)
-        ranked[self.place] = self.counts
+        ranked[self.place] = self.counts + 1
         room = WIDTH**self.levels - WIDTH
-        starts = (np.append(0, np.cumsum(ranked)) / (self.total + 1) * room).astype(np.int64)
+        before = np.append(0, np.cumsum(ranked))
+        starts = (before / smoothed * room).astype(np.int64)
         self.tail = -(-int(starts[-1]) // WIDTH)  # the first class of words that are not listed
         # A path ends where no other word goes the same way.
         starts[-1] = self.tail * WIDTH
@@ -115,6 +118,34 @@ class Vocabulary:
             same = np.diff(starts >> (BITS * (self.levels - level))) == 0
             depth[same | np.append(False, same[:-1])] = level + 1
         self.codes, self.depths = starts[:-1], depth
+        self._count_shares(before, smoothed)
+
+    def _count_shares(self, before: np.ndarray, smoothed: int) -> None:
+        """For each class that a listed word's path splits, the logarithms of its parts' shares of all tokens."""
+        levels = np.arange(self.levels)
+        splits = (self.codes[:, None] >> (BITS * (self.levels - levels))) + (np.int64(1) << (BITS * levels))
+        splits[levels >= self.depths[:, None]] = 1  # never asked for
+        self.splits, place = np.unique(splits, return_inverse=True)
+        # Words that are not listed, the last row, have to search.
+        self.split_of = np.vstack([place.reshape(splits.shape), np.zeros((1, self.levels), np.int64)]).astype(np.int32)
+        level = np.frexp(self.splits.astype(np.float64))[1] - 1
+        level //= BITS
+        inside = self.splits - (np.int64(1) << (BITS * level))
+        edges = (inside[:, None] * WIDTH + np.arange(WIDTH + 1)) << (BITS * (self.levels - 1 - level))[:, None]
+        tail, end = self.tail * WIDTH, WIDTH**self.levels
+        mass = before[np.searchsorted(self.codes, edges)] + (smoothed - before[-1]) * np.clip((edges - tail) / (end - tail), 0, 1)
+        shares = np.log(np.maximum(np.diff(mass, axis=1), 1e-6))
+        # A class that only unlisted words split has equal parts.
+        self.shares = np.vstack([shares - shares.max(1, keepdims=True), np.zeros((1, WIDTH))]).astype(np.float32)
+
+    def log_shares(self, rank: np.ndarray, level: np.ndarray, split: np.ndarray) -> np.ndarray:
+        """Logarithms of the shares that a class's parts have, but for a constant."""
+        at = self.split_of[rank, level]
+        searched = np.flatnonzero(rank < 0)
+        if len(searched) and len(self.splits):
+            place = np.minimum(np.searchsorted(self.splits, split[searched]), len(self.splits) - 1)
+            at[searched] = np.where(self.splits[place] == split[searched], place, len(self.splits))
+        return self.shares[at]
 
     def tail_classes(self, tokens: np.ndarray) -> np.ndarray:
         """The class that each unlisted word belongs to."""
@@ -143,39 +174,39 @@ class Vocabulary:
 class Model:
     """Rows of weights, ``WIDTH`` in each, that features select by hash."""
 
-    def __init__(self, weights: np.ndarray, levels: int) -> None:
-        self.weights, self.levels = weights, levels
+    def __init__(self, weights: np.ndarray, vocabulary: Vocabulary) -> None:
+        self.weights, self.vocabulary = weights, vocabulary
         self.shift = np.uint64(64 - (len(weights).bit_length() - 1))
 
     @staticmethod
     def untrained(vocabulary: Vocabulary) -> Model:
-        """All parts of a class are equally probable; there are more weights than words."""
+        """Words are as probable as they are frequent; there are more weights than words."""
         rows = 1 << max(12, (vocabulary.distinct // WIDTH).bit_length())
-        return Model(np.zeros((rows, WIDTH), np.float32), vocabulary.levels)
+        return Model(np.zeros((rows, WIDTH), np.float32), vocabulary)
 
     @staticmethod
     def contexts(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Hashes of the no, one, two and three words before each token in its text."""
+        """Hashes of the one, two and three words before each token in its text."""
         place = np.arange(len(tokens)) - np.repeat(bounds[:-1], np.diff(bounds))
         out = np.zeros((len(tokens), CONTEXT_WORDS + 1), np.uint64)
         for back in range(1, CONTEXT_WORDS + 1):
             shifted = np.zeros(len(tokens), np.uint64)
             shifted[back:] = tokens[:-back]
             out[:, back] = w.mix(out[:, back - 1] + np.where(place >= back, shifted, np.uint64(0)) + np.uint64(back))
-        return out
+        return out[:, 1:]
 
     def log_probabilities(
-        self, contexts: np.ndarray, codes: np.ndarray, depths: np.ndarray, gradient: bool = False
+        self, contexts: np.ndarray, rank: np.ndarray, codes: np.ndarray, depths: np.ndarray, gradient: bool = False
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Log probability of each token's path; with rows and sums that step towards higher ones if asked."""
         first = np.cumsum(depths) - depths
         owner = np.repeat(np.arange(len(depths)), depths)
         level = np.arange(len(owner)) - first[owner]
-        above = codes[owner] >> (BITS * (self.levels - 1 - level))
-        split = w.mix(((above >> BITS) + (np.int64(1) << (BITS * level))).astype(np.uint64))
-        rows = (((contexts[owner] ^ split[:, None]) * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).astype(np.int64)
-        logits = self.weights[rows[:, 0]]
-        for k in range(1, rows.shape[1]):
+        above = codes[owner] >> (BITS * (self.vocabulary.levels - 1 - level))
+        split = (above >> BITS) + (np.int64(1) << (BITS * level))
+        rows = (((contexts[owner] ^ w.mix(split.astype(np.uint64))[:, None]) * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).astype(np.int64)
+        logits = self.vocabulary.log_shares(rank[owner], level, split)
+        for k in range(rows.shape[1]):
             logits += self.weights[rows[:, k]]
         out, p = _softmax(logits, above & (WIDTH - 1))
         out = np.add.reduceat(out.astype(np.float64), first)
@@ -210,28 +241,33 @@ def _by_row(rows: np.ndarray, gradient: np.ndarray) -> tuple[np.ndarray, np.ndar
     return flat[first], sums
 
 
-def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", rounds: int = 2, rate: float = 0.15) -> Model:
-    """Fit the weights to all documents; each is read in one of the rounds."""
+def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", rounds: int = 2, rate: float = 0.15, caution: float = 1.0) -> Model:
+    """Fit the weights to all documents; each is read in one of the rounds.
+
+    A row's steps shrink with the squares of its gradients so far, which start at ``caution``:
+    with more of it, contexts seen once or twice change less.
+    """
     context = docs.sparkSession.sparkContext
     known = context.broadcast(vocabulary)
     model = Model.untrained(vocabulary)
-    shape, levels = model.weights.shape, model.levels
+    shape = model.weights.shape
     # Every task sends all weights, so each gets at least as many tokens as there are weights.
     tasks = max(context.defaultParallelism, vocabulary.total // (rounds * model.weights.size))
     for turn in range(rounds):
         start = context.broadcast(model.weights)
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own = Model(start.value.copy(), levels)
-            squares = np.full(shape, 1e-6, np.float32)
+            own = Model(start.value.copy(), known.value)
+            squares = np.full(shape, caution, np.float32)
             for batch in batches:
                 for texts in w.runs(batch.column(0)):
                     tokens, bounds = _with_ends(w.split(texts, w.LOWER))
-                    codes, depths = known.value.paths(tokens, known.value.look_up(tokens)[0])
+                    rank = known.value.look_up(tokens)[0]
+                    codes, depths = known.value.paths(tokens, rank)
                     contexts = Model.contexts(tokens, bounds)
                     for low in range(0, len(tokens), STEP_TOKENS):
                         part = slice(low, low + STEP_TOKENS)
-                        _, rows, sums = own.log_probabilities(contexts[part], codes[part], depths[part], gradient=True)
+                        _, rows, sums = own.log_probabilities(contexts[part], rank[part], codes[part], depths[part], gradient=True)
                         past = squares[rows] + sums * sums
                         squares[rows] = past
                         own.weights[rows] += rate * sums / np.sqrt(past)
@@ -242,7 +278,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", rounds: i
         part = docs.where(F.pmod(F.xxhash64(F.lit("turn"), text), F.lit(rounds)) == turn).select(text).coalesce(tasks)
         change = combined(part.mapInArrow(learn, "change binary"), shape[0] * (WIDTH + 1), np.float32)
         times = np.maximum(change[shape[0] * WIDTH :], 1)
-        model = Model(model.weights + change[: shape[0] * WIDTH].reshape(shape) / times[:, None], levels)
+        model = Model(model.weights + change[: shape[0] * WIDTH].reshape(shape) / times[:, None], vocabulary)
     return model
 
 
@@ -269,21 +305,21 @@ def score(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, model: Mod
     by smoothed word counts alone, and ``score`` by the model.
     """
     context = docs.sparkSession.sparkContext
-    known, weights, levels = context.broadcast(vocabulary), context.broadcast(model.weights), model.levels
+    known, weights = context.broadcast(vocabulary), context.broadcast(model.weights)
     base = np.log10(vocabulary.total + vocabulary.distinct + 1)
     kind = "struct<n_tokens:bigint,n_known:bigint,base_score:double,score:double,unlisted:array<struct<word:bigint,class:bigint>>>"
     listing = pa.struct([("word", pa.int64()), ("class", pa.int64())])
 
     @F.arrow_udf(kind)
     def read(column: pa.Array) -> pa.Array:
-        own, parts = Model(weights.value, levels), []
+        own, parts = Model(weights.value, known.value), []
         for texts in w.runs(column):
             tokens, bounds = _with_ends(w.split(texts, w.LOWER))
             rank, count = known.value.look_up(tokens)
             codes, depths = known.value.paths(tokens, rank)
             contexts = Model.contexts(tokens, bounds)
             logs = np.concatenate([
-                own.log_probabilities(*(x[low : low + STEP_TOKENS] for x in (contexts, codes, depths)))[0]
+                own.log_probabilities(*(x[low : low + STEP_TOKENS] for x in (contexts, rank, codes, depths)))[0]
                 for low in range(0, len(tokens), STEP_TOKENS)
             ]) / np.log(10)
             own_count = np.log10(count + 1.0)
