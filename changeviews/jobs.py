@@ -21,6 +21,7 @@ from changeviews.operators.changelog import distinct_records, latest_by_key, win
 from changeviews.operators.changes import table_drift
 from changeviews.plans import catalog, cdc, history, normalized
 from changeviews.plans.document_changes import document_changes
+from changeviews.session import stored
 from changeviews.sources import errors, lines
 from changeviews.sources.tables import read_table
 
@@ -327,7 +328,7 @@ def price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Variants and packages that differ between the logs and the database tables."""
-    state, tables = catalog_state(spark, tables_dir), _tables(spark, tables_dir)
+    state, tables = catalog_state(spark, tables_dir), _stored_tables(spark, tables_dir)
     only = ("only_log", "only_database")
     fields = [f for f in schemas.VARIANT_FIELDS if f != "pricing"]  # the database has no prices
     by_id = [df.withColumn("key", F.col("id")) for df in (tables.variant_records(), tables.package_records())]
@@ -478,14 +479,19 @@ def _tables(spark: SparkSession, tables_dir: str) -> normalized.CatalogTables:
     return normalized.CatalogTables(_changes(spark, tables_dir))
 
 
+def _stored_tables(spark: SparkSession, tables_dir: str) -> normalized.CatalogTables:
+    """The current tables for jobs that use many of them: one scan of the change log serves all."""
+    return normalized.CatalogTables(stored(cdc.last_events(_changes(spark, tables_dir)), "last-events", "topic"))
+
+
 def key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Primary and unique keys held by more than one current catalog row."""
-    return _tables(spark, tables_dir).key_violations()
+    return _stored_tables(spark, tables_dir).key_violations()
 
 
 def row_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current catalog rows missing required values or with an unknown option type."""
-    return _tables(spark, tables_dir).row_violations()
+    return _stored_tables(spark, tables_dir).row_violations()
 
 
 def product_options(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -510,12 +516,12 @@ def variants_with_options(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def variants_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Variant records, in the variant log shape, built from the normalized tables."""
-    return _tables(spark, tables_dir).variant_records()
+    return _stored_tables(spark, tables_dir).variant_records()
 
 
 def packages_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Package records, in the package log shape, built from the normalized tables."""
-    return _tables(spark, tables_dir).package_records()
+    return _stored_tables(spark, tables_dir).package_records()
 
 
 def units_per_package(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -530,7 +536,7 @@ def package_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def documents_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Variant documents built from the normalized tables and the quantity log."""
-    tables = _tables(spark, tables_dir)
+    tables = _stored_tables(spark, tables_dir)
     variants = tables.variant_records().withColumn("key", F.col("id"))
     packages = tables.package_records().withColumn("key", F.col("id"))
     quantities = catalog_state(spark, tables_dir).quantities
@@ -738,12 +744,12 @@ def truncate_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     from changeviews.session import fresh_dir
 
     root = fresh_dir(spark, "truncate_reload")
-    changes = _changes(spark, tables_dir)
+    changes = stored(_changes(spark, tables_dir), "changes-by-topic", "topic")
     counts = []
     for table, row in schemas.CATALOG_TABLES.items():
         snapshot = cdc.parse_envelopes(cdc.table_events(changes, table), table).where(F.col("_e.op") == "r")
         seed = snapshot.select(*[F.col("_e.after").getField(f.name).alias(f.name) for f in row.fields])
         cdc.current_table(changes, table).write.parquet(f"{root}/{table}")
-        stored = maintenance.truncate_reload(spark, f"{root}/{table}", seed)
-        counts.append(stored.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table"), "rows"))
+        reloaded = maintenance.truncate_reload(spark, f"{root}/{table}", seed)
+        counts.append(reloaded.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table"), "rows"))
     return reduce(DataFrame.unionByName, counts)

@@ -168,21 +168,37 @@ def current_table(changes: DataFrame, table: str) -> DataFrame:
 def current_tables_summary(changes: DataFrame) -> DataFrame:
     """One row per current row of the seven tables: table, primary key, lsn and op of its last change.
 
-    All tables are read in one scan and reduced in one aggregation; of the row
-    images only the primary keys are parsed.
+    All tables are read in one scan and reduced in one aggregation.
+    """
+    rows = _events_by_row(changes).select(
+        "table", "pk", F.col("_e.source.lsn").alias("lsn"), F.col("_e.op").alias("op"), "partition", "offset"
+    )
+    return latest_by_key(rows, ["table", "pk"]).where(F.col("op") != "d").select("table", "pk", "lsn", "op")
+
+
+def _events_by_row(changes: DataFrame) -> DataFrame:
+    """Events of all tables with ``table``, the changed row's primary key ``pk`` and the envelope ``_e``.
+
+    Of the row images only the primary keys are parsed.
     """
     keys = StructType([StructField(pk, StringType()) for pk in schemas.PRIMARY_KEYS.values()])
     events = changes.where(F.col("value").isNotNull()).select(
-        table_name(F.col("topic")).alias("table"), "partition", "offset",
-        F.from_json("value", schemas.envelope(keys)).alias("_e"),
+        "*", table_name(F.col("topic")).alias("table"), F.from_json("value", schemas.envelope(keys)).alias("_e")
     )
     deleted = F.col("_e.op") == "d"
     image = F.when(deleted, F.col("_e.before")).otherwise(F.col("_e.after"))
     pk = F.coalesce(*[F.when(F.col("table") == table, image.getField(pk)) for table, pk in schemas.PRIMARY_KEYS.items()])
-    rows = events.select(
-        "table", pk.alias("pk"), F.col("_e.source.lsn").alias("lsn"), F.col("_e.op").alias("op"), "partition", "offset"
-    ).where(F.col("pk").isNotNull())
-    return latest_by_key(rows, ["table", "pk"]).where(F.col("op") != "d").select("table", "pk", "lsn", "op")
+    return events.withColumn("pk", pk).where(F.col("pk").isNotNull())
+
+
+def last_events(changes: DataFrame) -> DataFrame:
+    """The last event of every catalog row, as a shorter change log with the same current tables.
+
+    Jobs that use several tables store it by topic, so that the whole log is read
+    only once and each table then comes from its own folder.
+    """
+    rows = _events_by_row(changes).select("table", "pk", "topic", "partition", "offset", "value")
+    return latest_by_key(rows, ["table", "pk"]).select("topic", "partition", "offset", "value")
 
 
 def bootstrap_products(changes: DataFrame) -> DataFrame:

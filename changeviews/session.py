@@ -40,8 +40,11 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """The same rows, computed once and read back from the shared folder by whatever uses them."""
+def stored(df: DataFrame, purpose: str, *by: str) -> DataFrame:
+    """The same rows, computed once and read back from the shared folder by whatever uses them.
+
+    With ``by``, filters on those columns read only the folders of the values they keep.
+    """
     path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.partitionBy(*by).parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -37,7 +37,7 @@ def write_variant_documents(spark: SparkSession, tables_dir: str, out_dir: str)
 
 def write_current_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Write one typed current-state table per catalog table, from the change log."""
-    changes = read_table(spark, tables_dir, "db_changes")
+    changes = stored(cdc.last_events(read_table(spark, tables_dir, "db_changes")), "last-events", "topic")
     for table in schemas.CATALOG_TABLES:
         cdc.current_table(changes, table).write.mode("overwrite").parquet(f"{out_dir}/{table}")
 
