@@ -24,6 +24,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -38,6 +39,8 @@ BLOCK_IDS = 1 << 20
 BUCKET_KEYS = 4
 #: Bytes of text whose pieces are told apart at once.
 RUN_BYTES = 16 << 20
+#: Pieces whose ids a worker keeps for later texts; others are encoded again.
+KNOWN_PIECES = 1 << 21
 _SLOT = np.dtype([("place", "<i4"), ("offset", "<i4"), ("print", "<u4")])
 _BLOCKS = (
     "shard int, block int, first bigint, last bigint, width int, n_ids bigint, "
@@ -46,7 +49,7 @@ _BLOCKS = (
 
 
 class PieceEncoder:
-    """Encode texts piece by piece, each different piece of a run of texts once.
+    """Encode texts piece by piece, each different piece once for as long as it is kept.
 
     A byte-level tokenizer never joins what a single space separates, so a text's ids
     are those of its pieces in a row, each piece with the space before it.
@@ -58,6 +61,9 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        # Hashes of known pieces in order; each one's ids are a span of the pool.
+        self.known, self.begins, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.pool = np.zeros(0, f"<u{self.width}")
 
     @staticmethod
     def _cuts(data: np.ndarray) -> np.ndarray:
@@ -73,20 +79,40 @@ class PieceEncoder:
         data, offsets = texts.data, texts.offsets
         starts = w.distinct(np.concatenate([self._cuts(data), offsets[:-1][np.diff(offsets) > 0]]))
         ends = np.append(starts[1:], len(data))[: len(starts)]
-        _, first, place = np.unique(w.hash_spans(data, starts, ends), return_index=True, return_inverse=True)
+        hashes, first, place = np.unique(w.hash_spans(data, starts, ends), return_index=True, return_inverse=True)
+        at = np.searchsorted(self.known, hashes)
+        new = np.flatnonzero(np.searchsorted(self.known, hashes, "right") == at)
+        sizes, pool = self._encode_pieces(data, starts[first[new]], ends[first[new]])
+        pool = np.concatenate([self.pool, pool])
+        slots = at[new]
+        known = np.insert(self.known, slots, hashes[new])
+        begins = np.insert(self.begins, slots, len(self.pool) + np.cumsum(sizes) - sizes)
+        lengths = np.insert(self.sizes, slots, sizes)
+        if len(known) <= KNOWN_PIECES:
+            self.known, self.begins, self.sizes, self.pool = known, begins, lengths, pool
+        piece = np.searchsorted(known, hashes)[place]
+        sizes = lengths[piece]
+        done = np.cumsum(sizes)
+        out = pool[np.arange(sizes.sum()) + np.repeat(begins[piece] - (done - sizes), sizes)]
+        totals = np.concatenate(([0], done))[np.searchsorted(starts, offsets)]
+        return out, np.diff(totals)
+
+    def _encode_pieces(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each piece has, and the ids of all in a row."""
         raw = data.tobytes()
-        pieces = [raw[low:high].decode() for low, high in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
+        pieces = [raw[low:high].decode() for low, high in zip(starts.tolist(), ends.tolist(), strict=True)]
         lengths, pool = [np.zeros(0, np.int64)], [np.zeros(0, f"<u{self.width}")]
         for low in range(0, len(pieces), 1 << 15):  # an encoding takes far more memory than its ids
             ids = [x.ids for x in self.tokenizer.encode_batch_fast(pieces[low : low + (1 << 15)], add_special_tokens=False)]
             lengths.append(np.fromiter(map(len, ids), np.int64, len(ids)))
             pool.append(np.fromiter(chain.from_iterable(ids), pool[0].dtype, int(lengths[-1].sum())))
-        lengths, pool = np.concatenate(lengths), np.concatenate(pool)
-        begin, sizes = np.cumsum(lengths) - lengths, lengths[place]
-        done = np.cumsum(sizes)
-        out = pool[np.arange(sizes.sum()) + np.repeat(begin[place] - (done - sizes), sizes)]
-        totals = np.concatenate(([0], done))[np.searchsorted(starts, offsets)]
-        return out, np.diff(totals)
+        return np.concatenate(lengths), np.concatenate(pool)
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer_json: str) -> PieceEncoder:
+    """The encoder that the tasks of a Python worker share, with the pieces they have met."""
+    return PieceEncoder(tokenizer_json)
 
 
 def build_index(keys: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -117,14 +143,37 @@ def build_index(keys: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return seeds, slots
 
 
-def find(key: int, seeds: np.ndarray, slots: np.ndarray) -> tuple[int, int] | None:
-    """The place and offset of a key's document, or None for a key that is not there."""
+def find_all(keys: np.ndarray, seeds: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The slots that the keys are sent to, and whether the fingerprints there are theirs."""
+    hashed = w.mix(keys.astype(np.int64).view(np.uint64))
     if not len(slots):
-        return None
-    hashed = w.mix(np.array([key], np.int64).view(np.uint64))
+        return np.zeros(len(keys), _SLOT), np.zeros(len(keys), bool)
     seed = seeds[(hashed % np.uint64(len(seeds))).astype(np.int64)].astype(np.uint64)
-    slot = slots[int(w.mix(hashed + seed * np.uint64(0x9E3779B97F4A7C15))[0] % np.uint64(len(slots)))]
-    return (int(slot["place"]), int(slot["offset"])) if slot["print"] == hashed[0] >> np.uint64(32) else None
+    found = slots[(w.mix(hashed + seed * np.uint64(0x9E3779B97F4A7C15)) % np.uint64(len(slots))).astype(np.int64)]
+    return found, found["print"] == hashed >> np.uint64(32)
+
+
+def find(key: int, seeds: np.ndarray, slots: np.ndarray) -> tuple[int, int] | None:
+    """The place and offset of a key's document, or None for a key that is not there."""
+    (slot,), (there,) = find_all(np.array([key], np.int64), seeds, slots)
+    return (int(slot["place"]), int(slot["offset"])) if there else None
+
+
+def _offsets(row: dict, keys: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each document of a block starts and how many ids it has, by the block's index.
+
+    Repeats of a key follow the document that the index finds; null keys, which it doesn't
+    hold, are counted off from the block's start.
+    """
+    walked = np.cumsum(lengths) - lengths
+    if row["last"] is None:
+        return walked, lengths
+    first = np.searchsorted(keys, keys)
+    slots, there = find_all(keys, np.frombuffer(row["seeds"], "<u4"), np.frombuffer(row["slots"], _SLOT))
+    if not there.all():
+        raise ValueError(f"the index of block {row['block']} in shard {row['shard']} lacks keys that the block holds")
+    after = np.arange(len(keys)) - first
+    return slots["offset"] + walked - walked[first], lengths[slots["place"] + after]
 
 
 def write_store(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, key: str = "doc_id", text: str = "text") -> None:
@@ -132,7 +181,7 @@ def write_store(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, ke
     setting = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(setting.value)
+        encoder = worker_encoder(setting.value)
         shard, number = TaskContext.get().partitionId(), 0
         waiting: list[tuple[int | None, np.ndarray]] = []
 
@@ -176,6 +225,7 @@ def write_store(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, ke
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """Per stored document: ``key``, ``start`` (ids of all documents before it), ``n_tokens`` and ``ids_crc32``.
 
+    Each key's ids are found through the hash index; one that lacks a stored key is an error.
     The checksum is that of the ids as little-endian unsigned 32-bit integers.
     """
     blocks = spark.read.parquet(path)
@@ -189,19 +239,20 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
             for row in batch.to_pylist():
                 ids = np.frombuffer(row["ids"], f"<u{row['width']}").astype("<u4")
                 lengths = np.frombuffer(row["lengths"], "<u4").astype(np.int64)
-                ends = np.cumsum(lengths)
-                sums = [zlib.crc32(ids[end - n : end]) for end, n in zip(ends.tolist(), lengths.tolist(), strict=True)]
+                keys = np.frombuffer(row["keys"], "<i8")
+                starts, lengths = _offsets(row, keys, lengths)
+                sums = [zlib.crc32(ids[at : at + n]) for at, n in zip(starts.tolist(), lengths.tolist(), strict=True)]
                 named = np.full(len(lengths), row["last"] is not None)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.full(len(lengths), row["shard"], np.int32)), pa.array(np.full(len(lengths), row["block"], np.int32)),
-                        pa.array(np.frombuffer(row["keys"], "<i8"), mask=~named),
-                        pa.array(ends - lengths), pa.array(lengths), pa.array(sums, pa.int64()),
+                        pa.array(keys, mask=~named),
+                        pa.array(starts), pa.array(lengths), pa.array(sums, pa.int64()),
                     ],
                     names=["shard", "block", "key", "at", "n_tokens", "ids_crc32"],
                 )
 
-    found = blocks.select("shard", "block", "last", "width", "ids", "keys", "lengths").mapInArrow(
+    found = blocks.select("shard", "block", "last", "width", "ids", "keys", "lengths", "seeds", "slots").mapInArrow(
         documents, "shard int, block int, key bigint, at bigint, n_tokens bigint, ids_crc32 bigint"
     )
     return found.join(starts, ["shard", "block"]).select(

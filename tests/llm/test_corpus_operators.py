@@ -5,10 +5,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from changeviews.llm import chat, jobs, mixing, sharding, token_store
+from changeviews.llm import chat, jobs, mixing, sharding, token_store, words
 from changeviews.llm.components import connected_components
 
 
@@ -86,6 +87,30 @@ def test_token_ids_read_back_and_are_found_by_key(spark, tmp_path):
     assert found == expected
 
 
+def test_reading_back_needs_an_intact_index():
+    keys, lengths = np.array([3, 5, 5, 9], np.int64), np.array([2, 1, 4, 3])
+    seeds, slots = token_store.build_index(keys, np.cumsum(lengths) - lengths)
+    row = {"shard": 0, "block": 0, "last": 9, "seeds": seeds.tobytes(), "slots": slots.tobytes()}
+    starts, found = token_store._offsets(row, keys, lengths)
+    assert (starts.tolist(), found.tolist()) == ([0, 2, 3, 7], [2, 1, 4, 3])
+    slots["print"][1] += 1
+    with pytest.raises(ValueError, match="lacks keys"):
+        token_store._offsets({**row, "slots": slots.tobytes()}, keys, lengths)
+
+
+def test_known_pieces_are_not_encoded_again():
+    tokenizer = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
+    if not os.path.exists(tokenizer):
+        pytest.skip("TOKENIZER_DIR names no tokenizer")
+    with open(tokenizer, encoding="utf-8") as file:
+        encoder = token_store.PieceEncoder(file.read())
+    texts = ["one two  three", "", "two one one", "zwei Äpfel two", "one two  three"]
+    for text in [*texts, *texts]:
+        (run,) = words.runs(pa.array([text]), 1 << 20)
+        assert encoder.encode(run)[0].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(encoder.known) == len(encoder.sizes) == len(np.unique(encoder.known))
+
+
 def test_minimal_perfect_hash_has_one_slot_for_each_key():
     keys = np.random.default_rng(3).integers(-(2**62), 2**62, 3000)
     seeds, slots = token_store.build_index(keys, np.arange(3000))
