@@ -264,8 +264,13 @@ def learn_field(pages: DataFrame, markup: str = "html", sample: int = 300, layou
     marked = pages.where(F.col(markup).rlike("(?i)<article|<main")).select(markup)
 
     def drawn(rows: DataFrame) -> list[tuple[list[str], list[str]]]:
-        rows = rows.orderBy(F.xxhash64(F.lit(3), markup), markup).limit(sample).collect()
-        return [texts for (page,) in rows if all(texts := _inside_and_outside(page))]
+        # Tasks send hashes only, so no more than the sampled pages reach the driver.
+        lot = rows.select(F.xxhash64(F.lit(3), markup).alias("lot"), markup)
+        lots = lot.select("lot").distinct().orderBy("lot").limit(sample).collect()
+        if not lots:
+            return []
+        pages = lot.where(F.col("lot") <= lots[-1][0]).groupBy("lot").agg(F.min(markup).alias("page")).orderBy("lot").collect()
+        return [texts for _, page in pages if all(texts := _inside_and_outside(page))]
 
     # Reading every marked page is only worth it when the sample has none that serves.
     usable = drawn(marked) or drawn(marked.where(F.udf(lambda page: all(_inside_and_outside(page)), "boolean")(markup)))
