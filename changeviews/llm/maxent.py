@@ -4,7 +4,7 @@ Words are ordered by frequency and split into 16 classes of about equal use, eac
 these into 16 again, and so on until a word has a place of its own.  A word's
 probability is the product of the choices on its path.  Each choice is a softmax over
 the logarithms of the parts' counted shares and of weights that hashed features select:
-the class that is split, with the one, two and three words before.  So an untrained model
+the class that is split, with the word before, the one before that, and both together.  So an untrained model
 gives every word its counted frequency, and training adds what the words before tell.
 Frequent words have short paths, so the cost of a token follows the logarithm of the
 vocabulary.  Both the classes and the rows of weights grow with it.
@@ -36,8 +36,8 @@ from changeviews.llm.state import combined, saved
 #: Parts that a class is split into, as a power of two.
 BITS = 4
 WIDTH = 1 << BITS
-#: Words before a token that its features join.
-CONTEXT_WORDS = 3
+#: Tasks that train in one round, at least; their weights are averaged.
+LEARNERS = 8
 #: Counts of the most frequent words go to every task; the others are joined.
 BROADCAST_WORDS = 400_000
 #: Tokens in one gradient step.
@@ -186,14 +186,15 @@ class Model:
 
     @staticmethod
     def contexts(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Hashes of the one, two and three words before each token in its text."""
+        """For each token, hashes of the word before it in its text, of the one before that, and of both."""
         place = np.arange(len(tokens)) - np.repeat(bounds[:-1], np.diff(bounds))
-        out = np.zeros((len(tokens), CONTEXT_WORDS + 1), np.uint64)
-        for back in range(1, CONTEXT_WORDS + 1):
-            shifted = np.zeros(len(tokens), np.uint64)
-            shifted[back:] = tokens[:-back]
-            out[:, back] = w.mix(out[:, back - 1] + np.where(place >= back, shifted, np.uint64(0)) + np.uint64(back))
-        return out[:, 1:]
+        out = np.zeros((len(tokens), 3), np.uint64)
+        for back in (1, 2):
+            out[back:, back - 1] = tokens[:-back]
+            out[place < back, back - 1] = 0
+            out[:, back - 1] = w.mix(out[:, back - 1] + np.uint64(back))
+        out[:, 2] = w.mix(out[:, 0] + np.uint64(3) * out[:, 1])
+        return out
 
     def log_probabilities(
         self, contexts: np.ndarray, rank: np.ndarray, codes: np.ndarray, depths: np.ndarray, gradient: bool = False
@@ -241,7 +242,7 @@ def _by_row(rows: np.ndarray, gradient: np.ndarray) -> tuple[np.ndarray, np.ndar
     return flat[first], sums
 
 
-def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", rounds: int = 2, rate: float = 0.15, caution: float = 1.0) -> Model:
+def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", rounds: int = 2, rate: float = 0.15, caution: float = 3.0) -> Model:
     """Fit the weights to all documents; each is read in one of the rounds.
 
     A row's steps shrink with the squares of its gradients so far, which start at ``caution``:
@@ -252,7 +253,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", rounds: i
     model = Model.untrained(vocabulary)
     shape = model.weights.shape
     # Every task sends all weights, so each gets at least as many tokens as there are weights.
-    tasks = max(context.defaultParallelism, vocabulary.total // (rounds * model.weights.size))
+    tasks = max(LEARNERS, vocabulary.total // (rounds * model.weights.size))
     for turn in range(rounds):
         start = context.broadcast(model.weights)
 

@@ -246,3 +246,9 @@ def test_pages_that_cannot_train_a_field_are_an_error_unless_one_is_given(spark,
     mixed = table(spark, [(k, page) for k, _, page in bare] + full[:1], "page_id bigint, html string")
     assert html_text.learn_field(mixed, sample=1).weights.any()
     assert not html_text.learn_field(marked.limit(0)).weights.any()
+
+
+def test_words_before_tell_more_than_counts(spark, data_dir):
+    scored = jobs.document_scores(spark, f"{data_dir}/sf0.01").where("held_out")
+    base, model = scored.selectExpr("sum(base_score)", "sum(score)").first()
+    assert model > base
