@@ -215,3 +215,26 @@ def test_refresh_reads_only_the_buckets_it_touches(spark, tmp_path):
     expected = documents(spark, *logs)
     changed = {r["key"]: brute.to_plain(r) for r in pipe.changes(1).drop("op").collect()}
     assert changed == {k: expected[k] for k in ("v1", "v2", "v3", "v5")}
+
+
+def test_small_batch_runs_few_tasks(spark, tmp_path):
+    """A batch of few records costs few tasks, however many partitions a shuffle may have."""
+    logs = variants, packages, quantities = shop()
+    pipe = _pipeline(spark, tmp_path)
+    pipe.process(_batch(spark, *logs, (0, 0, 0)), 0)
+    start = _sizes(*logs)
+    quantities.add("p3", quantity("p3", "west", 99))
+    partitions, group = spark.conf.get("spark.sql.shuffle.partitions"), uuid.uuid4().hex
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    spark.sparkContext.setJobGroup(group, "one batch")
+    try:
+        pipe.process(_batch(spark, *logs, start), 2)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup(group)]
+    stages = [tracker.getStageInfo(s) for s in {s for job in jobs for s in job.stageIds}]
+    assert jobs
+    assert sum(s.numCompletedTasks for s in stages if s is not None) < 400
+    assert {r["key"]: brute.to_plain(r) for r in pipe.documents().collect()} == documents(spark, *logs)
