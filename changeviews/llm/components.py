@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeviews.llm.state import saved
+from changeviews.session import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,14 +18,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     gathered in one row.  Loops and repeated edges are fine; edges with a null
     end are ignored.
     """
-    links = saved(
+    links = stored(
         edges.where("a is not null and b is not null and a <> b")
-        .select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct()
+        .select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct(),
+        "links",
     )
     before = None
     while (state := links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(20,0)"))).first()) != before:
         before = state
-        links = saved(_to_smaller(_to_larger(links)).distinct())
+        links = stored(_to_smaller(_to_larger(links)).distinct(), "links")
     stars = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
     return stars.union(links.select("low", "low").distinct())
 

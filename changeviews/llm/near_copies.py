@@ -14,8 +14,9 @@ groups.  The join is exact and finds the groups without looking at all pairs:
   each list's members are first compared with one of them only.  Pairs that are
   in one group by then need no comparison of their own.
 
-Texts are compared in stars: those to be compared with one document travel to it once,
-and a document with very many of them is sent to several tasks.
+Before texts are sent anywhere, short sketches of the sets rule out most pairs: they bound how many
+shingles two sets can share.  The other texts are compared in stars: those to be compared with one document
+travel to it once, and a document with very many of them is sent to several tasks.
 
 Rows: a null text has no words, an empty set, and links with nothing, like any
 text without words.  Rows that share a key count as one document, which links with
@@ -33,7 +34,7 @@ from pyspark.sql import functions as F
 
 from changeviews.llm import words as w
 from changeviews.llm.components import connected_components
-from changeviews.llm.state import combined, perhaps_in, saved
+from changeviews.llm.state import combined, perhaps_in
 from changeviews.session import stored
 
 SHINGLE_WORDS = 4
@@ -45,6 +46,11 @@ RUN_BYTES = 1 << 20
 STAR = 2000
 #: Positions in a block of a list.
 BLOCK = 8
+#: Lists are told apart by these bits of their shingles; two that meet only cost a comparison.
+LIST_BITS = np.uint64(0xFFFFFFFFFF000000)
+#: Buckets of a sketch at most, as a power of two, and the count at which one is full.
+SKETCH_BITS = 12
+FULL = 255
 
 
 def _sets(texts: w.Texts, size: int) -> list[np.ndarray]:
@@ -74,6 +80,36 @@ def _fingerprint(shingles: np.ndarray) -> tuple[int, int, int]:
     return len(shingles), int(shingles.sum()), int(np.bitwise_xor.reduce(w.mix(shingles)))
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each of some equal ranges, about four in each."""
+    bits = min(max(len(shingles).bit_length() - 2, 4), SKETCH_BITS)
+    counts = np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return np.minimum(counts, FULL).astype(np.uint8).tobytes()
+
+
+def _may_share(one: bytes, other: bytes) -> int | None:
+    """The most shingles that two sets with these sketches can share; None if a full bucket hides it."""
+    left, right = np.frombuffer(one, np.uint8), np.frombuffer(other, np.uint8)
+    if left.max() == FULL or right.max() == FULL:
+        return None
+    ranges = min(len(left), len(right))
+    left, right = (x.reshape(ranges, -1).sum(1, dtype=np.int64) for x in (left, right))
+    return int(np.minimum(left, right).sum())
+
+
+def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose sketches leave room for enough overlap."""
+
+    @F.arrow_udf("boolean")
+    def room(one: pa.Array, other: pa.Array, sizes: pa.Array) -> pa.Array:
+        most = map(_may_share, one.to_pylist(), other.to_pylist())
+        return pa.array([m is None or (100 + percent) * m >= percent * n for m, n in zip(most, sizes.to_pylist(), strict=True)], pa.bool_())
+
+    a, b = (sketches.select(F.col("node").alias(k), F.col("n").alias(f"n_{k}"), F.col("sketch").alias(f"sketch_{k}")) for k in "ab")
+    both = pairs.join(a, "a").join(b, "b")
+    return stored(both.where(room("sketch_a", "sketch_b", F.col("n_a") + F.col("n_b"))).select("a", "b").distinct(), "pairs")
+
+
 def _frequencies(docs: DataFrame, size: int) -> np.ndarray:
     """In how many different sets each counter's shingles occur, about."""
 
@@ -96,7 +132,7 @@ def _index(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Lists of the documents (``node``) that share a first shingle, with the set size ``n`` and the shingle's ``pos``.
 
     A row with ``pos`` -1 describes each document: ``same`` is the first one with an equal set
-    in its task, and only that one enters the lists.  ``heads`` are the documents that come first in the
+    in its task, and only that one enters the lists and has a ``sketch``.  ``heads`` are the documents that come first in the
     list among those of about the same size.  All this takes one shuffle.
     """
     frequency = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, size))
@@ -106,7 +142,7 @@ def _index(docs: DataFrame, size: int, percent: int) -> DataFrame:
         number = 0
         for batch in batches:
             keys = batch.column(0).to_pylist()
-            nodes, sizes, same, starts = [], [], [], []
+            nodes, sizes, same, sketches, starts = [], [], [], [], []
 
             def postings() -> pa.RecordBatch:
                 lengths = [len(s) for s in starts]
@@ -114,31 +150,34 @@ def _index(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 owner = np.concatenate([each, np.repeat(each, lengths)])
                 place = np.concatenate([np.full(len(starts), -1), *map(np.arange, lengths)])
                 # Descriptions are spread like shingles.
-                shingles = np.concatenate([w.mix((number + each).astype(np.uint64)), *starts]).view(np.int64)
-                columns = [pa.array(x, pa.int64()).take(pa.array(owner)) for x in (nodes, sizes, same)]
+                shingles = (np.concatenate([w.mix((number + each).astype(np.uint64)), *starts]) & LIST_BITS).view(np.int64)
+                columns = [pa.array(x, pa.int64()).take(pa.array(owner)) for x in (nodes, sizes)]
+                # Only descriptions have these.
+                for values, kind in ((same, pa.int64()), (sketches, pa.binary())):
+                    columns.append(pa.concat_arrays([pa.array(values, kind), pa.nulls(len(owner) - len(each), kind)]))
                 return pa.RecordBatch.from_arrays(
-                    [pa.array(shingles), *columns, pa.array(place.astype(np.int32))], names=["shingle", "node", "n", "same", "pos"]
+                    [pa.array(shingles), *columns, pa.array(place.astype(np.int32))], names=["shingle", "node", "n", "same", "sketch", "pos"]
                 )
 
             for i, shingles in _batch_sets(batch, size):
                 n, key, start = len(shingles), keys[i], shingles[:0]
-                known = key
+                known, sketch = key, None
                 if n and key is not None:
                     known = first.setdefault(_fingerprint(shingles), key)
                     if known == key:
                         order = np.lexsort((shingles, frequency.value[(shingles >> np.uint64(44)).astype(np.int64)]))
-                        start = shingles[order[: n - -(-percent * n // 100) + 1]]
-                for column, value in zip((nodes, sizes, same, starts), (key, n, known, start), strict=True):
+                        start, sketch = shingles[order[: n - -(-percent * n // 100) + 1]], _sketch(shingles)
+                for column, value in zip((nodes, sizes, same, sketches, starts), (key, n, known, sketch, start), strict=True):
                     column.append(value)
                 if len(nodes) == 1000:
                     yield postings()
                     number += len(nodes)
-                    nodes, sizes, same, starts = [], [], [], []
+                    nodes, sizes, same, sketches, starts = [], [], [], [], []
             if nodes:
                 yield postings()
                 number += len(nodes)
 
-    postings = docs.mapInArrow(index, "shingle bigint, node bigint, n bigint, same bigint, pos int")
+    postings = docs.mapInArrow(index, "shingle bigint, node bigint, n bigint, same bigint, sketch binary, pos int")
     members = F.count(F.when(F.col("pos") >= 0, 1)).over(Window.partitionBy("shingle"))
     found = postings.withColumn("members", members).where("pos < 0 or members > 1").drop("members")
     # Sizes fall into bands twice, with shifted borders, so that no border parts a group.
@@ -150,8 +189,9 @@ def _index(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return stored(found, "shingle-lists")
 
 
-def _links(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets are similar enough; every ``a`` is sent to its ``b``."""
+    pairs = _possible(pairs, sketches, percent)
     stars = pairs.groupBy("b").agg(F.ceil(F.count("*") / STAR).alias("parts"))
     rays = pairs.join(stars, "b").select(
         F.col("a").alias("node"), F.col("b").alias("centre"), F.pmod(F.xxhash64("a"), "parts").alias("part"), F.lit(False).alias("hub")
@@ -183,7 +223,7 @@ def _links(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFr
                     found.append((nodes[i], centres[i]))
             yield pa.RecordBatch.from_arrays([pa.array([pair[k] for pair in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
-    return saved(routed.mapInArrow(compare, "a bigint, b bigint").distinct())
+    return stored(routed.mapInArrow(compare, "a bigint, b bigint").distinct(), "links")
 
 
 def _pairs_left(lists: DataFrame, percent: int) -> DataFrame:
@@ -228,20 +268,21 @@ def near_copy_groups(
     docs = docs.select(F.col(key).cast("bigint").alias("node"), F.col(text).alias("text"))
     found = _index(docs, size, percent)
     rows, lists = found.where("pos < 0").select("node", "n", "same"), found.where("pos >= 0").select("shingle", "node", "n", "pos")
+    sketches = found.where("pos < 0 and sketch is not null").select("node", "n", "sketch")
     same = rows.where("same <> node").select(F.col("node").alias("a"), F.col("same").alias("b"))
     # Each document first meets two heads only: that of most of its lists, and the first of all.
     pairs = found.where("pos >= 0").select(F.col("node").alias("a"), F.explode("heads").alias("b")).groupBy("a", "b").count()
     two = F.array_distinct(F.array(F.max_by("b", F.struct("count", "b")), F.min("b")))
     pairs = pairs.groupBy("a").agg(two.alias("b")).select("a", F.explode("b").alias("b"))
-    links = same.union(_links(saved(pairs), docs, size, percent))
-    components = saved(connected_components(links))
+    links = same.union(_links(pairs, docs, sketches, size, percent))
+    components = stored(connected_components(links), "components")
 
     # What is left are pairs in one list but not yet in one group.
     grouped = lists.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lists = Window.partitionBy("shingle")
     several = F.min("component").over(lists) < F.max("component").over(lists)
     grouped = stored(grouped.withColumn("several", several).where("several").drop("several"), "open-lists")
-    more = _links(saved(_pairs_left(grouped, percent)), docs, size, percent)
+    more = _links(_pairs_left(grouped, percent), docs, sketches, size, percent)
     components = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
     return rows.join(components, "node", "left").select(
         F.col("node").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "node").alias("component_id")

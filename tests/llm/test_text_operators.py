@@ -72,6 +72,37 @@ def test_near_copies_equal_all_pairs(spark, monkeypatch, star):
     assert near_copies.near_copy_groups(frame.limit(0)).count() == 0
 
 
+def test_only_texts_that_may_be_similar_are_compared(spark, monkeypatch):
+    rng = random.Random(21)
+    common = sentence(rng, 40)
+    whole = [sentence(rng, 300) for _ in range(60)]
+    rows = [(k, f"{common} {text}") for k, text in enumerate(whole)] + [(100, f"{common} {whole[3]} end")]
+    asked, left = [], []
+    possible = near_copies._possible
+
+    def noted(pairs, *args):
+        found = possible(pairs, *args)
+        asked.extend(pairs.collect())
+        left.extend(tuple(sorted(pair)) for pair in found.collect())
+        return found
+
+    monkeypatch.setattr(near_copies, "_possible", noted)
+    # No shingle counts as common, so those of the common passage enter the lists too.
+    monkeypatch.setattr(near_copies, "_frequencies", lambda *_: np.zeros(near_copies.COUNTERS, np.int64))
+    found = near_copies.near_copy_groups(table(spark, rows)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {k: k for k in range(60)} | {100: 3}
+    assert len(asked) > 20 and set(left) == {(3, 100)}
+
+
+def test_sketches_never_hide_a_shared_shingle():
+    rng = np.random.default_rng(22)
+    for n in (1, 20, 500, 40_000, 1_500_000):
+        both = rng.integers(0, 1 << 63, n, np.uint64) << np.uint64(1)
+        one, other = (np.unique(np.concatenate([both, rng.integers(0, 1 << 63, k, np.uint64)])) for k in (n // 5, n // 2))
+        most = near_copies._may_share(near_copies._sketch(one), near_copies._sketch(other))
+        assert most is None if n > 1_000_000 else most >= len(np.intersect1d(one, other))
+
+
 def test_short_texts_are_equal_whatever_stands_next_to_them(spark):
     docs = [(1, "that it."), (2, "one two three four five"), (3, "that it."), (4, "six"), (5, "That  it."), (6, "it. that"), (7, "that")]
     found = near_copies.near_copy_groups(table(spark, docs).coalesce(1)).collect()
