@@ -27,6 +27,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,6 +99,17 @@ class Vocabulary:
         by_rank = np.argsort(-self.place, kind="stable")
         self.bucket[self.words[by_rank] >> np.uint64(44)] = by_rank
         self._lay_paths()
+        self._sent: tuple[SparkContext, Broadcast] | None = None
+
+    def __reduce__(self) -> tuple:
+        """Only the counts travel, a fifth of the whole; tasks work out the rest again."""
+        return Vocabulary, (self.words, self.counts, self.place.astype(np.int32), self.total, self.distinct)
+
+    def shared(self, context: SparkContext) -> Broadcast:
+        """The vocabulary for tasks, sent once for all jobs: each executor keeps every broadcast on disk."""
+        if self._sent is None or self._sent[0] is not context:
+            self._sent = (context, context.broadcast(self))
+        return self._sent[1]
 
     def _lay_paths(self) -> None:
         """A word's path is the digits, to the base of ``WIDTH``, of the share of tokens before it."""
@@ -214,11 +226,21 @@ class Model:
         return (out, *_by_row(rows, p)) if gradient else (out, rows[:0, 0], p[:0])
 
 
+def _folded(rows: np.ndarray, combine: np.ufunc) -> np.ndarray:
+    """Each row combined into one value; far faster than numpy's way along short rows."""
+    columns = list(rows.T)
+    half = len(columns) // 2
+    columns = list(map(combine, columns[:half], columns[half:]))
+    while len(columns) > 1:
+        columns = list(map(combine, columns[::2], columns[1::2]))
+    return columns[0][:, None]
+
+
 def _softmax(logits: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Log probability of each row's target, and its derivative by the logits."""
-    logits = logits - logits.max(1, keepdims=True) if len(logits) else logits
+    logits = logits - _folded(logits, np.maximum)
     p = np.exp(logits)
-    total = p.sum(1, keepdims=True)
+    total = _folded(p, np.add)
     at = np.arange(len(target))
     out = logits[at, target] - np.log(total[:, 0])
     p /= -total
@@ -233,9 +255,15 @@ def _by_row(rows: np.ndarray, gradient: np.ndarray) -> tuple[np.ndarray, np.ndar
     flat, order = ordered >> bits, ordered & ((1 << bits) - 1)
     first = np.flatnonzero(np.concatenate(([True], flat[1:] != flat[:-1])))
     sums = gradient[order[first] // rows.shape[1]]
-    # Most rows are selected once; only the others need adding up.
+    # Sums along many short runs are slow, so rows that are selected up to four times are added up together.
     times = np.diff(first, append=len(flat))
-    often = times > 1
+    few = np.flatnonzero((times > 1) & (times <= 4))
+    rest = gradient[order[first[few] + 1] // rows.shape[1]]
+    for k in (2, 3):
+        more = np.flatnonzero(times[few] > k)
+        rest[more] += gradient[order[first[few[more]] + k] // rows.shape[1]]
+    sums[few] += rest
+    often = times > 4
     if often.any():
         parts = gradient[order[np.repeat(often, times)] // rows.shape[1]]
         sums[often] = np.add.reduceat(parts, np.cumsum(times[often]) - times[often], axis=0)
@@ -249,7 +277,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", rounds: i
     with more of it, contexts seen once or twice change less.
     """
     context = docs.sparkSession.sparkContext
-    known = context.broadcast(vocabulary)
+    known = vocabulary.shared(context)
     model = Model.untrained(vocabulary)
     shape = model.weights.shape
     # Every task sends all weights, so each gets at least as many tokens as there are weights.
@@ -278,6 +306,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", rounds: i
 
         part = docs.where(F.pmod(F.xxhash64(F.lit("turn"), text), F.lit(rounds)) == turn).select(text).coalesce(tasks)
         change = combined(part.mapInArrow(learn, "change binary"), shape[0] * (WIDTH + 1), np.float32)
+        start.destroy()
         times = np.maximum(change[shape[0] * WIDTH :], 1)
         model = Model(model.weights + change[: shape[0] * WIDTH].reshape(shape) / times[:, None], vocabulary)
     return model
@@ -285,7 +314,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", rounds: i
 
 def _tail_counts(counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """For each class of unlisted words: ``words`` with counts, and ``all``, the sum of smoothed counts."""
-    known = counts.sparkSession.sparkContext.broadcast(vocabulary)
+    known = vocabulary.shared(counts.sparkSession.sparkContext)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -306,7 +335,7 @@ def score(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, model: Mod
     by smoothed word counts alone, and ``score`` by the model.
     """
     context = docs.sparkSession.sparkContext
-    known, weights = context.broadcast(vocabulary), context.broadcast(model.weights)
+    known, weights = vocabulary.shared(context), context.broadcast(model.weights)
     base = np.log10(vocabulary.total + vocabulary.distinct + 1)
     kind = "struct<n_tokens:bigint,n_known:bigint,base_score:double,score:double,unlisted:array<struct<word:bigint,class:bigint>>>"
     listing = pa.struct([("word", pa.int64()), ("class", pa.int64())])

@@ -5,6 +5,7 @@ All texts are made up for the tests.
 
 import itertools
 import math
+import pickle
 import random
 import re
 from collections import Counter
@@ -232,6 +233,18 @@ def test_rare_words_are_told_apart_by_the_two_words_before(spark):
     assert sum(good[k] > bad[k] + 0.5 for k in bad) > 0.9 * len(bad)
 
 
+def test_a_vocabulary_travels_once_and_only_as_counts(spark):
+    tokens = np.unique(np.random.default_rng(23).integers(0, 1 << 63, 50_000, np.uint64))
+    counts = np.arange(len(tokens), 0, -1)
+    known = maxent.Vocabulary(tokens, counts, np.arange(len(tokens)), int(counts.sum()), len(tokens))
+    sent = pickle.dumps(known)
+    assert len(sent) < 24 * len(tokens)
+    back = pickle.loads(sent)
+    for one, other in zip(known.paths(tokens, known.look_up(tokens)[0]), back.paths(tokens, back.look_up(tokens)[0]), strict=True):
+        assert np.array_equal(one, other)
+    assert known.shared(spark.sparkContext) is known.shared(spark.sparkContext)
+
+
 def test_every_word_has_a_class_of_its_own_before_those_of_unlisted_words():
     counts = np.sort(np.random.default_rng(11).zipf(1.3, 5000).clip(1, 10**6))[::-1].astype(np.int64)
     names = np.sort(words.mix(np.arange(5000, dtype=np.uint64)))
