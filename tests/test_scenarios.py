@@ -7,6 +7,7 @@ import uuid
 import brute
 import pytest
 from logs import Log, package, quantity, stock, variant, shop
+from pyspark.sql import functions as F
 
 from changeviews.plans import catalog, legacy
 from changeviews.streaming.documents import DocumentPipeline, as_records, bucket_of
@@ -238,3 +239,23 @@ def test_small_batch_runs_few_tasks(spark, tmp_path):
     assert jobs
     assert sum(s.numCompletedTasks for s in stages if s is not None) < 400
     assert {r["key"]: brute.to_plain(r) for r in pipe.documents().collect()} == documents(spark, *logs)
+
+
+def test_one_file_is_decoded_by_all_cores(spark, tmp_path, monkeypatch):
+    """Decoding is the costly part, and a log often arrives as a single file."""
+    logs = variants, packages, quantities = shop()
+    for n in range(400):
+        quantities.add("p3", quantity("p3", "west", n))
+    _batch(spark, *logs, (0, 0, 0)).coalesce(1).write.parquet(f"{tmp_path}/arrived")
+    decode, rows = catalog.decode_quantity_log, []
+
+    def watched(raw, **options):
+        rows.extend(raw.groupBy(F.spark_partition_id().alias("task")).count().collect())
+        return decode(raw, **options)
+
+    monkeypatch.setattr(catalog, "decode_quantity_log", watched)
+    pipe = _pipeline(spark, tmp_path)
+    pipe.process(spark.read.parquet(f"{tmp_path}/arrived"), 0)
+    assert len(rows) >= spark.sparkContext.defaultParallelism
+    assert max(r["count"] for r in rows) <= 2 * min(r["count"] for r in rows)
+    assert {r["key"]: brute.to_plain(r) for r in pipe.documents().collect()} == documents(spark, *logs)
