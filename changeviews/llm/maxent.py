@@ -157,7 +157,7 @@ class Vocabulary:
         if len(searched) and len(self.splits):
             place = np.minimum(np.searchsorted(self.splits, split[searched]), len(self.splits) - 1)
             at[searched] = np.where(self.splits[place] == split[searched], place, len(self.splits))
-        return self.shares[at]
+        return self.shares.take(at, 0)
 
     def tail_classes(self, tokens: np.ndarray) -> np.ndarray:
         """The class that each unlisted word belongs to."""
@@ -217,33 +217,37 @@ class Model:
         level = np.arange(len(owner)) - first[owner]
         above = codes[owner] >> (BITS * (self.vocabulary.levels - 1 - level))
         split = (above >> BITS) + (np.int64(1) << (BITS * level))
-        rows = (((contexts[owner] ^ w.mix(split.astype(np.uint64))[:, None]) * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).astype(np.int64)
+        rows = (((contexts.take(owner, 0) ^ w.mix(split.astype(np.uint64))[:, None]) * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).astype(np.int64)
         logits = self.vocabulary.log_shares(rank[owner], level, split)
         for k in range(rows.shape[1]):
-            logits += self.weights[rows[:, k]]
-        out, p = _softmax(logits, above & (WIDTH - 1))
+            logits += self.weights.take(rows[:, k], 0)
+        out, p = _softmax(logits, above & (WIDTH - 1), gradient)
         out = np.add.reduceat(out.astype(np.float64), first)
-        return (out, *_by_row(rows, p)) if gradient else (out, rows[:0, 0], p[:0])
+        return (out, *_by_row(rows, p)) if gradient else (out, rows[:0, 0], logits[:0])
 
 
-def _folded(rows: np.ndarray, combine: np.ufunc) -> np.ndarray:
-    """Each row combined into one value; far faster than numpy's way along short rows."""
-    columns = list(rows.T)
-    half = len(columns) // 2
-    columns = list(map(combine, columns[:half], columns[half:]))
-    while len(columns) > 1:
-        columns = list(map(combine, columns[::2], columns[1::2]))
-    return columns[0][:, None]
+def _put(table: np.ndarray, places: np.ndarray, values: np.ndarray) -> None:
+    """Replace rows of ``table``, each moved as one item; like ``take``, far faster than an index along short rows."""
+    whole = np.dtype((np.void, table.strides[0]))
+    table.view(whole)[places, 0] = values.view(whole)[:, 0]
 
 
-def _softmax(logits: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log probability of each row's target, and its derivative by the logits."""
-    logits = logits - _folded(logits, np.maximum)
-    p = np.exp(logits)
-    total = _folded(p, np.add)
+def _softmax(logits: np.ndarray, target: np.ndarray, gradient: bool) -> tuple[np.ndarray, np.ndarray | None]:
+    """Log probability of each row's target and, if asked, its derivative by the logits."""
+    # Work along long columns is far faster than along short rows.
+    p = np.ascontiguousarray(logits.T)
+    most = p.max(0)
+    p -= most
+    np.exp(p, out=p)
+    total = p[: WIDTH // 2] + p[WIDTH // 2 :]
+    while len(total) > 1:
+        total = total[::2] + total[1::2]
     at = np.arange(len(target))
-    out = logits[at, target] - np.log(total[:, 0])
+    out = logits[at, target] - most - np.log(total[0])
+    if not gradient:
+        return out, None
     p /= -total
+    p = np.ascontiguousarray(p.T)
     p[at, target] += 1
     return out, p
 
@@ -254,18 +258,18 @@ def _by_row(rows: np.ndarray, gradient: np.ndarray) -> tuple[np.ndarray, np.ndar
     ordered = np.sort((rows.ravel() << bits) + np.arange(rows.size))  # far faster than sorting places
     flat, order = ordered >> bits, ordered & ((1 << bits) - 1)
     first = np.flatnonzero(np.concatenate(([True], flat[1:] != flat[:-1])))
-    sums = gradient[order[first] // rows.shape[1]]
+    sums = gradient.take(order[first] // rows.shape[1], 0)
     # Sums along many short runs are slow, so rows that are selected up to four times are added up together.
     times = np.diff(first, append=len(flat))
     few = np.flatnonzero((times > 1) & (times <= 4))
-    rest = gradient[order[first[few] + 1] // rows.shape[1]]
+    rest = gradient.take(order[first[few] + 1] // rows.shape[1], 0)
     for k in (2, 3):
         more = np.flatnonzero(times[few] > k)
-        rest[more] += gradient[order[first[few[more]] + k] // rows.shape[1]]
-    sums[few] += rest
+        _put(rest, more, rest.take(more, 0) + gradient.take(order[first[few[more]] + k] // rows.shape[1], 0))
+    _put(sums, few, sums.take(few, 0) + rest)
     often = times > 4
     if often.any():
-        parts = gradient[order[np.repeat(often, times)] // rows.shape[1]]
+        parts = gradient.take(order[np.repeat(often, times)] // rows.shape[1], 0)
         sums[often] = np.add.reduceat(parts, np.cumsum(times[often]) - times[often], axis=0)
     return flat[first], sums
 
@@ -297,9 +301,13 @@ def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", rounds: i
                     for low in range(0, len(tokens), STEP_TOKENS):
                         part = slice(low, low + STEP_TOKENS)
                         _, rows, sums = own.log_probabilities(contexts[part], rank[part], codes[part], depths[part], gradient=True)
-                        past = squares[rows] + sums * sums
-                        squares[rows] = past
-                        own.weights[rows] += rate * sums / np.sqrt(past)
+                        past = squares.take(rows, 0)
+                        past += sums * sums
+                        _put(squares, rows, past)
+                        sums *= rate
+                        sums /= np.sqrt(past, out=past)
+                        sums += own.weights.take(rows, 0)
+                        _put(own.weights, rows, sums)
             own.weights -= start.value
             changed = own.weights.any(1).astype(np.float32)
             yield pa.RecordBatch.from_pydict({"change": [own.weights.tobytes() + changed.tobytes()]})

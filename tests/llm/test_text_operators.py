@@ -296,3 +296,21 @@ def test_words_before_tell_more_than_counts(spark, data_dir):
     scored = jobs.document_scores(spark, f"{data_dir}/sf0.01").where("held_out")
     base, model = scored.selectExpr("sum(base_score)", "sum(score)").first()
     assert model > base
+
+
+def test_model_steps_equal_plain_indexing():
+    """Rows of weights are moved whole and softmax runs along columns; the numbers stay those of the plain statement."""
+    draw = np.random.default_rng(5)
+    table = draw.normal(size=(50, maxent.WIDTH)).astype(np.float32)
+    places, values = np.array([3, 0, 49, 17]), draw.normal(size=(4, maxent.WIDTH)).astype(np.float32)
+    expected = table.copy()
+    expected[places] = values
+    maxent._put(table, places, values)
+    assert (table == expected).all()
+    target = draw.integers(0, maxent.WIDTH, 50)
+    shares = np.exp(table.astype(np.float64))
+    shares /= shares.sum(1, keepdims=True)
+    logs, slope = maxent._softmax(table.copy(), target, gradient=True)
+    assert np.allclose(logs, np.log(shares[np.arange(50), target]), atol=1e-5)
+    assert np.allclose(slope, np.eye(maxent.WIDTH)[target] - shares, atol=1e-5)
+    assert (maxent._softmax(table.copy(), target, gradient=False)[0] == logs).all()
