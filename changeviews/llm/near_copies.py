@@ -46,6 +46,8 @@ RUN_BYTES = 1 << 20
 STAR = 2000
 #: Positions in a block of a list.
 BLOCK = 8
+#: Earlier lists of a document that each of its rows names, so that later lists leave out pairs found there.
+EARLIER = 8
 #: Lists are told apart by these bits of their shingles; two that meet only cost a comparison.
 LIST_BITS = np.uint64(0xFFFFFFFFFF000000)
 #: Buckets of a sketch at most, as a power of two, and the count at which one is full.
@@ -233,7 +235,8 @@ def _pairs_left(lists: DataFrame, percent: int) -> DataFrame:
     smaller ones of one set before it, so the overlap is at most what follows
     it in either set.  Later shared shingles may fail the test; the first passes
     for every similar pair.  Blocks of a list are tested by their most favourable member,
-    and only members of blocks that pass are paired.
+    and only members of blocks that pass are paired.  Near copies meet in many lists; a pair that also
+    shares one of the lists ``earlier`` than this one was found there, where it has more room.
     """
 
     def room(small: str, large: str) -> Column:
@@ -241,7 +244,7 @@ def _pairs_left(lists: DataFrame, percent: int) -> DataFrame:
         return (100 + percent) * rest >= percent * (F.col(f"{small}.n") + F.col(f"{large}.n"))
 
     band = F.floor(F.log(F.col("n").cast("double")) / float(np.log(100 / percent))).alias("band")
-    rows = lists.select("shingle", "node", "n", "component", (F.col("n") - F.col("pos")).alias("rest"), F.struct(band, F.floor(F.col("pos") / BLOCK)).alias("block"))
+    rows = lists.select("shingle", "node", "n", "component", "earlier", (F.col("n") - F.col("pos")).alias("rest"), F.struct(band, F.floor(F.col("pos") / BLOCK)).alias("block"))
     blocks = rows.groupBy("shingle", "block").agg(
         F.min("n").alias("n"), F.max("rest").alias("rest"), F.min("component").alias("first"), F.max("component").alias("last")
     )
@@ -257,6 +260,7 @@ def _pairs_left(lists: DataFrame, percent: int) -> DataFrame:
         small.join(large, ["shingle", "other"])
         .where(F.struct("small.n", "small.node") < F.struct("large.n", "large.node"))
         .where(F.col("small.component") != F.col("large.component")).where(room("small", "large"))
+        .where(~F.arrays_overlap("small.earlier", "large.earlier"))
         .select(F.col("small.node").alias("a"), F.col("large.node").alias("b")).distinct()
     )
 
@@ -281,7 +285,9 @@ def near_copy_groups(
     grouped = lists.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lists = Window.partitionBy("shingle")
     several = F.min("component").over(lists) < F.max("component").over(lists)
-    grouped = stored(grouped.withColumn("several", several).where("several").drop("several"), "open-lists")
+    earlier = Window.partitionBy("node", "n").orderBy("pos", "shingle").rowsBetween(-EARLIER, -1)
+    grouped = grouped.withColumn("several", several).where("several").drop("several")
+    grouped = stored(grouped.withColumn("earlier", F.collect_list("shingle").over(earlier)), "open-lists")
     more = _links(_pairs_left(grouped, percent), docs, sketches, size, percent)
     components = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
     return rows.join(components, "node", "left").select(

@@ -95,6 +95,32 @@ def test_only_texts_that_may_be_similar_are_compared(spark, monkeypatch):
     assert len(asked) > 20 and set(left) == {(3, 100)}
 
 
+def test_pairs_that_meet_in_many_lists_are_found_once(spark, monkeypatch):
+    base = [f"word{k}" for k in range(200)]
+    docs = []
+    for k in range(12):
+        copy = base[:]
+        for place in (k, 60 + 5 * k, 190 - 4 * k)[: 1 if k > 9 else 3]:
+            copy[place] = f"edit{k}"
+        docs.append((k, " ".join(copy)))
+    counts = []
+    pairs_left = near_copies._pairs_left
+
+    def noted(lists, percent):
+        with monkeypatch.context() as patch:
+            patch.setattr(type(lists), "distinct", lambda self: self)
+            found = pairs_left(lists, percent)
+        pairs = [tuple(pair) for pair in found.collect()]
+        counts.append((len(pairs), len(set(pairs))))
+        return found
+
+    monkeypatch.setattr(near_copies, "_pairs_left", noted)
+    found = near_copies.near_copy_groups(table(spark, docs)).collect()
+    assert {r[0]: (r[1], r[2]) for r in found} == _groups(docs)
+    ((rows, pairs),) = counts
+    assert rows == pairs > 20
+
+
 def test_sketches_never_hide_a_shared_shingle():
     rng = np.random.default_rng(22)
     for n in (1, 20, 500, 40_000, 1_500_000):
